@@ -8,13 +8,19 @@ folder (see ``helixmart.session.shared_root``).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixmart.operators.checks import key_violations
 from helixmart.operators.ranking import filter_ilike, filter_threshold, sort_desc, top_k
 from helixmart.operators.summary import evidence_summary as summarize_evidence
-from helixmart.plans import marts, staging
+from helixmart.plans import approximate, lookup, marts, network, ontology, profiles, quality, rankings, releases, staging
+from helixmart.plans import evidence as evidence_ops
+from helixmart.sources import loaders
+from helixmart.sources import release as release_ops
+from helixmart.streaming import jobs as streams
 from helixmart.session import apply_job_settings, new_run_folder
 from helixmart.sources import catalog
 from helixmart.sources.tables import MODELLED_DATASETS, path_exists, dataset_path, scan_flat, scan_partitioned
@@ -125,7 +131,9 @@ def mart_by_therapeutic_area(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_folder(spark, "mart-by-area")
     split = marts.mart_by_area(mart_of(spark, root))
     path = f"{out}/marts/by_therapeutic_area"
-    split.repartition("therapeutic_area").write.mode("overwrite").partitionBy("therapeutic_area").parquet(path)
+    # No shuffle before the write: every task writes its rows of each area, so a large
+    # area spreads over all tasks; re-running replaces the export in full.
+    split.write.mode("overwrite").partitionBy("therapeutic_area").parquet(path)
     back = spark.read.parquet(path)
     return back.select("therapeutic_area", "target_id", "disease_id", "target_symbol", "disease_name",
                        "association_score", "evidence_count")
@@ -147,3 +155,354 @@ def targets_for_disease(spark: SparkSession, root: str, pattern: str = "%diabete
     hits = filter_ilike(mart, "disease_name", pattern)
     return sort_desc(hits, "association_score").select(
         "target_id", "target_symbol", "target_name", "association_score", "evidence_count")
+
+
+# ----------------------------------------------------------------------------- profiles and reports
+
+def _raw(spark, root, *names):
+    return [read_raw(spark, root, n) for n in names]
+
+
+def datasource_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.datasource_profile(*_raw(spark, root, "evidence"))
+
+
+def datatype_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.datatype_profile(*_raw(spark, root, "evidence"))
+
+
+def disease_association_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.disease_association_counts(*_raw(spark, root, "associations"))
+
+
+def target_association_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.target_association_counts(*_raw(spark, root, "associations", "evidence"))
+
+
+def therapeutic_area_summary(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.therapeutic_area_summary(*_raw(spark, root, "associations", "diseases"))
+
+
+def association_score_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.association_score_histogram(*_raw(spark, root, "associations"))
+
+
+def evidence_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.evidence_by_year(*_raw(spark, root, "evidence"))
+
+
+def evidence_per_pair_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.evidence_per_pair_distribution(*_raw(spark, root, "evidence"))
+
+
+def chromosome_association_density(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.chromosome_association_density(*_raw(spark, root, "targets", "associations"))
+
+
+def pair_evidence_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.pair_evidence_timeline(*_raw(spark, root, "evidence"))
+
+
+def drug_target_indications(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.drug_target_indications(*_raw(spark, root, "evidence"))
+
+
+def genetic_best_signal(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.genetic_best_signal(*_raw(spark, root, "evidence"))
+
+
+def datasource_scores_long(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.datasource_scores_long(*_raw(spark, root, "associations"))
+
+
+def datatype_score_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.datatype_score_pivot(*_raw(spark, root, "associations"))
+
+
+def source_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.source_agreement(*_raw(spark, root, "evidence", "associations"))
+
+
+def literature_citation_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.literature_citation_counts(*_raw(spark, root, "evidence"))
+
+
+def literature_target_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.co_cited_gene_pairs(*_raw(spark, root, "evidence"))
+
+
+# ----------------------------------------------------------------------------- rankings
+
+def top_targets_per_disease(spark: SparkSession, root: str) -> DataFrame:
+    return rankings.top_targets_per_disease(*_raw(spark, root, "associations"))
+
+
+def top_diseases_per_target(spark: SparkSession, root: str) -> DataFrame:
+    return rankings.top_diseases_per_target(*_raw(spark, root, "associations"))
+
+
+def association_percentile_within_disease(spark: SparkSession, root: str) -> DataFrame:
+    return rankings.association_percentile_within_disease(*_raw(spark, root, "associations"))
+
+
+def tractable_top_associations(spark: SparkSession, root: str) -> DataFrame:
+    return rankings.tractable_top_associations(*_raw(spark, root, "associations", "targets"))
+
+
+def safety_flagged_associations(spark: SparkSession, root: str) -> DataFrame:
+    return rankings.safety_flagged_associations(*_raw(spark, root, "associations", "targets"))
+
+
+# ----------------------------------------------------------------------------- quality
+
+def evidence_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Split evidence into a clean table and a quarantine table; return the quarantined rows."""
+    out = new_run_folder(spark, "quarantine")
+    evidence, targets, diseases = _raw(spark, root, "evidence", "targets", "diseases")
+    checked = quality.evidence_with_reason(evidence, targets, diseases)
+    # One pass over evidence: both outputs come from a single write split by the reason flag.
+    split = checked.withColumn("quarantined", F.col("reason").isNotNull())
+    split.write.mode("errorifexists").partitionBy("quarantined").parquet(f"{out}/evidence_checked")
+    catalog.ensure_layer(spark, "checks", out)
+    catalog.point_table(spark, "checks.evidence_clean", f"{out}/evidence_checked/quarantined=false")
+    catalog.point_table(spark, "checks.evidence_quarantine", f"{out}/evidence_checked/quarantined=true")
+    bad = spark.read.parquet(f"{out}/evidence_checked/quarantined=true")
+    return bad.select("id", F.col("targetId").alias("target_id"), F.col("diseaseId").alias("disease_id"), "reason")
+
+
+def association_score_checks(spark: SparkSession, root: str) -> DataFrame:
+    return quality.association_score_checks(*_raw(spark, root, "associations"))
+
+
+def unmatched_association_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unmatched_association_keys(*_raw(spark, root, "associations", "targets", "diseases"))
+
+
+def orphan_evidence_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_evidence_pairs(*_raw(spark, root, "evidence", "associations"))
+
+
+def association_duplicate_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return quality.association_duplicate_pairs(*_raw(spark, root, "associations"))
+
+
+def delivery_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    delivery, evidence = _raw(spark, root, "evidence_delivery", "evidence")
+    return quality.schema_drift(spark, delivery.schema, evidence.schema)
+
+
+# ----------------------------------------------------------------------------- releases
+
+def release_diff(spark: SparkSession, root: str) -> DataFrame:
+    return releases.release_diff(*_raw(spark, root, "associations_prev", "associations"))
+
+
+def largest_score_changes(spark: SparkSession, root: str) -> DataFrame:
+    return releases.largest_score_changes(*_raw(spark, root, "associations_prev", "associations"))
+
+
+# ----------------------------------------------------------------------------- lookups
+
+def target_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.target_lookup(*_raw(spark, root, "evidence", "targets"))
+
+
+def disease_text_search(spark: SparkSession, root: str, term: str = "diabetes") -> DataFrame:
+    return lookup.disease_text_search(read_raw(spark, root, "diseases"), term)
+
+
+def disease_xref_map(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.disease_xref_map(*_raw(spark, root, "diseases"))
+
+
+def obsolete_symbol_map(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.obsolete_symbol_map(*_raw(spark, root, "targets"))
+
+
+# ----------------------------------------------------------------------------- ontology and network
+
+def disease_depth(spark: SparkSession, root: str) -> DataFrame:
+    return ontology.disease_depth(*_raw(spark, root, "diseases"))
+
+
+def ontology_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return ontology.ontology_consistency(*_raw(spark, root, "diseases"))
+
+
+def indirect_evidence_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return ontology.indirect_evidence_rollup(*_raw(spark, root, "evidence", "diseases"))
+
+
+def interaction_components(spark: SparkSession, root: str) -> DataFrame:
+    return network.interaction_components(*_raw(spark, root, "interactions"))
+
+
+def interaction_degree(spark: SparkSession, root: str) -> DataFrame:
+    return network.interaction_degree(*_raw(spark, root, "interactions"))
+
+
+def interaction_partner_diseases(spark: SparkSession, root: str) -> DataFrame:
+    return network.interaction_partner_diseases(*_raw(spark, root, "interactions", "associations"))
+
+
+def target_network_rank(spark: SparkSession, root: str) -> DataFrame:
+    return network.target_network_rank(*_raw(spark, root, "interactions"))
+
+
+# ----------------------------------------------------------------------------- approximate and learned
+
+def evidence_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.evidence_score_quantiles(*_raw(spark, root, "evidence"))
+
+
+def approx_targets_per_disease(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_targets_per_disease(*_raw(spark, root, "evidence"))
+
+
+def similar_diseases_by_targets(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.similar_diseases_by_targets(*_raw(spark, root, "associations"))
+
+
+def evidence_stratified_sample(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    return approximate.evidence_stratified_sample(read_raw(spark, root, "evidence"), seed=seed)
+
+
+def association_score_model(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.association_score_model(*_raw(spark, root, "associations", "evidence"))
+
+
+# ----------------------------------------------------------------------------- evidence maintenance
+
+def evidence_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Write the deduplicated evidence as ``intermediate.evidence_dedup`` and return it."""
+    out = new_run_folder(spark, "evidence-dedup")
+    table = catalog.publish_table(spark, evidence_ops.evidence_dedup(read_raw(spark, root, "evidence")),
+                                  "evidence_dedup", "intermediate", out)
+    return spark.table(table)
+
+
+def delivery_latest_version(spark: SparkSession, root: str) -> DataFrame:
+    return evidence_ops.delivery_latest_version(read_raw(spark, root, "evidence_delivery"))
+
+
+def merge_delivery(spark: SparkSession, table_name: str, delivery: DataFrame, out_root: str,
+                   version: str | None = None) -> str:
+    """Merge a delivery into the published merged-evidence table (a new version, then re-point)."""
+    current = spark.table(table_name)
+    merged = evidence_ops.evidence_upsert(current, delivery)
+    layer, name = table_name.split(".")
+    return catalog.publish_table(spark, merged, name, layer, out_root, version)
+
+
+def evidence_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the merged-evidence table, merge the delivery into it, return the result."""
+    out = new_run_folder(spark, "evidence-upsert")
+    evidence, delivery = _raw(spark, root, "evidence", "evidence_delivery")
+    table = catalog.publish_table(spark, evidence_ops.evidence_table(evidence), "evidence_merged",
+                                  "intermediate", out, "v0")
+    merge_delivery(spark, table, delivery, out, "v1")
+    return spark.table(table)
+
+
+def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the delivery into evidence and refresh only the mart rows of touched pairs."""
+    out = new_run_folder(spark, "incremental-mart")
+    s = staged(spark, root)
+    evidence, delivery = _raw(spark, root, "evidence", "evidence_delivery")
+    table = catalog.publish_table(spark, evidence_ops.evidence_table(evidence), "evidence_merged",
+                                  "intermediate", out, "v0")
+    pairs = marts.enrich_associations(s["associations"], s["targets"], s["diseases"])
+    mart_name = catalog.publish_table(spark, marts.association_mart(pairs, spark.table(table)),
+                                      "target_disease_associations", "marts", out, "v0")
+    before = spark.table(table)
+    touched = catalog.publish_table(spark, evidence_ops.touched_pairs(before, delivery),
+                                    "touched_pairs", "intermediate", out, "v1")
+    merge_delivery(spark, table, delivery, out, "v1")
+    mart_name = catalog.publish_table(
+        spark, marts.refresh_pairs(spark.table(mart_name), pairs, spark.table(table), spark.table(touched)),
+        "target_disease_associations", "marts", out, "v1")
+    return spark.table(mart_name)
+
+
+def refresh_release(spark: SparkSession, root: str) -> DataFrame:
+    """Land the previous and the current release, build the mart from each in turn.
+
+    The second build replaces the first in full; a release lacking a modelled
+    dataset stops before anything is published.
+    """
+    out = new_run_folder(spark, "refresh")
+    shared = ["targets", "diseases", "evidence", "associations"]
+    release_ops.ingest_release(spark, root, "previous", f"{out}/releases", shared,
+                               sources={"associations": "associations_prev"}).collect()
+    release_ops.ingest_release(spark, root, "current", f"{out}/releases", shared).collect()
+    build_mart(spark, f"{out}/releases/previous", out, "previous")
+    name = build_mart(spark, f"{out}/releases/current", out, "current")
+    return spark.table(name)
+
+
+# ----------------------------------------------------------------------------- sources and loaders
+
+def ingest_release(spark: SparkSession, root: str, version: str = "release", datasets=("all",)) -> DataFrame:
+    out = new_run_folder(spark, "ingest")
+    return release_ops.ingest_release(spark, root, version, out, datasets)
+
+
+def release_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Land the release, then count its rows per dataset and evidence source folder."""
+    out = new_run_folder(spark, "inventory")
+    release_ops.ingest_release(spark, root, "release", out).collect()
+    return release_ops.release_inventory(spark, f"{out}/release")
+
+
+def evidence_by_source_folder(spark: SparkSession, root: str, sources=("chembl", "eva", "crispr")) -> DataFrame:
+    return release_ops.evidence_by_source_folder(spark, root, sources)
+
+
+def register_release_tables(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_folder(spark, "register")
+    return release_ops.register_release_tables(spark, root, out)
+
+
+def load_typed_delivery(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_folder(spark, "load-typed")
+    catalog.ensure_layer(spark, "raw", out)
+    return loaders.load_typed(spark, read_raw(spark, root, "evidence_delivery"), "raw.evidence_delivery_typed",
+                              f"{out}/raw/evidence_delivery_typed")
+
+
+def load_raw_delivery(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_folder(spark, "load-raw")
+    return loaders.load_raw(spark, read_raw(spark, root, "evidence_delivery"), f"{out}/raw/evidence_delivery_raw")
+
+
+def load_tolerant_delivery(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_folder(spark, "load-tolerant")
+    source = dataset_path(spark, root, "evidence_delivery")
+    folder, pattern = (source.rsplit("/", 1)[0], re.escape(source.rsplit("/", 1)[1])) \
+        if source.endswith(".parquet") else (source, r".*\.parquet")
+    return loaders.load_tolerant(spark, folder, f"{out}/raw/evidence_delivery_typed", f"{out}/checks", pattern)
+
+
+# ----------------------------------------------------------------------------- streaming
+
+def _stream_job(spark, root, dataset, name, run):
+    out = new_run_folder(spark, name)
+    source = dataset_path(spark, root, dataset)
+    schema = spark.read.parquet(source).schema
+    return run(spark, source, schema, f"{out}/table", f"{out}/checkpoint")
+
+
+def streaming_evidence_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_job(spark, root, "evidence", "stream-summary", streams.streaming_evidence_summary)
+
+
+def streaming_evidence_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_job(spark, root, "evidence", "stream-dedup", streams.streaming_evidence_dedup)
+
+
+def streaming_delivery_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_job(spark, root, "evidence_delivery", "stream-upsert", streams.streaming_delivery_upsert)
+
+
+def streaming_daily_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_job(spark, root, "evidence_delivery", "stream-daily", streams.streaming_daily_delivery_counts)

@@ -101,3 +101,20 @@ def mart_invariants(mart: DataFrame, associations: DataFrame) -> DataFrame:
         F.struct(F.lit("max_ge_avg").alias("check_name"), F.col("max_ge_avg").alias("failing")))
     return (both.select(F.inline(checks))
             .select("check_name", F.col("failing").cast("bigint"), (F.col("failing") == 0).alias("passed")))
+
+
+def refresh_pairs(mart: DataFrame, pairs: DataFrame, evidence: DataFrame, touched: DataFrame,
+                  processed_at=None) -> DataFrame:
+    """The mart with only the rows of ``touched`` pairs recomputed from ``evidence``.
+
+    Rows of other pairs are kept as they are (including their processed_at).
+    The touched-pair set is delivery-sized, so it is broadcast when its size
+    check passes and both big inputs are only semi- or anti-joined against it.
+    """
+    from helixmart.operators.joins import maybe_broadcast
+
+    keys = maybe_broadcast(touched.select("target_id", "disease_id").distinct())
+    kept = mart.join(keys, ["target_id", "disease_id"], "left_anti")
+    fresh = association_mart(pairs.join(keys, ["target_id", "disease_id"], "left_semi"),
+                             evidence.join(keys, ["target_id", "disease_id"], "left_semi"), processed_at)
+    return kept.unionByName(fresh.select(*MART_COLUMNS))

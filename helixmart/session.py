@@ -37,6 +37,7 @@ def build_session(master: str | None = None, app_name: str = "helixmart",
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -64,9 +65,13 @@ def shared_root(spark: SparkSession) -> str:
     executor is lost.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
     root = tempfile.mkdtemp(prefix="helixmart-")
@@ -77,3 +82,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the shared work folder."""
     return f"{shared_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and return it with a short lineage.
+
+    Iterative jobs call this every round so that a lost executor recomputes
+    one round, not the whole loop, and plans stay small.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
