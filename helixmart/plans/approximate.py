@@ -145,3 +145,13 @@ def co_cited_gene_pairs(evidence: DataFrame, min_shared: int = 3, chunk: int = 5
     pairs = joined.select(F.least("a", "b").alias("target_a"), F.greatest("a", "b").alias("target_b"))
     return (pairs.groupBy("target_a", "target_b").agg(F.count(F.lit(1)).alias("shared_publications"))
             .where(F.col("shared_publications") >= min_shared))
+
+
+# Reference SQL (DuckDB) for the exact co-citation count: all pairs per publication.
+CO_CITED_GENE_PAIRS_SQL = """
+WITH c AS (SELECT DISTINCT pub, g FROM (
+             SELECT targetId AS g, unnest(literature) AS pub FROM evidence WHERE targetId IS NOT NULL)
+           WHERE pub IS NOT NULL)
+SELECT a.g AS target_a, b.g AS target_b, count(*) AS shared_publications
+FROM c a JOIN c b ON a.pub = b.pub AND a.g < b.g GROUP BY 1, 2 HAVING count(*) >= 3
+"""

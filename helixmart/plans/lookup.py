@@ -77,3 +77,49 @@ def obsolete_symbol_map(targets: DataFrame) -> DataFrame:
     return listed.join(maybe_broadcast(approved), "obsolete_symbol", "left").select(
         "obsolete_symbol", "target_ids", (F.size("target_ids") > 1).alias("ambiguous"),
         F.coalesce("reused", F.lit(False)).alias("reused"))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views).
+
+TARGET_LOOKUP_SQL = """
+WITH terms AS (SELECT DISTINCT targetFromSourceId AS term,
+                      lower(regexp_replace(targetFromSourceId, '^\\s+|\\s+$', '', 'g')) AS k
+               FROM evidence WHERE targetFromSourceId IS NOT NULL),
+dict AS (
+  SELECT lower(regexp_replace(approvedSymbol, '^\\s+|\\s+$', '', 'g')) AS k, id, 'symbol' AS kind, 0 AS r
+  FROM targets WHERE id IS NOT NULL AND approvedSymbol IS NOT NULL
+  UNION ALL
+  SELECT lower(regexp_replace(s, '^\\s+|\\s+$', '', 'g')), id, 'synonym', 1
+  FROM (SELECT id, unnest(synonyms) AS s FROM targets WHERE id IS NOT NULL) WHERE s IS NOT NULL
+  UNION ALL
+  SELECT lower(regexp_replace(s, '^\\s+|\\s+$', '', 'g')), id, 'obsolete_symbol', 2
+  FROM (SELECT id, unnest(obsoleteSymbols) AS s FROM targets WHERE id IS NOT NULL) WHERE s IS NOT NULL),
+hits AS (SELECT terms.term, dict.id, dict.kind, dict.r FROM terms LEFT JOIN dict ON terms.k = dict.k),
+best AS (SELECT term, min(r) AS r FROM hits GROUP BY term)
+SELECT DISTINCT hits.term, hits.id AS target_id, hits.kind AS matched_on
+FROM hits JOIN best ON hits.term = best.term
+WHERE hits.r IS NULL OR hits.r = best.r
+"""
+
+DISEASE_TEXT_SEARCH_SQL = """
+SELECT id, name, CASE WHEN coalesce(contains(lower(name), 'diabetes'), false) THEN 'name' ELSE 'synonym' END
+       AS matched_in
+FROM diseases
+WHERE id IS NOT NULL AND (coalesce(contains(lower(name), 'diabetes'), false)
+      OR len(list_filter(synonyms, lambda s: contains(lower(s), 'diabetes'))) > 0)
+"""
+
+DISEASE_XREF_MAP_SQL = """
+SELECT DISTINCT disease_id,
+       CASE WHEN instr(x, ':') > 0 THEN substr(x, 1, instr(x, ':') - 1) END AS xref_source,
+       CASE WHEN instr(x, ':') > 0 THEN substr(x, instr(x, ':') + 1) ELSE x END AS xref_id
+FROM (SELECT id AS disease_id, unnest(dbXRefs) AS x FROM diseases WHERE id IS NOT NULL) WHERE x IS NOT NULL
+"""
+
+OBSOLETE_SYMBOL_MAP_SQL = """
+WITH l AS (SELECT s, id FROM (SELECT id, unnest(obsoleteSymbols) AS s FROM targets WHERE id IS NOT NULL)
+           WHERE s IS NOT NULL)
+SELECT s AS obsolete_symbol, list_sort(list(DISTINCT id)) AS target_ids, count(DISTINCT id) > 1 AS ambiguous,
+       s IN (SELECT approvedSymbol FROM targets WHERE id IS NOT NULL AND approvedSymbol IS NOT NULL) AS reused
+FROM l GROUP BY s
+"""

@@ -118,3 +118,65 @@ def refresh_pairs(mart: DataFrame, pairs: DataFrame, evidence: DataFrame, touche
     fresh = association_mart(pairs.join(keys, ["target_id", "disease_id"], "left_semi"),
                              evidence.join(keys, ["target_id", "disease_id"], "left_semi"), processed_at)
     return kept.unionByName(fresh.select(*MART_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views).  The mart columns other
+# than processed_at, which is the run time.
+
+EVIDENCE_SUMMARY_SQL = """
+SELECT targetId AS target_id, diseaseId AS disease_id, count(*) AS evidence_count,
+       max(score) AS max_evidence_score, avg(score) AS avg_evidence_score,
+       coalesce(list_sort(list(DISTINCT datasourceId) FILTER (WHERE datasourceId IS NOT NULL)), [])
+           AS evidence_sources,
+       list({'datasource': datasourceId, 'score': score, 'date': "date"}) AS evidence_details
+FROM evidence GROUP BY 1, 2
+"""
+
+MART_SQL = """
+WITH t AS (SELECT id, approvedName, approvedSymbol, biotype FROM targets WHERE id IS NOT NULL),
+d AS (SELECT id, name, description, therapeuticAreas FROM diseases WHERE id IS NOT NULL),
+es AS (""" + EVIDENCE_SUMMARY_SQL + """)
+SELECT struct_extract(a.target, 'id') AS target_id, struct_extract(a.disease, 'id') AS disease_id,
+       t.approvedName AS target_name, t.approvedSymbol AS target_symbol, t.biotype,
+       d.name AS disease_name, d.description AS disease_description, d.therapeuticAreas AS therapeutic_areas,
+       a.overallScore AS association_score, a.directScore AS score_direct, a.indirectScore AS score_indirect,
+       a.datasourceScores AS datasource_scores, coalesce(es.evidence_count, 0) AS evidence_count,
+       es.max_evidence_score, es.avg_evidence_score, es.evidence_sources, es.evidence_details
+FROM associations a
+LEFT JOIN t ON t.id = struct_extract(a.target, 'id')
+LEFT JOIN d ON d.id = struct_extract(a.disease, 'id')
+LEFT JOIN es ON es.target_id = struct_extract(a.target, 'id') AND es.disease_id = struct_extract(a.disease, 'id')
+"""
+
+TOP_ASSOCIATIONS_SQL = """
+SELECT target_symbol, disease_name, association_score, evidence_count FROM (""" + MART_SQL + """)
+WHERE association_score > 0.7
+ORDER BY association_score DESC, target_id ASC NULLS FIRST, disease_id ASC NULLS FIRST,
+         target_symbol ASC NULLS FIRST, disease_name ASC NULLS FIRST
+LIMIT 100
+"""
+
+TARGETS_FOR_DISEASE_SQL = """
+SELECT target_id, target_symbol, target_name, association_score, evidence_count FROM (""" + MART_SQL + """)
+WHERE disease_name ILIKE '%diabetes%'
+ORDER BY association_score DESC NULLS FIRST
+"""
+
+MART_BY_AREA_SQL = """
+SELECT area AS therapeutic_area, target_id, disease_id, target_symbol, disease_name, association_score,
+       evidence_count
+FROM (SELECT *, unnest(CASE WHEN len(therapeutic_areas) > 0 THEN list_distinct(therapeutic_areas)
+                            ELSE [NULL] END) AS area
+      FROM (""" + MART_SQL + """))
+"""
+
+DIMENSION_KEY_CHECKS_SQL = """
+SELECT 'targets' AS table_name, 'unique' AS test, id, count(*) AS violations FROM targets
+WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'targets', 'not_null', NULL, count(*) FROM targets WHERE id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'diseases', 'unique', id, count(*) FROM diseases WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'diseases', 'not_null', NULL, count(*) FROM diseases WHERE id IS NULL HAVING count(*) > 0
+"""

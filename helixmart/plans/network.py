@@ -60,3 +60,33 @@ def interaction_partner_diseases(interactions: DataFrame, associations: DataFram
                  .where(F.col("partners") >= min_partners))
     own = associations.select(F.col("target.id").alias("target_id"), F.col("disease.id").alias("disease_id"))
     return supported.join(own, ["target_id", "disease_id"], "left_anti")
+
+
+# Reference SQL (DuckDB dialect, raw tables as views).
+
+INTERACTION_DEGREE_SQL = """
+WITH m AS (
+  SELECT targetA AS g, CASE WHEN targetB IS NOT NULL AND targetB <> targetA THEN targetB END AS partner,
+         sourceDatabase, 1 AS row_part FROM interactions WHERE targetA IS NOT NULL
+  UNION ALL
+  SELECT targetB, CASE WHEN targetA IS NOT NULL AND targetA <> targetB THEN targetA END, sourceDatabase, 1
+  FROM interactions WHERE targetB IS NOT NULL AND (targetA IS NULL OR targetA <> targetB))
+SELECT g AS target_id, count(DISTINCT partner) AS partners, count(DISTINCT sourceDatabase) AS databases,
+       count(*) AS "rows"
+FROM m GROUP BY g
+"""
+
+INTERACTION_PARTNER_DISEASES_SQL = """
+WITH e AS (SELECT DISTINCT targetA AS t, targetB AS p FROM interactions
+           WHERE targetA IS NOT NULL AND targetB IS NOT NULL AND targetA <> targetB
+           UNION SELECT DISTINCT targetB, targetA FROM interactions
+           WHERE targetA IS NOT NULL AND targetB IS NOT NULL AND targetA <> targetB),
+l AS (SELECT struct_extract(target, 'id') AS p, struct_extract(disease, 'id') AS d, max(overallScore) AS s
+      FROM associations WHERE struct_extract(target, 'id') IS NOT NULL AND struct_extract(disease, 'id') IS NOT NULL
+        AND overallScore IS NOT NULL GROUP BY 1, 2)
+SELECT e.t AS target_id, l.d AS disease_id, count(DISTINCT e.p) AS partners, max(l.s) AS best_partner_score
+FROM e JOIN l ON e.p = l.p
+WHERE NOT EXISTS (SELECT 1 FROM associations a WHERE struct_extract(a.target, 'id') = e.t
+                    AND struct_extract(a.disease, 'id') = l.d)
+GROUP BY 1, 2 HAVING count(DISTINCT e.p) >= 2
+"""

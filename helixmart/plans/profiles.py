@@ -217,3 +217,151 @@ def literature_citation_counts(evidence: DataFrame) -> DataFrame:
         F.countDistinct("id").alias("evidence_items"),
         F.countDistinct("targetId").alias("distinct_targets"),
         F.countDistinct("diseaseId").alias("distinct_diseases")))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) stating what each profile returns.
+
+DATASOURCE_PROFILE_SQL = """
+SELECT datasourceId AS datasource, count(*) AS "rows",
+       count(DISTINCT [targetId, diseaseId]) FILTER (WHERE targetId IS NOT NULL AND diseaseId IS NOT NULL)
+           AS distinct_pairs,
+       count(DISTINCT targetId) AS distinct_targets, count(DISTINCT diseaseId) AS distinct_diseases,
+       count(*) FILTER (WHERE score IS NULL) AS null_scores,
+       min(score) AS min_score, max(score) AS max_score, avg(score) AS avg_score
+FROM evidence GROUP BY datasourceId
+"""
+
+DATATYPE_PROFILE_SQL = """
+SELECT datatypeId AS datatype, count(*) AS "rows",
+       count(*) / (SELECT count(*) FROM evidence) AS share,
+       count(DISTINCT datasourceId) AS sources, avg(score) AS avg_score
+FROM evidence GROUP BY datatypeId
+"""
+
+DISEASE_ASSOCIATION_COUNTS_SQL = """
+SELECT struct_extract(disease, 'id') AS disease_id, count(*) AS association_rows,
+       count(DISTINCT struct_extract(target, 'id')) AS distinct_targets,
+       max(overallScore) AS max_score, avg(overallScore) AS avg_score,
+       count(*) FILTER (WHERE overallScore > 0.7) AS strong
+FROM associations WHERE struct_extract(disease, 'id') IS NOT NULL GROUP BY 1
+"""
+
+TARGET_ASSOCIATION_COUNTS_SQL = """
+WITH a AS (
+  SELECT struct_extract(target, 'id') AS target_id, count(*) AS association_rows,
+         count(DISTINCT struct_extract(disease, 'id')) AS distinct_diseases, max(overallScore) AS max_score
+  FROM associations WHERE struct_extract(target, 'id') IS NOT NULL GROUP BY 1),
+e AS (SELECT targetId AS target_id, count(*) AS evidence_rows FROM evidence WHERE targetId IS NOT NULL GROUP BY 1)
+SELECT coalesce(a.target_id, e.target_id) AS target_id, coalesce(association_rows, 0) AS association_rows,
+       coalesce(distinct_diseases, 0) AS distinct_diseases, coalesce(evidence_rows, 0) AS evidence_rows, max_score
+FROM a FULL OUTER JOIN e ON a.target_id = e.target_id
+"""
+
+THERAPEUTIC_AREA_SUMMARY_SQL = """
+WITH areas AS (
+  SELECT DISTINCT disease_id, area FROM (
+    SELECT id AS disease_id, unnest(therapeuticAreas) AS area FROM diseases WHERE id IS NOT NULL)
+  WHERE area IS NOT NULL),
+a AS (SELECT struct_extract(disease, 'id') AS disease_id, struct_extract(target, 'id') AS target_id, overallScore
+      FROM associations),
+names AS (SELECT id, min(name) AS area_name FROM diseases WHERE id IS NOT NULL GROUP BY id)
+SELECT areas.area AS therapeutic_area, names.area_name, count(*) AS associations,
+       count(DISTINCT a.target_id) AS distinct_targets, avg(overallScore) AS avg_score,
+       count(*) FILTER (WHERE overallScore > 0.7) AS strong
+FROM a JOIN areas ON a.disease_id = areas.disease_id LEFT JOIN names ON names.id = areas.area
+GROUP BY areas.area, names.area_name
+"""
+
+ASSOCIATION_SCORE_HISTOGRAM_SQL = """
+SELECT CAST(CASE WHEN overallScore IS NULL THEN NULL WHEN overallScore = 1 THEN 0.9
+                 ELSE floor(CAST(overallScore AS DECIMAL(18, 6)) * 10) / 10 END AS DOUBLE) AS bin_start,
+       count(*) AS "rows"
+FROM associations WHERE overallScore IS NULL OR (overallScore >= 0 AND overallScore <= 1) GROUP BY 1
+"""
+
+EVIDENCE_BY_YEAR_SQL = """
+SELECT datasourceId AS datasource, CAST(year("date") AS INTEGER) AS year, count(*) AS "rows",
+       count(DISTINCT [targetId, diseaseId]) FILTER (WHERE targetId IS NOT NULL AND diseaseId IS NOT NULL)
+           AS distinct_pairs
+FROM evidence GROUP BY 1, 2
+"""
+
+EVIDENCE_PER_PAIR_DISTRIBUTION_SQL = """
+SELECT evidence_count, count(*) AS pairs
+FROM (SELECT targetId, diseaseId, count(*) AS evidence_count FROM evidence GROUP BY 1, 2) GROUP BY 1
+"""
+
+CHROMOSOME_ASSOCIATION_DENSITY_SQL = """
+WITH g AS (
+  SELECT DISTINCT id, struct_extract(genomicLocation, 'chromosome') AS chromosome FROM targets
+  WHERE id IS NOT NULL AND struct_extract(genomicLocation, 'chromosome') IS NOT NULL)
+SELECT g.chromosome, count(DISTINCT g.id) AS genes, count(a.tid) AS associations, avg(a.overallScore) AS avg_score
+FROM g LEFT JOIN (SELECT struct_extract(target, 'id') AS tid, overallScore FROM associations) a ON a.tid = g.id
+GROUP BY g.chromosome
+"""
+
+PAIR_EVIDENCE_TIMELINE_SQL = """
+SELECT targetId AS target_id, diseaseId AS disease_id, min("date") AS first_date, max("date") AS last_date,
+       count(*) AS dated_rows, min("date") >= DATE '2024-01-01' AS recent
+FROM evidence WHERE targetId IS NOT NULL AND diseaseId IS NOT NULL AND "date" IS NOT NULL GROUP BY 1, 2
+"""
+
+DRUG_TARGET_INDICATIONS_SQL = """
+SELECT drugId AS drug_id, targetId AS target_id, diseaseId AS disease_id, max(clinicalPhase) AS max_phase,
+       count(DISTINCT id) AS evidence_items
+FROM evidence WHERE drugId IS NOT NULL AND targetId IS NOT NULL AND diseaseId IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+GENETIC_BEST_SIGNAL_SQL = """
+WITH r AS (
+  SELECT * FROM evidence WHERE datatypeId = 'genetic_association' AND targetId IS NOT NULL
+    AND diseaseId IS NOT NULL AND resourceScore IS NOT NULL),
+b AS (SELECT targetId, diseaseId, min(resourceScore) AS best_value, count(DISTINCT variantId) AS variants,
+             count(*) AS "rows" FROM r GROUP BY 1, 2)
+SELECT b.targetId AS target_id, b.diseaseId AS disease_id, b.best_value,
+       (SELECT min(variantId) FROM r WHERE r.targetId = b.targetId AND r.diseaseId = b.diseaseId
+          AND r.resourceScore = b.best_value) AS best_variant,
+       b.variants, b."rows"
+FROM b
+"""
+
+DATASOURCE_SCORES_LONG_SQL = """
+SELECT struct_extract(target, 'id') AS target_id, struct_extract(disease, 'id') AS disease_id,
+       struct_extract(e, 'id') AS datasource, struct_extract(e, 'score') AS score
+FROM (SELECT target, disease, unnest(datasourceScores) AS e FROM associations)
+"""
+
+DATATYPE_SCORE_PIVOT_SQL = (
+    "SELECT struct_extract(target, 'id') AS target_id, struct_extract(disease, 'id') AS disease_id, "
+    + ", ".join(f"list_max(list_transform(list_filter(scoresByDatatype, lambda x: x.id = '{t}'), lambda x: x.score)) AS {t}"
+                for t in DATATYPES)
+    + " FROM associations")
+
+LITERATURE_CITATION_COUNTS_SQL = """
+SELECT pub AS publication, count(DISTINCT id) AS evidence_items, count(DISTINCT targetId) AS distinct_targets,
+       count(DISTINCT diseaseId) AS distinct_diseases
+FROM (SELECT id, targetId, diseaseId, unnest(literature) AS pub FROM evidence) WHERE pub IS NOT NULL GROUP BY pub
+"""
+
+SOURCE_AGREEMENT_SQL = """
+WITH ev AS (SELECT DISTINCT targetId AS t, diseaseId AS d, datasourceId AS s FROM evidence
+            WHERE targetId IS NOT NULL AND diseaseId IS NOT NULL),
+asx AS (SELECT DISTINCT struct_extract(target, 'id') AS t, struct_extract(disease, 'id') AS d,
+               struct_extract(e, 'id') AS s
+        FROM (SELECT target, disease, unnest(datasourceScores) AS e FROM associations)),
+asp AS (SELECT DISTINCT struct_extract(target, 'id') AS t, struct_extract(disease, 'id') AS d FROM associations
+        WHERE struct_extract(target, 'id') IS NOT NULL AND struct_extract(disease, 'id') IS NOT NULL),
+pairs AS (SELECT t, d FROM (SELECT DISTINCT t, d FROM ev) INTERSECT SELECT t, d FROM asp),
+es AS (SELECT t, d, s FROM ev WHERE s IS NOT NULL),
+xs AS (SELECT t, d, s FROM asx WHERE s IS NOT NULL)
+SELECT p.t AS target_id, p.d AS disease_id,
+  (SELECT count(*) FROM (SELECT s FROM es WHERE es.t = p.t AND es.d = p.d
+                         INTERSECT SELECT s FROM xs WHERE xs.t = p.t AND xs.d = p.d)) AS "both",
+  coalesce((SELECT list_sort(list(s)) FROM (SELECT s FROM es WHERE es.t = p.t AND es.d = p.d
+                                             EXCEPT SELECT s FROM xs WHERE xs.t = p.t AND xs.d = p.d)), [])
+      AS only_evidence,
+  coalesce((SELECT list_sort(list(s)) FROM (SELECT s FROM xs WHERE xs.t = p.t AND xs.d = p.d
+                                             EXCEPT SELECT s FROM es WHERE es.t = p.t AND es.d = p.d)), [])
+      AS only_association
+FROM pairs p
+"""

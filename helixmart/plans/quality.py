@@ -119,3 +119,62 @@ def schema_drift(spark: SparkSession, delivery: T.StructType, evidence: T.Struct
         if f.name not in seen:
             rows.append((None, f.name, None, f.dataType.simpleString(), "only_evidence"))
     return spark.createDataFrame(rows, DRIFT_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views).
+
+EVIDENCE_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT e.id, e.targetId AS target_id, e.diseaseId AS disease_id,
+    CASE WHEN e.targetId IS NULL THEN 'null_target'
+         WHEN e.diseaseId IS NULL THEN 'null_disease'
+         WHEN NOT EXISTS (SELECT 1 FROM targets t WHERE t.id = e.targetId) THEN 'unknown_target'
+         WHEN NOT EXISTS (SELECT 1 FROM diseases d WHERE d.id = e.diseaseId) THEN 'unknown_disease'
+         WHEN e.score IS NOT NULL AND (e.score < 0 OR e.score > 1) THEN 'score_out_of_range'
+         WHEN e.datasourceId IS NOT NULL AND e.datasourceId <> e.sourceId THEN 'source_mismatch'
+    END AS reason
+  FROM evidence e)
+WHERE reason IS NOT NULL
+"""
+
+ASSOCIATION_SCORE_CHECKS_SQL = """
+SELECT 'direct_above_indirect' AS rule,
+       count(*) FILTER (WHERE directScore IS NOT NULL AND indirectScore IS NOT NULL AND directScore > indirectScore)
+       AS failing_rows FROM associations
+UNION ALL
+SELECT 'overall_out_of_range', count(*) FILTER (WHERE overallScore < 0 OR overallScore > 1) FROM associations
+UNION ALL
+SELECT 'source_score_out_of_range',
+       count(*) FILTER (WHERE len(list_filter(datasourceScores, lambda x: x.score < 0 OR x.score > 1)) > 0)
+FROM associations
+UNION ALL
+SELECT 'overall_null', count(*) FILTER (WHERE overallScore IS NULL) FROM associations
+"""
+
+UNMATCHED_ASSOCIATION_KEYS_SQL = """
+SELECT 'target' AS kind, tid AS id, count(*) AS association_rows
+FROM (SELECT struct_extract(target, 'id') AS tid FROM associations) a
+WHERE tid IS NULL OR NOT EXISTS (SELECT 1 FROM targets t WHERE t.id = a.tid) GROUP BY tid
+UNION ALL
+SELECT 'disease' AS kind, did AS id, count(*) AS association_rows
+FROM (SELECT struct_extract(disease, 'id') AS did FROM associations) a
+WHERE did IS NULL OR NOT EXISTS (SELECT 1 FROM diseases d WHERE d.id = a.did) GROUP BY did
+"""
+
+ORPHAN_EVIDENCE_PAIRS_SQL = """
+SELECT targetId AS target_id, diseaseId AS disease_id, count(*) AS evidence_rows
+FROM evidence e
+WHERE targetId IS NOT NULL AND diseaseId IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM associations a WHERE struct_extract(a.target, 'id') = e.targetId
+                    AND struct_extract(a.disease, 'id') = e.diseaseId)
+GROUP BY 1, 2
+"""
+
+ASSOCIATION_DUPLICATE_PAIRS_SQL = """
+SELECT struct_extract(target, 'id') AS target_id, struct_extract(disease, 'id') AS disease_id,
+       count(*) AS "rows", count(DISTINCT overallScore) AS distinct_scores,
+       min(overallScore) AS min_score, max(overallScore) AS max_score
+FROM associations
+WHERE struct_extract(target, 'id') IS NOT NULL AND struct_extract(disease, 'id') IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""

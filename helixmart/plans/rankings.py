@@ -81,3 +81,55 @@ def safety_flagged_associations(associations: DataFrame, targets: DataFrame, min
         F.col("overallScore").alias("score"))
     return join_dimension(strong, flagged, "target_id", "inner").select(
         "target_id", "disease_id", "score", "liabilities")
+
+
+# Reference SQL (DuckDB dialect, raw tables as views).
+
+_BEST_PAIRS = """
+WITH p AS (
+  SELECT struct_extract(target, 'id') AS target_id, struct_extract(disease, 'id') AS disease_id,
+         max(overallScore) AS score
+  FROM associations
+  WHERE struct_extract(target, 'id') IS NOT NULL AND struct_extract(disease, 'id') IS NOT NULL
+    AND overallScore IS NOT NULL
+  GROUP BY 1, 2)
+"""
+
+TOP_TARGETS_PER_DISEASE_SQL = _BEST_PAIRS + """
+SELECT disease_id, CAST(rank AS INTEGER) AS rank, target_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY disease_id ORDER BY score DESC, target_id ASC) AS rank FROM p)
+WHERE rank <= 10
+"""
+
+TOP_DISEASES_PER_TARGET_SQL = _BEST_PAIRS + """
+SELECT target_id, CAST(rank AS INTEGER) AS rank, disease_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY target_id ORDER BY score DESC, disease_id ASC) AS rank FROM p)
+WHERE rank <= 5
+"""
+
+ASSOCIATION_PERCENTILE_WITHIN_DISEASE_SQL = """
+SELECT struct_extract(target, 'id') AS target_id, struct_extract(disease, 'id') AS disease_id,
+       overallScore AS score,
+       percent_rank() OVER (PARTITION BY struct_extract(disease, 'id') ORDER BY overallScore) AS percentile
+FROM associations WHERE struct_extract(disease, 'id') IS NOT NULL AND overallScore IS NOT NULL
+"""
+
+TRACTABLE_TOP_ASSOCIATIONS_SQL = """
+WITH el AS (SELECT id, unnest(tractability) AS e FROM targets WHERE id IS NOT NULL),
+t AS (SELECT id, list_sort(list(DISTINCT struct_extract(e, 'modality'))
+                           FILTER (WHERE struct_extract(e, 'modality') IS NOT NULL)) AS modalities
+      FROM el WHERE struct_extract(e, 'value') GROUP BY id)
+SELECT struct_extract(a.target, 'id') AS target_id, struct_extract(a.disease, 'id') AS disease_id,
+       a.overallScore AS score, coalesce(t.modalities, []) AS modalities
+FROM associations a JOIN t ON struct_extract(a.target, 'id') = t.id WHERE a.overallScore > 0.7
+"""
+
+SAFETY_FLAGGED_ASSOCIATIONS_SQL = """
+WITH el AS (SELECT id, unnest(safetyLiabilities) AS e FROM targets WHERE id IS NOT NULL),
+t AS (SELECT id, list_sort(list(DISTINCT struct_extract(e, 'event'))
+                           FILTER (WHERE struct_extract(e, 'event') IS NOT NULL)) AS liabilities
+      FROM el GROUP BY id)
+SELECT struct_extract(a.target, 'id') AS target_id, struct_extract(a.disease, 'id') AS disease_id,
+       a.overallScore AS score, coalesce(t.liabilities, []) AS liabilities
+FROM associations a JOIN t ON struct_extract(a.target, 'id') = t.id WHERE a.overallScore >= 0.5
+"""

@@ -32,3 +32,26 @@ def largest_score_changes(previous: DataFrame, current: DataFrame, k: int = 50)
     change = F.col("current_score") - F.col("prev_score")
     return (diff.select("target_id", "disease_id", "prev_score", "current_score", change.alias("change"))
             .orderBy(F.abs("change").desc(), "target_id", "disease_id").limit(k))
+
+
+# Reference SQL (DuckDB dialect, both releases as views).
+
+RELEASE_DIFF_SQL = """
+WITH p AS (SELECT struct_extract(target, 'id') AS t, struct_extract(disease, 'id') AS d, max(overallScore) AS s
+           FROM associations_prev
+           WHERE struct_extract(target, 'id') IS NOT NULL AND struct_extract(disease, 'id') IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT struct_extract(target, 'id') AS t, struct_extract(disease, 'id') AS d, max(overallScore) AS s
+      FROM associations
+      WHERE struct_extract(target, 'id') IS NOT NULL AND struct_extract(disease, 'id') IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(p.t, c.t) AS target_id, coalesce(p.d, c.d) AS disease_id, p.s AS prev_score, c.s AS current_score,
+       CASE WHEN p.t IS NULL THEN 'added' WHEN c.t IS NULL THEN 'removed'
+            WHEN p.s IS DISTINCT FROM c.s THEN 'changed' ELSE 'same' END AS status
+FROM p FULL OUTER JOIN c ON p.t = c.t AND p.d = c.d
+"""
+
+LARGEST_SCORE_CHANGES_SQL = """
+SELECT target_id, disease_id, prev_score, current_score, current_score - prev_score AS change
+FROM (""" + RELEASE_DIFF_SQL + """)
+WHERE prev_score IS NOT NULL AND current_score IS NOT NULL
+ORDER BY abs(current_score - prev_score) DESC, target_id, disease_id LIMIT 50
+"""
