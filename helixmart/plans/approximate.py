@@ -16,14 +16,37 @@ from helixmart.operators.joins import maybe_broadcast
 QUANTILE_ACCURACY = 10_000
 
 
-def evidence_score_quantiles(evidence: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of evidence scores per data source."""
-    q = F.percentile_approx("score", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), accuracy)
-    return (evidence.where(F.col("datasourceId").isNotNull() & F.col("score").isNotNull())
-            .groupBy(F.col("datasourceId").alias("datasource"))
-            .agg(q.alias("q"), F.count(F.lit(1)).alias("n"))
-            .select("datasource", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
-                    F.col("q")[2].alias("p99"), "n"))
+# Sources with fewer scores than this are answered exactly from their sorted
+# scores; above it the sketch's rank error (at most 1 + n / accuracy) is within 1% of n.
+EXACT_QUANTILE_ROWS = 200
+QUANTILES = (0.5, 0.9, 0.99)
+
+
+def evidence_score_quantiles(evidence: DataFrame, accuracy: int = QUANTILE_ACCURACY,
+                             exact_below: int = EXACT_QUANTILE_ROWS) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of evidence scores per data source.
+
+    Each returned value is one of the source's scores.  Large sources use the
+    mergeable quantile sketch (partial states combine map-side, so a hot source
+    never gathers its rows); sources with fewer than ``exact_below`` scores
+    take the score at the nearest position to p * n from their sorted scores.
+    """
+    scored = (evidence.where(F.col("datasourceId").isNotNull() & F.col("score").isNotNull())
+              .select(F.col("datasourceId").alias("datasource"), "score"))
+    sizes = scored.groupBy("datasource").agg(F.count(F.lit(1)).alias("n"))
+    sized = scored.join(maybe_broadcast(sizes), "datasource")
+    q = F.percentile_approx("score", F.array(*[F.lit(p) for p in QUANTILES]), accuracy)
+    large = (sized.where(F.col("n") >= exact_below).groupBy("datasource", "n").agg(q.alias("q"))
+             .select("datasource", *[F.col("q")[i].alias(f"p{round(p * 100)}") for i, p in enumerate(QUANTILES)],
+                     "n"))
+    small = sized.where(F.col("n") < exact_below).groupBy("datasource", "n").agg(
+        F.array_sort(F.collect_list("score")).alias("s"))
+    small = small.select("datasource", *[_nearest_position(p).alias(f"p{round(p * 100)}") for p in QUANTILES], "n")
+    return large.unionByName(small)
+
+
+def _nearest_position(p: float):
+    return F.element_at("s", F.greatest(F.lit(1), F.round(F.col("n") * p).cast("int")))
 
 
 def approx_targets_per_disease(evidence: DataFrame, rsd: float = 0.01) -> DataFrame:
