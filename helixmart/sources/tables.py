@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from urllib.parse import unquote, urlparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,16 +47,17 @@ def scan_partitioned(spark: SparkSession, root: str, name: str = "evidence",
     with text as the common type of the conflicting columns.
     """
     path = dataset_path(spark, root, name)
-    reader = (spark.read.option("mergeSchema", "true")
-              .option("basePath", path) if not path.endswith(".parquet") else spark.read.option("mergeSchema", "true"))
+    reader = spark.read.option("mergeSchema", "true")
+    if not path.endswith(".parquet"):
+        reader = reader.option("basePath", path)
     previous = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     try:
         df = reader.parquet(path)
         df.schema  # resolve now so that a merge conflict surfaces here
         return df
-    except AnalysisException as err:
-        if "CANNOT_MERGE" not in str(err) and "merge" not in str(err).lower():
+    except Exception as err:  # schema merging fails as an analysis or a job error
+        if "merg" not in str(err).lower():
             raise
         return _union_folders(spark, path, partition_column)
     finally:
