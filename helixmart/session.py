@@ -56,13 +56,16 @@ def apply_job_settings(spark: SparkSession) -> None:
                 pass
 
 
+LOCAL_ROOT_KEY = "helixmart.local.root"
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the cluster's shared work folder (``spark.checkpoint.dir``).
 
     A local session without one gets a fresh folder under the system temp
-    directory, which also becomes its checkpoint directory.  A cluster session
-    without one is an error: a machine-local folder would lose data whenever an
-    executor is lost.
+    directory, kept for the session's lifetime, which also becomes its
+    checkpoint directory.  A cluster session without one is an error: a
+    machine-local folder would lose data whenever an executor is lost.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -70,12 +73,15 @@ def shared_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if sc.getCheckpointDir():
-        return sc.getCheckpointDir().rstrip("/")
+    local = spark.conf.get(LOCAL_ROOT_KEY, None)
+    if local:
+        return local
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
     root = tempfile.mkdtemp(prefix="helixmart-")
-    sc.setCheckpointDir(os.path.join(root, "checkpoints"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(root, "checkpoints"))
+    spark.conf.set(LOCAL_ROOT_KEY, root)
     return root
 
 
