@@ -18,6 +18,7 @@ from helixmart.operators.ranking import filter_ilike, filter_threshold, sort_des
 from helixmart.operators.summary import evidence_summary as summarize_evidence
 from helixmart.plans import approximate, lookup, marts, network, ontology, profiles, quality, rankings, releases, staging
 from helixmart.plans import evidence as evidence_ops
+from helixmart.plans import freshness
 from helixmart.sources import loaders
 from helixmart.sources import release as release_ops
 from helixmart.streaming import jobs as streams
@@ -47,9 +48,9 @@ def staged(spark: SparkSession, root: str, processed_at=None) -> dict[str, DataF
 
 
 def mart_of(spark: SparkSession, root: str, associations: str = "associations",
-            processed_at=None) -> DataFrame:
+            processed_at=None, staged_models: dict | None = None) -> DataFrame:
     """The association mart of a release as a lazy plan (not published)."""
-    s = staged(spark, root, processed_at)
+    s = staged_models or staged(spark, root, processed_at)
     assoc = (s["associations"] if associations == "associations"
              else staging.stage_associations(read_raw(spark, root, associations), processed_at))
     return marts.mart_for_release(assoc, s["targets"], s["diseases"], s["evidence"], processed_at)
@@ -111,7 +112,7 @@ def build_mart(spark: SparkSession, root: str, out_root: str, version: str | Non
     checks = key_violations(s["targets"].select("id"), "id", "targets").unionByName(
         key_violations(s["diseases"].select("id"), "id", "diseases"))
     catalog.publish_table(spark, checks, "dimension_key_violations", "checks", out_root, version)
-    mart = mart_of(spark, root, associations, processed_at)
+    mart = mart_of(spark, root, associations, processed_at, s)
     return catalog.publish_table(spark, mart, "target_disease_associations", "marts", out_root, version)
 
 
@@ -227,6 +228,10 @@ def literature_citation_counts(spark: SparkSession, root: str) -> DataFrame:
     return profiles.literature_citation_counts(*_raw(spark, root, "evidence"))
 
 
+def evidence_source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return freshness.evidence_source_freshness(read_raw(spark, root, "evidence"))
+
+
 def literature_target_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return approximate.co_cited_gene_pairs(*_raw(spark, root, "evidence"))
 

@@ -69,25 +69,35 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     return closure
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
+             rounds_per_check: int = 4) -> DataFrame:
     """Random-walk rank of every vertex of an undirected graph (edges in both orientations).
 
     rank(v) = (1 - d)/N + d * sum over neighbours u of rank(u)/degree(u); every
-    vertex has a neighbour, so no rank mass leaks.  Iterates until the total
-    absolute change falls below ``rel_tol`` times the mean rank 1/N; the
+    vertex has a neighbour, so no rank mass leaks.  Rounds run in groups of
+    ``rounds_per_check``; after each group the ranks are checkpointed and the
+    last round's total absolute change is compared with ``rel_tol`` / N.  The
     remaining error is then at most about d/(1 - d) times that change.
     """
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     n = degree.count()
     out_links = cut_lineage(edges.join(degree, "src"))
     ranks = cut_lineage(degree.select(F.col("src").alias("id"), F.lit(1.0 / n).alias("rank")))
-    for _ in range(MAX_ROUNDS):
-        contrib = (out_links.join(ranks.withColumnRenamed("id", "src"), "src")
+
+    def step(current: DataFrame) -> DataFrame:
+        contrib = (out_links.join(current.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") / F.col("deg")).alias("s")))
-        new = cut_lineage(ranks.select("id").join(contrib, "id", "left").select(
-            "id", (F.lit((1 - damping) / n) + damping * F.coalesce("s", F.lit(0.0))).alias("rank")))
-        delta = (new.join(ranks.withColumnRenamed("rank", "old"), "id")
+        return current.select("id").join(contrib, "id", "left").select(
+            "id", (F.lit((1 - damping) / n) + damping * F.coalesce("s", F.lit(0.0))).alias("rank"))
+
+    for _ in range(0, MAX_ROUNDS, rounds_per_check):
+        before_last = ranks
+        for _ in range(rounds_per_check - 1):
+            before_last = step(before_last)
+        before_last = cut_lineage(before_last)
+        new = cut_lineage(step(before_last))
+        delta = (new.join(before_last.withColumnRenamed("rank", "old"), "id")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
         ranks = new
         if delta is None or delta < rel_tol / n:

@@ -75,14 +75,15 @@ def evidence_stratified_sample(evidence: DataFrame, fraction: float = 0.01, seed
 
 
 def similar_diseases_by_targets(associations: DataFrame, min_genes: int = 5, threshold: float = 0.5,
-                                rows_per_band: int = 4, bands: int = 150) -> DataFrame:
+                                rows_per_band: int = 3, bands: int = 64) -> DataFrame:
     """Disease pairs whose gene sets have Jaccard similarity at least ``threshold``.
 
     MinHash signatures (``bands * rows_per_band`` hash functions, computed
     JVM-side with xxhash64) are banded; diseases sharing a band signature
     become candidates, and each candidate's similarity is then computed
-    exactly.  With 150 bands of 4, a pair at similarity 0.6 is missed with
-    probability below 1e-9; pairs below ``threshold`` are never returned.
+    exactly.  With 64 bands of 3, a pair at similarity 0.6 is missed with
+    probability (1 - 0.6^3)^64 < 2e-7; pairs below ``threshold`` are never
+    returned.
     """
     k = rows_per_band * bands
     pairs = (associations.where(F.col("target.id").isNotNull() & F.col("disease.id").isNotNull())

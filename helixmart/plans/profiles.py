@@ -10,7 +10,7 @@ each is reduced to one row per join key first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixmart.operators.joins import join_dimension
@@ -43,9 +43,10 @@ def datatype_profile(evidence: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("datasourceId").alias("sources"),
         F.avg("score").alias("avg_score"))
-    # The window runs over the handful of aggregated types, not over evidence rows.
-    total = F.sum("rows").over(Window.partitionBy())
-    return per_type.select("datatype", "rows", (F.col("rows") / total).alias("share"), "sources", "avg_score")
+    # The total is one row; it meets the handful of per-type rows in a broadcast join.
+    total = evidence.agg(F.count(F.lit(1)).alias("total")).withColumn("_one", F.lit(1))
+    return (per_type.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+            .select("datatype", "rows", (F.col("rows") / F.col("total")).alias("share"), "sources", "avg_score"))
 
 
 def disease_association_counts(associations: DataFrame) -> DataFrame:

@@ -75,8 +75,9 @@ EVIDENCE_FOLDER_COLUMN = "sourceId"
 
 
 def _stage(raw: DataFrame, fields, loaded_at=None, raw_exclude=()) -> DataFrame:
-    cols = [extract_field(raw, source, dtype).alias(name) for name, source, dtype in fields]
-    cols.append(keep_raw_row(raw, raw_exclude).alias("raw_data"))
+    schema = raw.schema
+    cols = [extract_field(raw, source, dtype, schema=schema).alias(name) for name, source, dtype in fields]
+    cols.append(keep_raw_row(raw, raw_exclude, schema).alias("raw_data"))
     cols.append(run_time(loaded_at).alias("loaded_at"))
     return raw.select(*cols)
 
@@ -103,4 +104,6 @@ def stage_associations(raw: DataFrame, loaded_at=None) -> DataFrame:
 
 def typed(raw: DataFrame, fields) -> DataFrame:
     """The typed columns of a staging model without raw_data and loaded_at."""
-    return raw.select(*[extract_field(raw, source, dtype).alias(name) for name, source, dtype in fields])
+    schema = raw.schema
+    return raw.select(*[extract_field(raw, source, dtype, schema=schema).alias(name)
+                        for name, source, dtype in fields])

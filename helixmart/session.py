@@ -46,8 +46,14 @@ def build_session(master: str | None = None, app_name: str = "helixmart",
     return builder.getOrCreate()
 
 
+SETTINGS_APPLIED_KEY = "helixmart.settings.applied"
+
+
 def apply_job_settings(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings of ``DEFAULT_CONF`` to an existing session."""
+    """Apply the runtime SQL settings of ``DEFAULT_CONF`` to an existing session (once)."""
+    if spark.conf.get(SETTINGS_APPLIED_KEY, None) == "true":
+        return
+    spark.conf.set(SETTINGS_APPLIED_KEY, "true")
     for key, value in DEFAULT_CONF.items():
         if key.startswith("spark.sql.") and "stateStore" not in key:
             try:

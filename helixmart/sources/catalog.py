@@ -29,11 +29,20 @@ def external_table(spark: SparkSession, name: str, location: str, partitioned: b
     return name
 
 
-def point_table(spark: SparkSession, full_name: str, location: str) -> None:
-    """Create ``full_name`` over ``location`` or re-point an existing table to it."""
+def point_table(spark: SparkSession, full_name: str, location: str, schema=None) -> None:
+    """Create ``full_name`` over ``location`` or re-point an existing table to it.
+
+    With ``schema`` given, creating the table reads no file footers.
+    """
     if spark.catalog.tableExists(full_name):
-        spark.sql(f"ALTER TABLE {full_name} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(full_name)
+        if schema is not None and spark.table(full_name).schema.simpleString() != schema.simpleString():
+            spark.sql(f"DROP TABLE {full_name}")
+        else:
+            spark.sql(f"ALTER TABLE {full_name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(full_name)
+            return
+    if schema is not None:
+        spark.catalog.createTable(full_name, path=location, source="parquet", schema=schema)
     else:
         spark.sql(f"CREATE TABLE {full_name} USING parquet LOCATION '{location}'")
 
@@ -48,7 +57,7 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, layer: str, roo
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
     full_name = f"{layer}.{name}"
-    point_table(spark, full_name, location)
+    point_table(spark, full_name, location, None if partition_by else df.schema)
     if partition_by:
         spark.catalog.recoverPartitions(full_name)
     return full_name

@@ -34,8 +34,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def scan_flat(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read all Parquet files of one dataset, merging file schemas by name."""
-    return spark.read.option("mergeSchema", "true").parquet(dataset_path(spark, root, name))
+    """Read all Parquet files of one dataset, merging file schemas by name.
+
+    A single-file dataset has one schema, so only folders pay for the schema
+    merge (a Spark job that reads every file footer).
+    """
+    path = dataset_path(spark, root, name)
+    return _reader(spark, path).parquet(path)
+
+
+def _reader(spark: SparkSession, path: str):
+    reader = spark.read
+    if not path.endswith(".parquet"):
+        reader = reader.option("mergeSchema", "true")
+    return reader
 
 
 def scan_partitioned(spark: SparkSession, root: str, name: str = "evidence",
@@ -47,7 +59,7 @@ def scan_partitioned(spark: SparkSession, root: str, name: str = "evidence",
     with text as the common type of the conflicting columns.
     """
     path = dataset_path(spark, root, name)
-    reader = spark.read.option("mergeSchema", "true")
+    reader = _reader(spark, path)
     if not path.endswith(".parquet"):
         reader = reader.option("basePath", path)
     previous = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")

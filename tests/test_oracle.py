@@ -11,7 +11,7 @@ import os
 import pytest
 
 from helixmart import jobs
-from helixmart.plans import approximate, lookup, marts, network, profiles, quality, rankings, releases
+from helixmart.plans import approximate, freshness, lookup, marts, network, profiles, quality, rankings, releases
 
 from conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
@@ -60,6 +60,7 @@ CASES = [
     ("top_associations", jobs.top_associations, marts.TOP_ASSOCIATIONS_SQL, ()),
     ("targets_for_disease", jobs.targets_for_disease, marts.TARGETS_FOR_DISEASE_SQL, ()),
     ("mart_by_therapeutic_area", jobs.mart_by_therapeutic_area, marts.MART_BY_AREA_SQL, ()),
+    ("evidence_source_freshness", jobs.evidence_source_freshness, freshness.EVIDENCE_SOURCE_FRESHNESS_SQL, ()),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
