@@ -135,7 +135,7 @@ def mart_by_therapeutic_area(spark: SparkSession, root: str) -> DataFrame:
     # No shuffle before the write: every task writes its rows of each area, so a large
     # area spreads over all tasks; re-running replaces the export in full.
     split.write.mode("overwrite").partitionBy("therapeutic_area").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(split.schema).parquet(path)  # area ids stay text
     return back.select("therapeutic_area", "target_id", "disease_id", "target_symbol", "disease_name",
                        "association_score", "evidence_count")
 
