@@ -127,15 +127,22 @@ def mart_invariant_checks(spark: SparkSession, root: str) -> DataFrame:
     return marts.mart_invariants(mart, read_raw(spark, root, "associations"))
 
 
+def export_by_area(spark: SparkSession, mart: DataFrame, out_root: str, version: str | None = None) -> str:
+    """Publish ``marts.associations_by_area``: one folder per therapeutic area.
+
+    Each export is a new version folder and the table is re-pointed to it, so
+    the previous export is replaced in full.  No shuffle before the write:
+    every task writes its rows of each area, so a large area spreads over all
+    tasks.
+    """
+    return catalog.publish_table(spark, marts.mart_by_area(mart), "associations_by_area", "marts", out_root,
+                                 version, partition_by=["therapeutic_area"])
+
+
 def mart_by_therapeutic_area(spark: SparkSession, root: str) -> DataFrame:
-    """Export the mart as one folder per therapeutic area and read it back."""
+    """Export the mart split by therapeutic area and read all areas back."""
     out = new_run_folder(spark, "mart-by-area")
-    split = marts.mart_by_area(mart_of(spark, root))
-    path = f"{out}/marts/by_therapeutic_area"
-    # No shuffle before the write: every task writes its rows of each area, so a large
-    # area spreads over all tasks; re-running replaces the export in full.
-    split.write.mode("overwrite").partitionBy("therapeutic_area").parquet(path)
-    back = spark.read.schema(split.schema).parquet(path)  # area ids stay text
+    back = spark.table(export_by_area(spark, mart_of(spark, root), out))
     return back.select("therapeutic_area", "target_id", "disease_id", "target_symbol", "disease_name",
                        "association_score", "evidence_count")
 

@@ -57,9 +57,16 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, layer: str, roo
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
     full_name = f"{layer}.{name}"
-    point_table(spark, full_name, location, None if partition_by else df.schema)
     if partition_by:
+        # Partition metadata belongs to a location, so a new version is a new table entry.
+        spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        keys = ", ".join(f"`{c}`" for c in partition_by)
+        spark.sql(f"CREATE TABLE {full_name} ({columns}) USING parquet PARTITIONED BY ({keys}) "
+                  f"LOCATION '{location}'")
         spark.catalog.recoverPartitions(full_name)
+    else:
+        point_table(spark, full_name, location, df.schema)
     return full_name
 
 

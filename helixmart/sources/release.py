@@ -22,8 +22,9 @@ def ingest_release(spark: SparkSession, source_root: str, version: str, out: str
     """Land the chosen datasets (or all) of a release under ``<out>/<version>/<dataset>``.
 
     ``sources`` maps a landed dataset name to the source dataset it is read
-    from when the two differ.  A dataset that fails is reported with ``ok``
-    false and 0 rows; the others still land.  ``rows_written`` is read back
+    from when the two differ.  A version path that already exists is never
+    overwritten: that dataset fails.  A dataset that fails is reported with
+    ``ok`` false and 0 rows; the others still land.  ``rows_written`` is read back
     from the landed files.
     """
     chosen = list(DATASETS) if "all" in datasets else list(datasets)
@@ -36,9 +37,9 @@ def ingest_release(spark: SparkSession, source_root: str, version: str, out: str
             if name == "evidence" and EVIDENCE_FOLDER in df.columns:
                 # One folder per source.  No shuffle: each scan task writes its rows of each
                 # source, so a source holding a third of the rows still spreads over all tasks.
-                df.write.mode("overwrite").partitionBy(EVIDENCE_FOLDER).parquet(target)
+                df.write.mode("errorifexists").partitionBy(EVIDENCE_FOLDER).parquet(target)
             else:
-                df.write.mode("overwrite").parquet(target)
+                df.write.mode("errorifexists").parquet(target)
             expected = spark.read.parquet(source).count()
             written = spark.read.parquet(target).count()
             report.append((name, written, written == expected))

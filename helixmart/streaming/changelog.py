@@ -1,14 +1,18 @@
 """A keyed table maintained from a streaming query's update output.
 
 Without a transactional table format, each micro-batch's updated keys are
-written to their own ``batch=<id>`` folder (overwritten if the batch is
-replayed after a failure, so replays never duplicate), and the table is the
-newest version of each key across batch folders.  Together with the
+written to their own ``batch=<id>/attempt=<uuid>`` folder, and the table is
+the newest version of each key across batch folders.  A batch replayed after
+a failure writes a second attempt with the same rows (the checkpoint fixes a
+batch's input), so readers see the same newest value per key either way and
+nothing is ever deleted.  Together with the
 checkpointed streaming state this gives exactly-once keyed results.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +20,9 @@ from helixmart.sources.tables import path_exists
 
 
 def batch_writer(path: str):
-    """A ``foreachBatch`` function writing each batch to ``<path>/batch=<batch id>``."""
+    """A ``foreachBatch`` function writing each batch to ``<path>/batch=<batch id>/attempt=<uuid>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}")
     return write
 
 
@@ -26,8 +30,8 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | N
     """The newest version of every key across all batch folders under ``path``."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema) if schema else None
-    folders = spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/batch=*")
-    cols = [c for c in folders.columns if c != "batch" and c not in keys]
+    folders = spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/batch=*/attempt=*")
+    cols = [c for c in folders.columns if c not in ("batch", "attempt") and c not in keys]
     newest = F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col("batch").cast("long"))
     return (folders.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(newest.alias("_r"))
             .select(*keys, "_r.*"))
