@@ -29,6 +29,20 @@ DEFAULT_CONF = {
 }
 
 
+#: Additional settings for a cluster session reading tens of terabytes: many
+#: shuffle partitions that adaptive execution coalesces to ~256 MB each, larger
+#: scan splits, and an explicit skew threshold so a hot gene's partition is
+#: split in joins.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxRecordsPerFile": "20000000",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "helixmart",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
@@ -36,6 +50,8 @@ def build_session(master: str | None = None, app_name: str = "helixmart",
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if master is None or not master.startswith("local"):
+        conf.update(CLUSTER_CONF)  # submitted to a cluster (master chosen by spark-submit)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
