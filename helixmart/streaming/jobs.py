@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helixmart.streaming.changelog import batch_writer, read_latest
+from helixmart.streaming.changelog import batch_writer, compact, read_latest
 
 
 def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -49,6 +49,7 @@ def streaming_evidence_summary(spark: SparkSession, source: str, schema, out: st
     agg = evidence_summary_stream(events.select("targetId", "diseaseId", "datasourceId", "score"))
     run_available(agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                   .foreachBatch(batch_writer(out)))
+    compact(spark, out, ["target_id", "disease_id"])
     latest = read_latest(spark, out, ["target_id", "disease_id"])
     return latest.select("target_id", "disease_id", "evidence_count", "max_evidence_score",
                          "avg_evidence_score", F.array_sort("evidence_sources").alias("evidence_sources"))
@@ -74,6 +75,7 @@ def streaming_delivery_upsert(spark: SparkSession, source: str, schema, out: str
               .select("ID", "v.*"))
     run_available(newest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                   .foreachBatch(batch_writer(out)))
+    compact(spark, out, ["ID"])
     return read_latest(spark, out, ["ID"]).select("ID", "updatedAt", "Score", "TARGETID", "DiseaseId")
 
 
@@ -90,4 +92,5 @@ def streaming_daily_delivery_counts(spark: SparkSession, source: str, schema, ou
               .select(F.to_date(F.col("w.start")).alias("day"), "source", "rows"))
     run_available(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                   .foreachBatch(batch_writer(out)))
+    compact(spark, out, ["day", "source"])
     return read_latest(spark, out, ["day", "source"]).select("day", "source", "rows")

@@ -120,3 +120,19 @@ def test_pair_distribution_counts_every_row(spark):
     ev = spark.read.parquet(f"{data_dir(SF)}/evidence.parquet")
     dist = evidence_per_pair_distribution(ev)
     assert dist.agg(F.sum(F.col("evidence_count") * F.col("pairs"))).first()[0] == ev.count()
+
+
+def test_compaction_keeps_newest_per_key(spark):
+    from helixmart.streaming.changelog import batch_writer, compact, read_latest
+    path = f"{tempfile.mkdtemp(prefix='helixmart-changelog-')}/table"
+    write = batch_writer(path)
+    # Made-up keyed updates over five batches; key "a" changes in batches 0, 2 and 4.
+    updates = [[("a", 1), ("b", 1)], [("c", 1)], [("a", 2)], [("b", 3)], [("a", 5), ("d", 1)]]
+    for i, rows in enumerate(updates[:3]):
+        write(spark.createDataFrame(rows, "k string, v long"), i)
+    assert compact(spark, path, ["k"], min_batches=2)
+    write(spark.createDataFrame(updates[3], "k string, v long"), 3)
+    write(spark.createDataFrame(updates[4], "k string, v long"), 4)
+    write(spark.createDataFrame(updates[4], "k string, v long"), 4)  # a replayed batch
+    got = {r.k: r.v for r in read_latest(spark, path, ["k"]).collect()}
+    assert got == {"a": 5, "b": 3, "c": 1, "d": 1}
