@@ -171,7 +171,7 @@ def co_cited_gene_pairs(evidence: DataFrame, min_shared: int = 3, chunk: int = 5
             .where(F.col("shared_publications") >= min_shared))
 
 
-# Reference SQL (DuckDB) for the exact co-citation count: all pairs per publication.
+# Equivalent SQL (DuckDB) for the exact co-citation count: all pairs per publication.
 CO_CITED_GENE_PAIRS_SQL = """
 WITH c AS (SELECT DISTINCT pub, g FROM (
              SELECT targetId AS g, unnest(literature) AS pub FROM evidence WHERE targetId IS NOT NULL)

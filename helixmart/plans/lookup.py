@@ -79,7 +79,7 @@ def obsolete_symbol_map(targets: DataFrame) -> DataFrame:
         F.coalesce("reused", F.lit(False)).alias("reused"))
 
 
-# Reference SQL (DuckDB dialect, raw tables as views).
+# Equivalent SQL (DuckDB dialect, raw tables as views).
 
 TARGET_LOOKUP_SQL = """
 WITH terms AS (SELECT DISTINCT targetFromSourceId AS term,

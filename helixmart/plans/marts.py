@@ -120,7 +120,7 @@ def refresh_pairs(mart: DataFrame, pairs: DataFrame, evidence: DataFrame, touche
     return kept.unionByName(fresh.select(*MART_COLUMNS))
 
 
-# Reference SQL (DuckDB dialect, raw tables as views).  The mart columns other
+# Equivalent SQL (DuckDB dialect, raw tables as views).  The mart columns other
 # than processed_at, which is the run time.
 
 EVIDENCE_SUMMARY_SQL = """

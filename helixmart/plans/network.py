@@ -62,7 +62,7 @@ def interaction_partner_diseases(interactions: DataFrame, associations: DataFram
     return supported.join(own, ["target_id", "disease_id"], "left_anti")
 
 
-# Reference SQL (DuckDB dialect, raw tables as views).
+# Equivalent SQL (DuckDB dialect, raw tables as views).
 
 INTERACTION_DEGREE_SQL = """
 WITH m AS (

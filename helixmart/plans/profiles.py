@@ -220,7 +220,7 @@ def literature_citation_counts(evidence: DataFrame) -> DataFrame:
         F.countDistinct("diseaseId").alias("distinct_diseases")))
 
 
-# Reference SQL (DuckDB dialect, raw tables as views) stating what each profile returns.
+# Equivalent SQL (DuckDB dialect, raw tables as views) stating what each profile returns.
 
 DATASOURCE_PROFILE_SQL = """
 SELECT datasourceId AS datasource, count(*) AS "rows",

@@ -121,7 +121,7 @@ def schema_drift(spark: SparkSession, delivery: T.StructType, evidence: T.Struct
     return spark.createDataFrame(rows, DRIFT_SCHEMA)
 
 
-# Reference SQL (DuckDB dialect, raw tables as views).
+# Equivalent SQL (DuckDB dialect, raw tables as views).
 
 EVIDENCE_QUARANTINE_SQL = """
 SELECT * FROM (

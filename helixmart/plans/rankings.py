@@ -83,7 +83,7 @@ def safety_flagged_associations(associations: DataFrame, targets: DataFrame, min
         "target_id", "disease_id", "score", "liabilities")
 
 
-# Reference SQL (DuckDB dialect, raw tables as views).
+# Equivalent SQL (DuckDB dialect, raw tables as views).
 
 _BEST_PAIRS = """
 WITH p AS (

@@ -34,7 +34,7 @@ def largest_score_changes(previous: DataFrame, current: DataFrame, k: int = 50)
             .orderBy(F.abs("change").desc(), "target_id", "disease_id").limit(k))
 
 
-# Reference SQL (DuckDB dialect, both releases as views).
+# Equivalent SQL (DuckDB dialect, both releases as views).
 
 RELEASE_DIFF_SQL = """
 WITH p AS (SELECT struct_extract(target, 'id') AS t, struct_extract(disease, 'id') AS d, max(overallScore) AS s

@@ -16,7 +16,7 @@ def folder(request):
     return data_dir(request.param)
 
 
-def test_mart_invariants_match_reference_mart(spark, folder):
+def test_mart_invariants_match_sql_built_mart(spark, folder):
     got = {r.check_name: (r.failing, r.passed) for r in jobs.mart_invariant_checks(spark, folder).collect()}
     con = duck(folder)
     mart = f"({marts.MART_SQL})"

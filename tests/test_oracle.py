@@ -1,4 +1,4 @@
-"""Each query against reference SQL run by DuckDB over the same Parquet tables.
+"""Each query against equivalent SQL run by DuckDB over the same Parquet tables.
 
 Runs on the sf0.01 tables and on the small 'odd' tables, which carry NULLs,
 repeated rows and repeated keys.
@@ -75,13 +75,13 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name,job,sql,unordered", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, folder, name, job, sql, unordered):
+def test_query_matches_equivalent_sql(spark, folder, name, job, sql, unordered):
     actual, cols = spark_rows(job(spark, folder), unordered)
     expected = duck_rows(duck(folder), sql, cols, unordered)
     assert_same_rows(actual, expected)
 
 
-def test_mart_matches_reference_sql(spark, folder):
+def test_mart_matches_equivalent_sql(spark, folder):
     mart = jobs.build_association_mart(spark, folder).drop("processed_at")
     unordered = ("evidence_details",)
     actual, cols = spark_rows(mart, unordered)
