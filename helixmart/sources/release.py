@@ -35,9 +35,13 @@ def ingest_release(spark: SparkSession, source_root: str, version: str, out: str
         try:
             df = spark.read.parquet(source)
             if name == "evidence" and EVIDENCE_FOLDER in df.columns:
-                # One folder per source.  No shuffle: each scan task writes its rows of each
-                # source, so a source holding a third of the rows still spreads over all tasks.
-                df.write.mode("errorifexists").partitionBy(EVIDENCE_FOLDER).parquet(target)
+                # One folder per source.  Range partitioning on (source, id) gives each
+                # task a contiguous slice of one or two sources, so files are few and
+                # evenly sized, and a source holding a third of the rows spreads over
+                # a third of the tasks instead of landing in one.
+                order = [EVIDENCE_FOLDER] + (["id"] if "id" in df.columns else [])
+                (df.repartitionByRange(*order).write.mode("errorifexists")
+                 .partitionBy(EVIDENCE_FOLDER).parquet(target))
             else:
                 df.write.mode("errorifexists").parquet(target)
             expected = spark.read.parquet(source).count()
