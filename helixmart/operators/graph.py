@@ -31,6 +31,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     pointer jumping (a vertex adopts its label's label), which shortens long
     chains geometrically instead of one hop per round.
     """
+    # Edges are shuffled by source once and kept partitioned; each round then
+    # shuffles only the (smaller) label table to meet them.
+    edges = cut_lineage(edges.select("src", "dst").repartition("src"))
     labels = cut_lineage(vertices.select("id").distinct().withColumn("label", F.col("id")))
     for _ in range(MAX_ROUNDS):
         from_neighbours = (edges.join(labels.withColumnRenamed("id", "src"), "src")
@@ -54,7 +57,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 
     Semi-naive: each round extends only the pairs found in the previous round.
     """
-    e = edges.select("src", "dst").distinct()
+    e = cut_lineage(edges.select("src", "dst").distinct())
     closure = cut_lineage(e)
     delta = closure
     for _ in range(MAX_ROUNDS):
