@@ -476,9 +476,11 @@ def register_release_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_typed_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Load the delivery into a new typed landing table of this run (``raw.evidence_delivery_typed_<run>``)."""
     out = new_run_folder(spark, "load-typed")
     catalog.ensure_layer(spark, "raw", out)
-    return loaders.load_typed(spark, read_raw(spark, root, "evidence_delivery"), "raw.evidence_delivery_typed",
+    table = "raw.evidence_delivery_typed_" + out.rsplit("-", 1)[-1]
+    return loaders.load_typed(spark, read_raw(spark, root, "evidence_delivery"), table,
                               f"{out}/raw/evidence_delivery_typed")
 
 

@@ -187,3 +187,14 @@ def test_register_release_tables(spark):
     rows = {(r.layer, r.name): r.row_count for r in out.collect()}
     assert rows[("raw", "evidence")] == spark.read.parquet(f"{data_dir(SF)}/evidence.parquet").count()
     assert rows[("intermediate", "int_target_disease")] >= rows[("raw", "associations")]
+
+
+def test_typed_load_appends_to_an_existing_tables_location(spark):
+    # Made-up delivery rows.
+    df = spark.createDataFrame([("E1", "0.5")], "ID string, Score string")
+    out = fresh()
+    catalog.ensure_layer(spark, "raw", out)
+    loaders.load_typed(spark, df, "raw.test_existing_typed", f"{out}/first")
+    again = loaders.load_typed(spark, df, "raw.test_existing_typed", f"{out}/elsewhere")
+    assert again.count() == 2
+    assert spark.table("raw.test_existing_typed").count() == 2
