@@ -198,3 +198,17 @@ def test_typed_load_appends_to_an_existing_tables_location(spark):
     again = loaders.load_typed(spark, df, "raw.test_existing_typed", f"{out}/elsewhere")
     assert again.count() == 2
     assert spark.table("raw.test_existing_typed").count() == 2
+
+
+def test_tolerant_load_reads_files_with_conflicting_types(spark):
+    # Made-up delivery files: one stores the score as text, the other as a double.
+    src = fresh()
+    spark.createDataFrame([("E1", "0.5"), ("E2", "n/a")], "ID string, Score string").coalesce(1) \
+        .write.parquet(f"{src}/a")
+    spark.createDataFrame([("E3", 0.25)], "ID string, Score double").coalesce(1).write.parquet(f"{src}/b")
+    out = fresh()
+    report = {(r.status, r.failed_column): r.rows
+              for r in loaders.load_tolerant(spark, src, f"{out}/typed", f"{out}/checks").collect()}
+    assert report == {("loaded", None): 2, ("rejected", "score"): 1}
+    loaded = loaders.read_loaded(spark, f"{out}/typed", loaders.DELIVERY_COLUMNS)
+    assert sorted((r.id, r.score) for r in loaded.collect()) == [("E1", 0.5), ("E3", 0.25)]
