@@ -114,6 +114,26 @@ def list_files(spark: SparkSession, root: str, pattern: str = r".*\.parquet") ->
     return sorted(out)
 
 
+def empty_files(spark: SparkSession, root: str, pattern: str = r".*\.parquet") -> list[str]:
+    """Zero-byte files under ``root`` whose relative path matches ``pattern`` (absent from ``list_files``)."""
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    base = _plain_path(root).rstrip("/") + "/"
+    regex = re.compile(rf"(?:{pattern})\Z")
+    out = []
+    it = fs.listFiles(hroot, True)
+    while it.hasNext():
+        status = it.next()
+        if status.getLen() != 0:
+            continue
+        plain = _plain_path(status.getPath().toString())
+        rel = plain[len(base):] if plain.startswith(base) else plain
+        if regex.match(rel) and not any(part.startswith(("_", ".")) for part in rel.split("/")):
+            out.append(status.getPath().toString())
+    return sorted(out)
+
+
 def _plain_path(path: str) -> str:
     parsed = urlparse(path)
     return unquote(parsed.path) if parsed.scheme in ("file", "") else unquote(path)

@@ -93,6 +93,7 @@ def test_tolerant_load_skips_corrupt_file_and_counts_rejects(spark):
     # Made-up corrupt file: text saved under a Parquet name.
     with open(f"{src}/good/bad.parquet", "w") as fh:
         fh.write("this is not parquet\n")
+    open(f"{src}/good/empty.parquet", "w").close()
     out = fresh()
     report = loaders.load_tolerant(spark, src, f"{out}/typed", f"{out}/checks")
     counts = {(r.status, r.failed_column): r.rows for r in report.collect()}
@@ -100,8 +101,8 @@ def test_tolerant_load_skips_corrupt_file_and_counts_rejects(spark):
     typed = loaders.convert_delivery(df)
     assert counts.get(("loaded", None), 0) == typed.where("failed_column IS NULL").count()
     assert counts.get(("rejected", "score"), 0) == typed.where("failed_column = 'score'").count()
-    bad = spark.read.parquet(f"{out}/checks/unreadable_files").collect()
-    assert len(bad) == 1 and bad[0].path.endswith("bad.parquet")
+    bad = sorted(r.path.rsplit("/", 1)[-1] for r in spark.read.parquet(f"{out}/checks/unreadable_files").collect())
+    assert bad == ["bad.parquet", "empty.parquet"]
     assert loaders.read_loaded(spark, f"{out}/typed", loaders.DELIVERY_COLUMNS).count() == counts[("loaded", None)]
 
 
