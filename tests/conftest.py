@@ -27,6 +27,9 @@ def data_dir(name: str) -> str:
 def spark():
     builder = (SparkSession.builder.master("local[*]").appName("helixmart-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               # The whole suite shares one JVM across thousands of stages.
+               .config("spark.driver.memory", "6g")
+               .config("spark.sql.ui.retainedExecutions", "50")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in DEFAULT_CONF.items():
