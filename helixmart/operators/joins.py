@@ -1,9 +1,9 @@
 """Joins against dimension tables with a checked broadcast.
 
-A dimension side is broadcast only after it is proven small: the optimizer's
-size estimate (file sizes, no job) rules out large sides at once, and a
-distributed count of the remaining candidate's rows and encoded bytes proves
-the bound before the hint is given.  Otherwise the join stays a shuffle join
+A dimension side is broadcast only after it is proven small: a distributed
+count of its rows and encoded bytes proves the bound before the hint is given.
+The optimizer's own estimate is not asked: it grows with the files that a small
+aggregate was made from.  Otherwise the join stays a shuffle join
 and adaptive execution splits skewed fact partitions.  The probe scans only
 the (pruned, filtered) dimension side, never the fact side.
 """
@@ -17,20 +17,9 @@ MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` in bytes (from file sizes; runs no job)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no estimate available for this plan
-        return None
-
-
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                    max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """True if ``df`` has at most ``max_rows`` rows of at most ``max_bytes`` JSON-encoded."""
-    estimate = estimated_bytes(df)
-    if estimate is not None and estimate > max_bytes:
-        return False
     probe = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))),
