@@ -42,12 +42,23 @@ LABELLED_BLOCKS = """
 75 0.00 7 0.00 110 0.05 1 0 1
 120 0.10 75 0.00 8 1.00 1 0 1
 3 0.00 5 1.00 6 1.00 1 0 1
+6 0.00 0 0.00 3 0.00 1 0 1
+4 0.00 0 0.00 60 0.00 1 0 1
+2 0.00 0 0.00 0 0.00 1 0 1
+9 1.00 0 0.00 4 1.00 1 0 1
+3 1.00 9 1.00 5 1.00 1 0 1
+8 0.00 6 1.00 4 0.00 1 0 1
+5 0.00 4 0.00 7 0.00 1 0 1
+2 1.00 5 1.00 90 0.00 1 0 1
+12 0.50 3 1.00 2 1.00 1 0 1
 90 0.00 11 0.00 60 0.00 0 0 1
 60 0.05 90 0.00 40 0.10 0 0 1
 35 0.00 4 1.00 50 0.00 0 0 1
 30 0.15 60 0.00 5 1.00 0 0 1
 22 0.00 3 0.00 2 1.00 0 0 1
 8 0.00 2 1.00 70 0.00 0 0 1
+3 0.00 1 1.00 60 0.00 0 0 1
+5 0.00 4 1.00 45 0.00 0 0 1
 5 0.00 60 0.00 80 0.00 0 0 1
 11 0.00 45 0.00 55 0.00 0 0 1
 4 1.00 3 1.00 5 1.00 0 0 0
