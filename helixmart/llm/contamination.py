@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixmart.llm.shingles import SHINGLE_WORDS, Words, hash_shingles, hash_words, mix, slices
+from helixmart.operators.joins import maybe_broadcast
+from helixmart.session import cut_lineage
 
 MIN_SIMILARITY = 0.8
 #: Bytes of a fingerprint; the search radius is one bit less than there are bytes.
@@ -168,3 +170,9 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every benchmark item found in any document."""
     return find_items(spark.read.parquet(f"{sf_dir}/documents.parquet"),
                       spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without those that hold an item of ``benchmark``; rows without an id are kept."""
+    found = find_items(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
+    return docs.join(maybe_broadcast(cut_lineage(found)), F.col("doc_id") == F.col("found_id"), "left_anti")

@@ -196,3 +196,17 @@ def _labels(links: DataFrame) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near-duplicates that each document is in."""
     return group_near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) without near-duplicates of a document of smaller id.
+
+    Rows that repeat both id and text are kept once; rows without an id are all kept.
+    """
+    groups = cut_lineage(group_near_duplicates(docs))
+    gone = groups.where("doc_id != class_id").select(F.col("doc_id").alias("gone_id")).distinct()
+    twice = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("twice_id")).count().where("count > 1")
+    kept = docs.join(maybe_broadcast(gone), F.col("doc_id") == F.col("gone_id"), "left_anti")
+    twice = maybe_broadcast(twice.select("twice_id"))
+    repeated = kept.join(twice, F.col("doc_id") == F.col("twice_id"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(twice, F.col("doc_id") == F.col("twice_id"), "left_anti").unionByName(repeated)

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from helixmart.llm.native import let
 from helixmart.operators.joins import maybe_broadcast
 from helixmart.session import cut_lineage
 
@@ -52,11 +53,6 @@ def features() -> dict[str, tuple[Column, float]]:
     }
 
 
-def _let(value: Column, then) -> Column:
-    """``then(value)`` with ``value`` computed once for each row."""
-    return F.transform(F.array(value), then)[0]
-
-
 def _without(text: Column, characters: str) -> Column:
     return reduce(lambda left, c: F.replace(left, F.lit(c), F.lit("")), characters, text)
 
@@ -73,14 +69,14 @@ def repeated_words(words: Column) -> Column:
 
     def places(windows: Column) -> Column:
         # Sorted by hash, equal windows are neighbours.
-        return _let(F.array_sort(windows), lambda ordered: F.array_sort(F.filter(
+        return let(F.array_sort(windows), lambda ordered: F.array_sort(F.filter(
             F.transform(ordered, lambda w, i: F.when(
                 (F.get(ordered, i - 1)["hash"] == w["hash"]) | (F.get(ordered, i + 1)["hash"] == w["hash"]), w["at"])),
             lambda at: at.isNotNull())))
 
     hashes = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), lambda i: F.xxhash64(
         *(F.get(words, i + k) for k in range(WINDOW_WORDS))))
-    counted = _let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(
+    counted = let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(
         covered(places(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("at")))))))
     return F.when(F.size(words) <= WINDOW_WORDS, 0).otherwise(counted).cast("long")
 
@@ -93,10 +89,10 @@ def describe_quality(docs: DataFrame) -> DataFrame:
         F.split(trimmed, "[\\x20\\x09-\\x0D]+"))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(SPACES))) > 0)
     return docs.withColumns({
-        "n_words": _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_words(w).alias("r"))),
+        "n_words": let(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_words(w).alias("r"))),
         "word_chars": F.length(_without(text, SPACES)).cast("long"),
         "n_symbols": (F.length(text) - F.length(_without(text, "#*$%&|<>"))).cast("long"),
-        "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
     }).withColumns({"n_repeat_words": F.col("n_words.r"), "n_words": F.col("n_words.n")})
 
 
