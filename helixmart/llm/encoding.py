@@ -17,9 +17,18 @@ from functools import cache
 WHITE_SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
+#: What str.split() takes for white space and the tokenizers don't.
+SEPARATORS = re.compile("[\x1c-\x1f]")
+
 #: Chunks that a worker remembers; beyond that it forgets all and starts anew.
 REMEMBERED_CHUNKS = 1_000_000
 
+#: Letters below this lower-case one by one and are in composed form.
+PLAIN_LETTERS = "\u0130"
+#: Byte-level tokenizers write each byte as a visible character: itself, or the next one from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(_HIDDEN)}
+
 
 class TextEncoder:
     """Encodes texts with one tokenizer file; ``add_special_tokens`` is off.
@@ -34,16 +43,26 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-        # Plain ASCII words need no other step than these two before the merges.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Plain words need no other step than these before the merges.
         probe = self.tokenizer.normalizer.normalize_str(" A") if self.tokenizer.normalizer else " A"
         self.lower = probe.endswith("a")
         self.space = "".join(x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(probe)).removesuffix(probe[-1])
 
+    def chunks(self, text: str) -> list[str]:
+        """``text`` cut where white space begins; without it, and in lower case, if the tokenizer drops both."""
+        if self.space or SEPARATORS.search(text):
+            return CHUNK.findall(text)
+        lowered = text.encode().lower().decode() if self.lower else text
+        if any(special in lowered for special in self.special):  # these are told apart by case
+            return CHUNK.findall(text)
+        return lowered.split()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; a null text has none."""
         if not text:
             return b""
-        chunks = CHUNK.findall(text)
+        chunks = self.chunks(text)
         ids = list(map(self.known.get, chunks))
         if None in ids:
             if len(self.known) > REMEMBERED_CHUNKS:
@@ -56,10 +75,12 @@ class TextEncoder:
         if found := self.known.get(chunk):
             return found
         word = chunk.rstrip(",.")
-        if word != chunk and word[-1:].isalpha() and word[-1] < "\u0130":
+        if word != chunk and word[-1:].isalpha() and word[-1] < PLAIN_LETTERS:
             ids = (self.known.get(word) or self._learn(word)) + self._learn(chunk[len(word):])
-        elif word.isascii() and (letters := word.removeprefix(" ")).isalpha():
+        elif (letters := word.removeprefix(" ")).isalpha() and max(letters) < PLAIN_LETTERS:
             letters = letters.lower() if self.lower else letters
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
             start = self.space if word[0] == " " else ""
             ids = array("I", [token.id for token in self.tokenizer.model.tokenize(start + letters)]).tobytes()
         else:

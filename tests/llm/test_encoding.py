@@ -10,8 +10,8 @@ import pytest
 
 from helixmart.llm.encoding import TextEncoder
 
-PARTS = ["a", "Ab", " Word", "B", "thé", "e", "́", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "　", "!", "'s", ",", ".", "1",
-         "23", "<|endoftext|>", "<|startoftext|>", "Σ", "ΑΣ", "ﬁ", "​", "漢字", "İ", "'", "_", "\r\n", "\0", "😀", "word"]
+PARTS = ["a", "Ab", " Word", "B", "thé", "Ñandú", "ÀÉ", "ß", "µ", "ª", "e", "́", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "　", "!", "'s", ",", ".", "1",
+         "23", "<|endoftext|>", "<|EndOfText|>", "<|startoftext|>", "Σ", "ΑΣ", "ﬁ", "​", "漢字", "İ", "'", "_", "\r\n", "\0", "😀", "word"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
