@@ -62,13 +62,14 @@ class ItemsOfLength:
 
     def within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (window, item) pairs of fingerprints fewer bits apart than there are bytes."""
-        pairs = []
-        for k in range(FINGERPRINT_BYTES):
-            start, end = self.starts[k][prints[:, k]], self.starts[k][prints[:, k].astype(int) + 1]
-            window = np.repeat(np.arange(len(prints)), end - start)
-            nth = np.arange(len(window)) - np.repeat(np.cumsum(end - start) - (end - start), end - start)
-            pairs.append(window * len(self.ids) + self.order[np.repeat(start, end - start) + nth, k])
-        window, item = np.divmod(np.unique(np.concatenate(pairs)), len(self.ids))
+        byte = np.arange(FINGERPRINT_BYTES)
+        start = self.starts[byte, prints].ravel()
+        size = self.starts[byte, prints.astype(int) + 1].ravel() - start
+        lookup = np.repeat(np.arange(len(size)), size)  # one for each window and byte
+        nth = np.arange(len(lookup)) - np.repeat(np.cumsum(size) - size, size)
+        window, byte = np.divmod(lookup, FINGERPRINT_BYTES)
+        pairs = window * len(self.ids) + self.order[start[lookup] + nth, byte]
+        window, item = np.divmod(np.unique(pairs), len(self.ids))
         near = np.bitwise_count(prints[window] ^ self.prints[item]).sum(axis=1) < FINGERPRINT_BYTES
         return window[near], item[near]
 

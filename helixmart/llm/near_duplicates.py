@@ -1,15 +1,16 @@
 """Group documents whose texts are equal or nearly so, by ProbMinHash and verification.
 
-A text is the bag of its five-word shingles, each weighing as often as it
-occurs.  Every shingle sends arrivals of a Poisson process, at a rate of its
+A text is the set of its five-word shingles; those that it repeats weigh more in
+its signature.  Every shingle sends arrivals of a Poisson process, at a rate of its
 weight, to random places of a signature, and a place keeps the shingle that came
 first; a text is done once no later arrival can matter.  Two signatures agree in
 a place with the texts' probability Jaccard similarity.  Texts that agree in a
-whole band are compared exactly, and links of at least 0.8 make the groups.
+whole band are compared exactly, and a Jaccard similarity of 0.8 or more links them.
 
 Equal texts are one node from the start.  In a band each node is first compared
-with two leaders only.  All pairs are left to nodes that are not yet in one
-group, so a large group of near copies is not expanded into its pairs.
+with one leader only, the node that shares most bands.  Where this leaves nodes
+apart, all of them are compared: pair by pair in small bands, and in large ones
+block by block, where only links between groups come out.
 """
 
 from __future__ import annotations
@@ -30,14 +31,19 @@ MIN_SIMILARITY = 0.8
 #: 30 bands of 5: two texts at 0.8 share no band with a probability of 7 in a million.
 BANDS, ROWS_A_BAND = 30, 5
 
+#: Bands of up to so many nodes are compared pair by pair, larger ones in blocks of about so many.
+PAIRED_NODES, BLOCK_NODES = 8, 256
+#: Shingles of a block that are compared at once.
+BLOCK_COLUMNS = 4096
+
 
 def weigh(shingles: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different shingles of each text: text, shingle, weight; ordered by text."""
+    """The different shingles of each text: text, shingle, weight; in order of text and shingle."""
     text = np.repeat(np.arange(len(shingles.counts)), shingles.counts)
     order = np.lexsort((shingles.hashes, text))
     text, hashes = text[order], shingles.hashes[order]
     first = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])])[:len(text)])
-    return text[first], hashes[first], np.diff(first, append=len(text)).astype(float)
+    return text[first], hashes[first], 1 + np.log(np.diff(first, append=len(text)))
 
 
 def signatures(shingles: Words, places: int = BANDS * ROWS_A_BAND) -> np.ndarray:
@@ -61,21 +67,12 @@ def signatures(shingles: Words, places: int = BANDS * ROWS_A_BAND) -> np.ndarray
     return signature.reshape(texts, places)
 
 
-def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """The exact probability Jaccard similarity of two bags, given as (shingles, weights)."""
-    shingles, which = np.unique(np.concatenate([a[0], b[0]]), return_inverse=True)
-    in_a = np.bincount(which[:len(a[0])], a[1], len(shingles))
-    in_b = np.bincount(which[len(a[0]):], b[1], len(shingles))
-    with np.errstate(divide="ignore"):
-        ratio = in_a / in_b
-    order = np.argsort(ratio)
-    in_a, in_b, ratio = in_a[order], in_b[order], ratio[order]
-    # Seen from a shared shingle, those of no smaller ratio count by their weight in a, the others in b.
-    at = np.searchsorted(ratio, ratio, "left")
-    a_from = np.concatenate([np.cumsum(in_a[::-1])[::-1], [0]])[at]
-    b_before = np.concatenate([[0], np.cumsum(in_b)])[at]
-    shared = (in_a > 0) & (in_b > 0)
-    return float((1 / (a_from[shared] / in_a[shared] + b_before[shared] / in_b[shared])).sum())
+def jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    """Shared over joint number of two sorted sets of shingles."""
+    if not len(a) or not len(b):
+        return 0.0
+    common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return common / (len(a) + len(b) - common)
 
 
 def text_nodes(words: Words) -> np.ndarray:
@@ -129,10 +126,10 @@ def verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
                 for part in slices(half, "dst_text"):
                     bags = []
                     for side in ("src_text", "dst_text"):
-                        text, shingle, weight = weigh(hash_shingles(hash_words(part[side])))
+                        text, shingle, _ = weigh(hash_shingles(hash_words(part[side])))
                         ends = np.searchsorted(text, np.arange(part.num_rows + 1))
-                        bags.append([(shingle[a:b], weight[a:b]) for a, b in zip(ends, ends[1:], strict=False)])
-                    near = [probability_jaccard(a, b) >= min_similarity for a, b in zip(*bags, strict=True)]
+                        bags.append([shingle[a:b] for a, b in zip(ends, ends[1:], strict=False)])
+                    near = [jaccard(a, b) >= min_similarity for a, b in zip(*bags, strict=True)]
                     yield part.select(["src", "dst"]).filter(pa.array(near, pa.bool_()))
 
     src = texts.select(F.col("node").alias("src"), F.col("text").alias("src_text"))
@@ -140,6 +137,49 @@ def verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
     return pairs.join(src, "src").join(dst, "dst").mapInArrow(compare, "src long, dst long")
 
 
+def link_block(label: np.ndarray, texts: pa.Array, min_similarity: float) -> np.ndarray:
+    """The smallest ``label`` that a chain of links inside a block of texts joins each label to."""
+    text, shingle, _ = weigh(hash_shingles(hash_words(texts)))
+    known, column, often = np.unique(shingle, return_inverse=True, return_counts=True)
+    size = np.bincount(text, minlength=len(label))
+    common = np.zeros((len(label), len(label)), np.float32)
+    wanted = np.cumsum(often > 1) - 1
+    shared = often[column] > 1
+    row, column = text[shared], wanted[column[shared]]
+    for start in range(0, int(wanted[-1]) + 1 if len(known) else 0, BLOCK_COLUMNS):
+        here = (column >= start) & (column < start + BLOCK_COLUMNS)
+        holds = np.zeros((len(label), BLOCK_COLUMNS), np.float32)
+        holds[row[here], column[here] - start] = 1
+        common += holds @ holds.T
+    near = common >= min_similarity * (size[:, None] + size[None, :] - common)
+    near |= label[:, None] == label[None, :]
+    while True:
+        lower = np.where(near, label[None, :], label.max()).min(axis=1)
+        if (lower == label).all():
+            return label
+        label = lower
+
+
+def linked_in_blocks(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Links (src, dst) between the labels of similar texts in each band of ``members`` (band, node, label, size).
+
+    A band is cut into blocks; each task compares two of them.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK_NODES).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    pairs = members.withColumn("own", own).select("band", "node", "label", F.explode(F.transform(
+        F.sequence(F.lit(0), blocks - 1),
+        lambda other: F.struct(F.least("own", other).alias("a"), F.greatest("own", other).alias("b")))).alias("pair"))
+
+    def link(table: pa.Table) -> pa.Table:
+        label = table["label"].to_numpy()
+        joined = link_block(label, table["text"].combine_chunks(), min_similarity)
+        links = np.unique(np.stack([joined, label])[:, joined != label], axis=1)
+        return pa.table({"src": links[0], "dst": links[1]})
+
+    return pairs.join(texts, "node").groupBy("band", "pair").applyInArrow(link, "src long, dst long")
+
+
 def group_near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The group of each of ``docs`` (doc_id, text; other columns are ignored): doc_id, class_id.
 
@@ -154,25 +194,28 @@ def group_near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
         F.min(F.struct("doc_id", "bands")).alias("first"))
     in_bands = cut_lineage(nodes.select("node", F.col("first.doc_id").alias("doc_id"),
                                         F.explode("first.bands").alias("band")))
-    leaders = in_bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = cut_lineage(in_bands.join(leaders, "band"))
+    sizes = in_bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = cut_lineage(in_bands.join(sizes, "band"))
     texts = cut_lineage(texts_of(docs, shared.select("node", "doc_id").distinct()))
 
-    led = shared.select(F.explode(F.array("low", "high")).alias("src"), F.col("node").alias("dst"))
-    tried = cut_lineage(_ordered(led))
+    popular = shared.groupBy("node").agg(F.sum("size").alias("met"))
+    leaders = shared.join(popular, "node").groupBy("band").agg(F.max(F.struct("met", "node")).alias("leader"))
+    tried = cut_lineage(_ordered(shared.join(leaders, "band").select(
+        F.col("leader.node").alias("src"), F.col("node").alias("dst"))))
     links = cut_lineage(verified(tried, texts, min_similarity))
-    label = _labels(links)
 
     # What is left: nodes that share a band but no group.
-    grouped = (shared.select("band", "node").join(label, "node", "left")
+    grouped = (shared.select("band", "node", "size").join(_labels(links), "node", "left")
                .withColumn("label", F.coalesce("label", "node")))
     mixed = grouped.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
     apart = cut_lineage(grouped.join(mixed.select("band"), "band"))
-    left = apart.select("band", F.col("node").alias("src"), F.col("label").alias("src_label"))
-    right = apart.select("band", F.col("node").alias("dst"), F.col("label").alias("dst_label"))
+    small = apart.where(F.col("size") <= PAIRED_NODES)
+    left = small.select("band", F.col("node").alias("src"), F.col("label").alias("src_label"))
+    right = small.select("band", F.col("node").alias("dst"), F.col("label").alias("dst_label"))
     rest = _ordered(left.join(right, "band").where("src < dst and src_label != dst_label").select("src", "dst"))
-    more = verified(rest.join(tried, ["src", "dst"], "left_anti"), texts, min_similarity)
-    label = _labels(cut_lineage(links.unionByName(more)))
+    paired = verified(rest.join(tried, ["src", "dst"], "left_anti"), texts, min_similarity)
+    blocked = linked_in_blocks(apart.where(F.col("size") > PAIRED_NODES), texts, min_similarity)
+    label = _labels(cut_lineage(links.unionByName(paired).unionByName(blocked)))
 
     named = cut_lineage(described.select("doc_id", "node").join(label, "node", "left")
                         .withColumn("label", F.coalesce("label", "node")).select("doc_id", "label"))

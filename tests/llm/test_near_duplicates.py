@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from helixmart.llm import near_duplicates as nd
 from helixmart.llm.shingles import hash_shingles, hash_words
@@ -17,10 +19,14 @@ def bag(text):
     return Counter(tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(1, len(words)))))
 
 
-def similarity(a, b):
-    """The definition: a sum over shared shingles, each over all others."""
+def jaccard(a, b):
+    return len(a.keys() & b.keys()) / max(1, len(a.keys() | b.keys()))
+
+
+def probability_jaccard(a, b):
+    """What the signatures estimate, by definition: a sum over shared shingles, each over all others."""
     shared = a.keys() & b.keys()
-    return sum(1 / sum(max(a[e] / a[d], b[e] / b[d]) for e in a.keys() | b.keys()) for d in shared)
+    return sum(1 / sum(max(a.get(e, 0) / a[d], b.get(e, 0) / b[d]) for e in a.keys() | b.keys()) for d in shared)
 
 
 def made_up_texts(count=260):
@@ -38,7 +44,10 @@ def made_up_texts(count=260):
     return texts
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("paired", [16, 1])
+def test_groups_equal_brute_force(spark, monkeypatch, paired):
+    monkeypatch.setattr(nd, "PAIRED_NODES", paired)
+    monkeypatch.setattr(nd, "BLOCK_NODES", 4)
     texts = made_up_texts()
     rows = [(i, t, 1) for i, t in enumerate(texts)] + [(900, None, 1), (0, texts[0], 1), (None, texts[1], 1)]
     found = nd.group_near_duplicates(spark.createDataFrame(rows, "doc_id int, text string, node int")).collect()
@@ -46,7 +55,7 @@ def test_groups_equal_brute_force(spark):
     group = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if bags[i] and bags[j] and similarity(bags[i], bags[j]) >= 0.8 and group[i] != group[j]:
+            if bags[i] and bags[j] and jaccard(bags[i], bags[j]) >= 0.8 and group[i] != group[j]:
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     expected = [(i, group[i]) for i in range(len(texts))] + [(900, 900), (0, group[0]), (None, group[1])]
@@ -58,13 +67,11 @@ def test_signatures_estimate_the_similarity():
     texts = made_up_texts(80)
     shingles = hash_shingles(hash_words(pa.array(texts)))
     signs = nd.signatures(shingles, 2000)
-    text, shingle, weight = nd.weigh(shingles)
+    bags = [{k: 1 + math.log(n) for k, n in bag(t).items()} for t in texts]
     for i in range(0, 80, 3):
         for j in range(i):
             if texts[i] and texts[j]:
-                exact = similarity(bag(texts[i]), bag(texts[j]))
-                a, b = ((shingle[text == k], weight[text == k]) for k in (i, j))
-                assert abs(nd.probability_jaccard(a, b) - exact) < 1e-9
+                exact = probability_jaccard(bags[i], bags[j])
                 assert abs(np.mean(signs[i] == signs[j]) - exact) < 0.06
 
 
