@@ -13,7 +13,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from helixmart import jobs
 from helixmart.session import build_session
@@ -57,7 +57,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(job_names()))
         return 0
-    spark = build_session(args.master)
+    # A session that already runs keeps its settings.
+    spark = SparkSession.getActiveSession() or build_session(args.master)
     if args.command == "ingest":
         from helixmart.sources.release import ingest_release
         report = ingest_release(spark, args.source, args.version, args.out, args.datasets.split(","))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixmart.operators.checks import key_violations
+from helixmart.operators.joins import maybe_broadcast
 from helixmart.operators.ranking import filter_ilike, filter_threshold, sort_desc, top_k
 from helixmart.operators.summary import evidence_summary as summarize_evidence
 from helixmart.plans import approximate, lookup, marts, network, ontology, profiles, quality, rankings, releases, staging
@@ -22,7 +23,7 @@ from helixmart.plans import freshness
 from helixmart.sources import loaders
 from helixmart.sources import release as release_ops
 from helixmart.streaming import jobs as streams
-from helixmart.session import apply_job_settings, new_run_folder
+from helixmart.session import DEFAULT_CONF, apply_job_settings, cut_lineage, new_run_folder
 from helixmart.sources import catalog
 from helixmart.sources.tables import MODELLED_DATASETS, path_exists, dataset_path, scan_flat, scan_partitioned
 
@@ -149,19 +150,26 @@ def mart_by_therapeutic_area(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- end-user queries
 
+def with_evidence(spark: SparkSession, root: str, pairs: DataFrame) -> DataFrame:
+    """The mart rows of some enriched ``pairs``; only their evidence is aggregated."""
+    pairs = cut_lineage(pairs)
+    wanted = maybe_broadcast(pairs.select("target_id", "disease_id").distinct())
+    evidence = staged(spark, root)["evidence"].join(wanted, ["target_id", "disease_id"], "left_semi")
+    return marts.association_mart(pairs, evidence)
+
+
 def top_associations(spark: SparkSession, root: str, min_score: float = 0.7, k: int = 100) -> DataFrame:
     """The k strongest associations above ``min_score`` with symbol, disease and evidence count."""
-    mart = mart_of(spark, root)
-    strong = filter_threshold(mart, "association_score", min_score)
-    return top_k(strong, "association_score", k, "target_id", "disease_id", "target_symbol",
-                 "disease_name").select("target_symbol", "disease_name", "association_score", "evidence_count")
+    ties = ("target_id", "disease_id", "target_symbol", "disease_name")
+    strong = filter_threshold(enrich_associations(spark, root), "association_score", min_score)
+    best = with_evidence(spark, root, top_k(strong, "association_score", k, *ties))
+    return top_k(best, "association_score", k, *ties).select("target_symbol", "disease_name", "association_score", "evidence_count")
 
 
 def targets_for_disease(spark: SparkSession, root: str, pattern: str = "%diabetes%") -> DataFrame:
     """Every gene associated with diseases whose name matches ``pattern``, strongest first."""
-    mart = mart_of(spark, root)
-    hits = filter_ilike(mart, "disease_name", pattern)
-    return sort_desc(hits, "association_score").select(
+    hits = filter_ilike(enrich_associations(spark, root), "disease_name", pattern)
+    return sort_desc(with_evidence(spark, root, hits), "association_score").select(
         "target_id", "target_symbol", "target_name", "association_score", "evidence_count")
 
 
@@ -276,9 +284,10 @@ def evidence_quarantine(spark: SparkSession, root: str) -> DataFrame:
     split = checked.withColumn("quarantined", F.col("reason").isNotNull())
     split.write.mode("errorifexists").partitionBy("quarantined").parquet(f"{out}/evidence_checked")
     catalog.ensure_layer(spark, "checks", out)
-    catalog.point_table(spark, "checks.evidence_clean", f"{out}/evidence_checked/quarantined=false")
-    catalog.point_table(spark, "checks.evidence_quarantine", f"{out}/evidence_checked/quarantined=true")
-    bad = spark.read.parquet(f"{out}/evidence_checked/quarantined=true")
+    # Either part may be empty and have no folder, so both are read with the schema that was written.
+    for name, flag in (("evidence_clean", "false"), ("evidence_quarantine", "true")):
+        catalog.point_table(spark, f"checks.{name}", f"{out}/evidence_checked/quarantined={flag}", checked.schema)
+    bad = spark.read.schema(split.schema).parquet(f"{out}/evidence_checked").where("quarantined")
     return bad.select("id", F.col("targetId").alias("target_id"), F.col("diseaseId").alias("disease_id"), "reason")
 
 
@@ -444,9 +453,11 @@ def refresh_release(spark: SparkSession, root: str) -> DataFrame:
     """
     out = new_run_folder(spark, "refresh")
     shared = ["targets", "diseases", "evidence", "associations"]
-    release_ops.ingest_release(spark, root, "previous", f"{out}/releases", shared,
-                               sources={"associations": "associations_prev"}).collect()
-    release_ops.ingest_release(spark, root, "current", f"{out}/releases", shared).collect()
+    landed = {"previous": release_ops.ingest_release(spark, root, "previous", f"{out}/releases", shared,
+                                                     sources={"associations": "associations_prev"}).collect(),
+              "current": release_ops.ingest_release(spark, root, "current", f"{out}/releases", shared).collect()}
+    if failed := [(version, row.dataset) for version, rows in landed.items() for row in rows if not row.ok]:
+        raise RuntimeError(f"datasets that did not land in full: {failed}")
     build_mart(spark, f"{out}/releases/previous", out, "previous")
     name = build_mart(spark, f"{out}/releases/current", out, "current")
     return spark.table(name)
@@ -499,8 +510,17 @@ def load_tolerant_delivery(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- streaming
 
+#: State partitions of a stream.  They are fixed for the life of its checkpoint, and each keeps a store open.
+STREAM_PARTITIONS = 200
+
+
 def _stream_job(spark, root, dataset, name, run):
     out = new_run_folder(spark, name)
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), STREAM_PARTITIONS)
+    spark = spark.newSession()  # the stream's own settings, UTC days among them
+    for key, value in (*DEFAULT_CONF.items(), ("spark.sql.shuffle.partitions", str(partitions))):
+        if key.startswith("spark.sql."):
+            spark.conf.set(key, value)
     source = dataset_path(spark, root, dataset)
     schema = spark.read.parquet(source).schema
     return run(spark, source, schema, f"{out}/table", f"{out}/checkpoint")

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from helixmart.session import cut_lineage
 
-MAX_ROUNDS = 200
-
 
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Both orientations of every edge between two different, present vertices, once each."""
@@ -35,7 +33,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     # shuffles only the (smaller) label table to meet them.
     edges = cut_lineage(edges.select("src", "dst").repartition("src"))
     labels = cut_lineage(vertices.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         from_neighbours = (edges.join(labels.withColumnRenamed("id", "src"), "src")
                            .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nlabel")))
         step = (labels.join(from_neighbours, "id", "left")
@@ -48,8 +46,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -60,16 +57,15 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     e = cut_lineage(edges.select("src", "dst").distinct())
     closure = cut_lineage(e)
     delta = closure
-    for _ in range(MAX_ROUNDS):
+    while True:
         step = (delta.join(e.withColumnRenamed("src", "mid").withColumnRenamed("dst", "next"),
                            delta["dst"] == F.col("mid"))
                 .select("src", F.col("next").alias("dst")).distinct())
         new = cut_lineage(step.join(closure, ["src", "dst"], "left_anti"))
         if new.limit(1).count() == 0:
-            break
+            return closure
         closure = cut_lineage(closure.unionByName(new))
         delta = new
-    return closure
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
@@ -79,30 +75,30 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
     rank(v) = (1 - d)/N + d * sum over neighbours u of rank(u)/degree(u); every
     vertex has a neighbour, so no rank mass leaks.  Rounds run in groups of
     ``rounds_per_check``; after each group the ranks are checkpointed and the
-    last round's total absolute change is compared with ``rel_tol`` / N.  The
-    remaining error is then at most about d/(1 - d) times that change.
+    last round's largest change of any vertex, relative to its rank, is compared
+    with ``rel_tol``.  The remaining error is then at most about d/(1 - d) times
+    that change.  A graph without edges has no ranks.
     """
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     n = degree.count()
     out_links = cut_lineage(edges.join(degree, "src"))
-    ranks = cut_lineage(degree.select(F.col("src").alias("id"), F.lit(1.0 / n).alias("rank")))
+    ranks = cut_lineage(degree.select(F.col("src").alias("id"), F.lit(1.0 / max(n, 1)).alias("rank")))
 
     def step(current: DataFrame) -> DataFrame:
         contrib = (out_links.join(current.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") / F.col("deg")).alias("s")))
         return current.select("id").join(contrib, "id", "left").select(
-            "id", (F.lit((1 - damping) / n) + damping * F.coalesce("s", F.lit(0.0))).alias("rank"))
+            "id", (F.lit((1 - damping) / max(n, 1)) + damping * F.coalesce("s", F.lit(0.0))).alias("rank"))
 
-    for _ in range(0, MAX_ROUNDS, rounds_per_check):
+    while True:
         before_last = ranks
         for _ in range(rounds_per_check - 1):
             before_last = step(before_last)
         before_last = cut_lineage(before_last)
         new = cut_lineage(step(before_last))
         delta = (new.join(before_last.withColumnRenamed("rank", "old"), "id")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
+                 .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0])
         ranks = new
-        if delta is None or delta < rel_tol / n:
-            break
-    return ranks
+        if delta is None or delta < rel_tol:
+            return ranks

@@ -16,44 +16,29 @@ from helixmart.operators.joins import maybe_broadcast
 QUANTILE_ACCURACY = 10_000
 
 
-# Sources with fewer scores than this are answered exactly from their sorted
-# scores; above it the sketch's rank error (at most 1 + n / accuracy) is within 1% of n.
-EXACT_QUANTILE_ROWS = 200
-QUANTILES = (0.5, 0.9, 0.99)
+#: Median, 90th and 99th percentile, each asked a little low: the sketch answers with the next rank.
+QUANTILES = {"p50": 0.4905, "p90": 0.8905, "p99": 0.9805}
 
 
-def evidence_score_quantiles(evidence: DataFrame, accuracy: int = QUANTILE_ACCURACY,
-                             exact_below: int = EXACT_QUANTILE_ROWS) -> DataFrame:
+def evidence_score_quantiles(evidence: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median, 90th and 99th percentile of evidence scores per data source.
 
-    Each returned value is one of the source's scores.  Large sources use the
-    mergeable quantile sketch (partial states combine map-side, so a hot source
-    never gathers its rows); sources with fewer than ``exact_below`` scores
-    take the score at the nearest position to p * n from their sorted scores.
+    Each returned value is one of the source's scores, at a rank within 1% of the
+    number of scores from the wanted one, wherever a whole rank lies that near.
+    Partial sketches combine map-side, so a hot source never gathers its rows.
     """
-    scored = (evidence.where(F.col("datasourceId").isNotNull() & F.col("score").isNotNull())
-              .select(F.col("datasourceId").alias("datasource"), "score"))
-    sizes = scored.groupBy("datasource").agg(F.count(F.lit(1)).alias("n"))
-    sized = scored.join(maybe_broadcast(sizes), "datasource")
-    q = F.percentile_approx("score", F.array(*[F.lit(p) for p in QUANTILES]), accuracy)
-    large = (sized.where(F.col("n") >= exact_below).groupBy("datasource", "n").agg(q.alias("q"))
-             .select("datasource", *[F.col("q")[i].alias(f"p{round(p * 100)}") for i, p in enumerate(QUANTILES)],
-                     "n"))
-    small = sized.where(F.col("n") < exact_below).groupBy("datasource", "n").agg(
-        F.array_sort(F.collect_list("score")).alias("s"))
-    small = small.select("datasource", *[_nearest_position(p).alias(f"p{round(p * 100)}") for p in QUANTILES], "n")
-    return large.unionByName(small)
-
-
-def _nearest_position(p: float):
-    return F.element_at("s", F.greatest(F.lit(1), F.round(F.col("n") * p).cast("int")))
-
-
-def approx_targets_per_disease(evidence: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct genes with evidence per disease (1% relative std. dev.)."""
+    scored = evidence.where(F.col("datasourceId").isNotNull() & F.col("score").isNotNull())
+    quantiles = F.percentile_approx("score", list(QUANTILES.values()), accuracy)
+    return (scored.groupBy(F.col("datasourceId").alias("datasource"))
+            .agg(quantiles.alias("q"), F.count(F.lit(1)).alias("n"))
+            .select("datasource", *(F.col("q")[i].alias(name) for i, name in enumerate(QUANTILES)), "n"))
+
+
+def approx_targets_per_disease(evidence: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimated number of distinct genes with evidence per disease, well within 5%, from mergeable sketches."""
     return (evidence.where(F.col("diseaseId").isNotNull())
             .groupBy(F.col("diseaseId").alias("disease_id"))
-            .agg(F.approx_count_distinct("targetId", rsd).cast("double").alias("approx_targets")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("targetId", F.lit(log_buckets))), F.lit(0)).cast("double").alias("approx_targets")))
 
 
 def evidence_stratified_sample(evidence: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
@@ -61,11 +46,13 @@ def evidence_stratified_sample(evidence: DataFrame, fraction: float = 0.01, seed
 
     Sources that drew no row contribute their row with the smallest draw, found
     with a partial ``min_by`` aggregation, so no source's rows are gathered.
-    The same seed over the same input files gives the same sample.
+    A row's draw comes from its id and the seed, so the same seed gives the same
+    sample however the input is read.
     """
+    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     drawn = (evidence.where(F.col("datasourceId").isNotNull())
              .select("id", F.col("datasourceId").alias("datasource"), F.col("targetId").alias("target_id"),
-                     F.col("diseaseId").alias("disease_id"), "score", F.rand(seed).alias("u")))
+                     F.col("diseaseId").alias("disease_id"), "score", draw.alias("u")))
     cols = ["id", "datasource", "target_id", "disease_id", "score"]
     kept = drawn.where(F.col("u") < fraction).select(*cols)
     fallback = (drawn.groupBy("datasource")

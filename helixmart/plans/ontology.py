@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helixmart.operators.graph import MAX_ROUNDS, transitive_closure
+from helixmart.operators.graph import transitive_closure
 from helixmart.operators.joins import maybe_broadcast
 from helixmart.session import cut_lineage
 
@@ -36,7 +36,7 @@ def disease_depth(diseases: DataFrame) -> DataFrame:
     has one, so terms that reach a cycle keep a NULL max_depth; min_depth is
     defined as soon as some parent has one.
     """
-    edges = parent_edges(diseases)
+    edges = cut_lineage(parent_edges(diseases))
     ids = diseases.where(F.col("id").isNotNull()).select("id").distinct()
     vertices = ids.unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     n_parents = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("np"))
@@ -44,7 +44,7 @@ def disease_depth(diseases: DataFrame) -> DataFrame:
         "id", F.coalesce("np", F.lit(0)).alias("np"),
         F.when(F.col("np").isNull(), F.lit(0)).alias("min_depth"),
         F.when(F.col("np").isNull(), F.lit(0)).alias("max_depth")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         parent_state = state.select(F.col("id").alias("dst"), F.col("min_depth").alias("pmin"),
                                     F.col("max_depth").alias("pmax"))
         agg = (edges.join(parent_state, "dst")

@@ -33,7 +33,7 @@ def ingest_release(spark: SparkSession, source_root: str, version: str, out: str
         target = f"{out.rstrip('/')}/{version}/{name}"
         source = dataset_path(spark, source_root, (sources or {}).get(name, name))
         try:
-            df = spark.read.parquet(source)
+            df = spark.read.option("mergeSchema", "true").parquet(source)  # files may have columns of their own
             if name == "evidence" and EVIDENCE_FOLDER in df.columns:
                 # One folder per source.  Range partitioning on (source, id) gives each
                 # task a contiguous slice of one or two sources, so files are few and

@@ -17,6 +17,13 @@ def test_list_names_every_job(capsys):
     assert {"top_associations", "build_association_mart", "evidence_upsert"} <= set(names)
 
 
+def test_a_running_session_keeps_its_settings(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = f"{tempfile.mkdtemp(prefix='helixmart-cli-')}/checks"
+    assert main(["run", "dimension_key_checks", "--release", data_dir("sf0.001"), "--output", out]) == 0
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_run_writes_the_result(spark):
     out = f"{tempfile.mkdtemp(prefix='helixmart-cli-')}/top"
     assert main(["run", "top_associations", "--release", data_dir("sf0.01"), "--output", out]) == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,21 @@ def test_touched_pairs_cover_every_changed_pair(spark, folder):
     touched = evidence_ops.touched_pairs(before, delivery)
     assert changed.join(touched, ["target_id", "disease_id"], "left_anti") \
         .where(F.col("target_id").isNotNull() & F.col("disease_id").isNotNull()).count() == 0
+
+
+def test_quarantine_of_clean_evidence_is_empty(spark, tmp_path):
+    for name in ("targets", "diseases"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    evidence = spark.read.parquet(f"{data_dir('sf0.001')}/evidence.parquet")
+    bad = [r.id for r in jobs.evidence_quarantine(spark, data_dir("sf0.001")).select("id").collect()]
+    evidence.where(~F.col("id").isin(bad)).write.parquet(f"{tmp_path}/evidence.parquet")
+    assert jobs.evidence_quarantine(spark, str(tmp_path)).count() == 0
+    assert spark.table("checks.evidence_quarantine").count() == 0
+
+
+def test_a_plus_sign_in_a_file_name_loads_once(spark, tmp_path):
+    shutil.copy(f"{data_dir('sf0.001')}/evidence_delivery.parquet", tmp_path / "delivery+1.parquet")
+    good, bad = loaders.readable_files(spark, str(tmp_path))
+    assert [p.rsplit("/", 1)[1] for p in good] == ["delivery+1.parquet"] and not bad
+    found = spark.read.parquet(str(tmp_path)).select(loaders._source_file().alias("f")).distinct().collect()
+    assert [r.f.rsplit("/", 1)[1] for r in found] == ["delivery+1.parquet"]

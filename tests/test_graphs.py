@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helixmart import jobs
+from helixmart.operators import graph
 from helixmart.plans import approximate, network, ontology
 
 from conftest import data_dir
@@ -228,3 +229,14 @@ def test_carried_rollup_keeps_disease_itself_once(spark):
     e = spark.createDataFrame([("T1", "D1", 0.5)], "targetId string, diseaseId string, score double")
     got = {(r.disease_id, r.direct_rows, r.indirect_rows) for r in ontology.indirect_evidence_rollup(e, d).collect()}
     assert got == {("D1", 1, 1), ("D0", 0, 1)}
+
+
+def test_a_long_chain_is_followed_to_its_end(spark):
+    diseases = spark.createDataFrame([(f"d{i}", [f"d{i - 1}"] if i else []) for i in range(230)],
+                                     "id string, parents array<string>")
+    depth = {r.id: (r.min_depth, r.max_depth) for r in ontology.disease_depth(diseases).collect()}
+    assert depth == {f"d{i}": (i, i) for i in range(230)}
+
+
+def test_a_network_without_edges_has_no_ranks(spark):
+    assert graph.pagerank(spark.createDataFrame([], "src string, dst string")).count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from helixmart import jobs
+from helixmart.operators.ranking import filter_threshold
 
 from conftest import data_dir
 
@@ -32,8 +33,11 @@ def test_top_associations_is_a_bounded_top_k_with_pushed_filter(spark):
     df = jobs.top_associations(spark, data_dir(SF))
     plan = plan_text(df)
     assert "TakeOrderedAndProject" in plan
-    formatted = df._jdf.queryExecution().explainString(
-        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    # Evidence meets the chosen pairs before it is summed up (a plan lists what comes last first).
+    assert plan.index("partial_count") < plan.index("LeftSemi")
+    strong = filter_threshold(jobs.enrich_associations(spark, data_dir(SF)), "association_score", 0.7)
+    formatted = strong._jdf.queryExecution().explainString(
+        strong.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "GreaterThan(overallScore,0.7)" in formatted
 
 
