@@ -166,7 +166,9 @@ def judge(described: DataFrame, groups: DataFrame, max_distance: float = MAX_DIS
     groups = groups.select(F.col("lang").alias("fit_lang"), F.col("source").alias("fit_source"), "mean", "root")
     rows = described.withColumns({"base_failed": base_failed(), **{f"_{x}": f for x, (f, _) in features().items()}})
     judged = _with_distance(rows.join(maybe_broadcast(groups), same, "left"), [f"_{x}" for x in features()])
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= max_distance)).select(
+    # One comparison: a condition on base_failed alone would move below the join and count all words again there.
+    away = F.greatest("distance", F.when(F.col("base_failed"), F.lit(float("inf"))).otherwise(0.0))
+    return judged.withColumn("kept", away <= max_distance).select(
         *described.columns, "base_failed", "distance", "kept")
 
 

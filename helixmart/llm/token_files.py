@@ -24,7 +24,7 @@ from helixmart.llm.wavelet import WaveletMatrix
 from helixmart.session import new_run_folder
 
 END_ID = 2
-SHARD_TOKENS = 8_000_000
+SHARD_TOKENS = 4_000_000
 
 #: ``part`` and ``first_token`` place a shard: its ids follow those of all earlier parts and
 #: of the ``first_token`` ids before it in its own.
