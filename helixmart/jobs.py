@@ -445,6 +445,22 @@ def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(mart_name)
 
 
+def mart_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the previous release's mart and the current one with the delivery's evidence; compare the two."""
+    out = new_run_folder(spark, "mart-diff")
+    s = staged(spark, root)
+    evidence = s["evidence"].select("target_id", "disease_id", "datasource", "score", "date")
+    delivered = loaders.typed_rows(read_raw(spark, root, "evidence_delivery")).select(
+        F.col("targetid").alias("target_id"), F.col("diseaseid").alias("disease_id"),
+        F.col("datasourceid").alias("datasource"), "score", "date")
+    before = staging.stage_associations(read_raw(spark, root, "associations_prev"))
+    versions = {"previous": (before, evidence), "current": (s["associations"], evidence.unionByName(delivered))}
+    tables = [catalog.publish_table(
+        spark, marts.mart_for_release(associations, s["targets"], s["diseases"], rows),
+        f"target_disease_associations_{version}", "marts", out) for version, (associations, rows) in versions.items()]
+    return releases.mart_diff(*map(spark.table, tables))
+
+
 def refresh_release(spark: SparkSession, root: str) -> DataFrame:
     """Land the previous and the current release, build the mart from each in turn.
 
@@ -471,10 +487,8 @@ def ingest_release(spark: SparkSession, root: str, version: str = "release", dat
 
 
 def release_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Land the release, then count its rows per dataset and evidence source folder."""
-    out = new_run_folder(spark, "inventory")
-    release_ops.ingest_release(spark, root, "release", out).collect()
-    return release_ops.release_inventory(spark, f"{out}/release")
+    """Rows per dataset and evidence source folder, counted where the release lies."""
+    return release_ops.release_inventory(spark, root)
 
 
 def evidence_by_source_folder(spark: SparkSession, root: str, sources=("chembl", "eva", "crispr")) -> DataFrame:

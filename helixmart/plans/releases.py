@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helixmart.plans.marts import MART_COLUMNS
+
 
 def pair_scores(associations: DataFrame, name: str) -> DataFrame:
     """One row per pair (both ids present) with its best non-NULL overall score."""
@@ -34,6 +36,50 @@ def largest_score_changes(previous: DataFrame, current: DataFrame, k: int = 50)
             .orderBy(F.abs("change").desc(), "target_id", "disease_id").limit(k))
 
 
+def mart_diff(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Pairs whose rows differ between two versions of the association mart, and in which columns.
+
+    Rows are compared as multisets by pair; a missing id is a value of its own.
+    When the row was built and the mean score, which rounding may move, are left
+    out.  Returns the rows and the evidence count of each side, and for a
+    ``changed`` pair the columns whose distinct values differ.  Each value is
+    counted by itself before a pair is put together, so a pair of many rows
+    never lies in one task.
+    """
+    keys = ["target_id", "disease_id"]
+    compared = [c for c in MART_COLUMNS if c not in (*keys, "processed_at", "avg_evidence_score")]
+
+    def values(mart: DataFrame, side: str) -> DataFrame:
+        def value(name: str | None, *columns: str):
+            return F.struct(F.lit(name).alias("column"), F.xxhash64(F.to_json(F.struct(*columns))).alias("value"))
+
+        other = "current" if side == "previous" else "previous"
+        return mart.select(
+            *keys, F.lit(1).alias(side), F.lit(0).alias(other), F.col("evidence_count").alias(f"{side}_evidence"),
+            F.lit(None).cast("bigint").alias(f"{other}_evidence"),
+            F.inline(F.array(value(None, *compared), *(value(c, c) for c in compared))))
+
+    counted = (values(previous, "previous").unionByName(values(current, "current"))
+               .groupBy(*keys, "column", "value")
+               .agg(F.sum("previous").alias("previous"), F.sum("current").alias("current"),
+                    F.max("previous_evidence").alias("previous_evidence"),
+                    F.max("current_evidence").alias("current_evidence")))
+    whole_row = F.col("column").isNull()
+    one_sided = (F.col("previous") > 0) != (F.col("current") > 0)
+    pairs = counted.groupBy(*keys).agg(
+        F.sum(F.when(whole_row, F.col("previous"))).alias("prev_rows"),
+        F.sum(F.when(whole_row, F.col("current"))).alias("current_rows"),
+        F.max("previous_evidence").alias("prev_evidence_count"),
+        F.max("current_evidence").alias("current_evidence_count"),
+        F.sort_array(F.collect_set(F.when(one_sided, F.col("column")))).alias("changed_columns"),
+        F.bool_or(whole_row & (F.col("previous") != F.col("current"))).alias("differs"))
+    status = (F.when(F.col("prev_rows") == 0, "added").when(F.col("current_rows") == 0, "removed")
+              .otherwise("changed"))
+    return (pairs.where("differs").withColumn("status", status)
+            .select(*keys, "status", "prev_rows", "current_rows", "prev_evidence_count", "current_evidence_count",
+                    F.when(F.col("status") == "changed", F.col("changed_columns")).alias("changed_columns")))
+
+
 # Equivalent SQL (DuckDB dialect, both releases as views).
 
 RELEASE_DIFF_SQL = """

@@ -31,9 +31,10 @@ def ingest_release(spark: SparkSession, source_root: str, version: str, out: str
     report = []
     for name in chosen:
         target = f"{out.rstrip('/')}/{version}/{name}"
-        source = dataset_path(spark, source_root, (sources or {}).get(name, name))
-        try:
-            df = spark.read.option("mergeSchema", "true").parquet(source)  # files may have columns of their own
+        source = (sources or {}).get(name, name)
+        try:  # files may have columns and, between evidence folders, types of their own
+            df = (scan_partitioned(spark, source_root, source, EVIDENCE_FOLDER) if name == "evidence"
+                  else scan_flat(spark, source_root, source))
             if name == "evidence" and EVIDENCE_FOLDER in df.columns:
                 # One folder per source.  Range partitioning on (source, id) gives each
                 # task a contiguous slice of one or two sources, so files are few and
@@ -44,7 +45,7 @@ def ingest_release(spark: SparkSession, source_root: str, version: str, out: str
                  .partitionBy(EVIDENCE_FOLDER).parquet(target))
             else:
                 df.write.mode("errorifexists").parquet(target)
-            expected = spark.read.parquet(source).count()
+            expected = df.count()
             written = spark.read.parquet(target).count()
             report.append((name, written, written == expected))
         except Exception:

@@ -12,8 +12,9 @@ from __future__ import annotations
 import re
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 DATASETS = ("targets", "diseases", "evidence", "associations", "interactions")
 # The datasets that the staging models read; a release lacking one cannot be built.
@@ -56,7 +57,8 @@ def scan_partitioned(spark: SparkSession, root: str, name: str = "evidence",
 
     The folder value stays text.  When the folders' files disagree on a column
     type, each folder is read on its own and the parts are unioned by name,
-    with text as the common type of the conflicting columns.
+    with text as the common type of the conflicting columns, or lists of text if
+    one of them holds lists.
     """
     path = dataset_path(spark, root, name)
     reader = _reader(spark, path)
@@ -85,11 +87,21 @@ def _union_folders(spark: SparkSession, path: str, partition_column: str) -> Dat
     for part in parts:
         for field in part.schema.fields:
             types.setdefault(field.name, set()).add(field.dataType.simpleString())
-    conflicting = {name for name, seen in types.items() if len(seen) > 1}
+    conflicting = {name: any(t.startswith("array<") for t in seen) for name, seen in types.items() if len(seen) > 1}
+
+    def common(part: DataFrame, name: str) -> Column:
+        value = F.col(f"`{name}`")
+        if name not in conflicting:
+            return value
+        if not conflicting[name]:
+            return value.cast("string").alias(name)
+        if not isinstance(part.schema[name].dataType, ArrayType):  # a bare value is a list of one
+            value = F.when(value.isNotNull(), F.array(value))
+        return value.cast("array<string>").alias(name)
+
     result = None
     for part in parts:
-        part = part.select([F.col(f"`{c}`").cast("string").alias(c) if c in conflicting else F.col(f"`{c}`")
-                            for c in part.columns])
+        part = part.select([common(part, c) for c in part.columns])
         result = part if result is None else result.unionByName(part, allowMissingColumns=True)
     return result
 

@@ -213,3 +213,70 @@ def test_tolerant_load_reads_files_with_conflicting_types(spark):
     assert report == {("loaded", None): 2, ("rejected", "score"): 1}
     loaded = loaders.read_loaded(spark, f"{out}/typed", loaders.DELIVERY_COLUMNS)
     assert sorted((r.id, r.score) for r in loaded.collect()) == [("E1", 0.5), ("E3", 0.25)]
+
+
+def test_tolerant_load_leaves_out_a_file_with_damaged_pages(spark):
+    # Made-up delivery rows; one file's data pages are then overwritten, its footer is not.
+    src, out = fresh(), fresh()
+    for name in ("a", "b"):
+        rows = [(f"{name}{i}", str(i % 10 / 10)) for i in range(2000)]
+        spark.createDataFrame(rows, "ID string, Score string").coalesce(1).write.parquet(f"{src}/{name}")
+    path = next(f"{src}/b/{f}" for f in os.listdir(f"{src}/b") if f.endswith(".parquet"))
+    with open(path, "r+b") as file:
+        file.seek(4)
+        file.write(b"\xff" * 3000)
+    report = [tuple(r) for r in loaders.load_tolerant(spark, src, f"{out}/typed", f"{out}/checks").collect()]
+    assert report == [("loaded", None, 2000)]
+    bad = [r.path for r in spark.read.parquet(f"{out}/checks/unreadable_files").collect()]
+    assert [p.rsplit("/", 1)[1] for p in bad] == [os.path.basename(path)]
+    loaded = loaders.read_loaded(spark, f"{out}/typed", loaders.DELIVERY_COLUMNS)
+    assert {r.id[0] for r in loaded.select("id").collect()} == {"a"}
+
+
+def test_typed_table_shows_no_stopped_load(spark):
+    # Made-up delivery row.
+    df = spark.createDataFrame([("E1", "0.5")], "ID string, Score string")
+    out = fresh()
+    catalog.ensure_layer(spark, "raw", out)
+    loaders.load_typed(spark, df, "raw.test_stopped_typed", f"{out}/typed")
+    # A run stopped between its rows and its commit record.
+    loaders.typed_rows(df).write.parquet(f"{out}/typed/data/load_id=stopped")
+    loaders.load_typed(spark, df, "raw.test_stopped_typed", f"{out}/typed")
+    assert spark.table("raw.test_stopped_typed").count() == 2
+
+
+def test_lists_stay_lists_when_folders_disagree(spark):
+    # Made-up evidence: one folder holds lists of publications, the other single ones, one has a column more.
+    src, out = fresh(), fresh()
+    spark.createDataFrame([("E1", ["11", "12"], 0.5)], "id string, literature array<string>, extra double") \
+        .write.parquet(f"{src}/evidence/sourceId=eva")
+    spark.createDataFrame([("E2", "13"), ("E3", None)], "id string, literature string") \
+        .write.parquet(f"{src}/evidence/sourceId=chembl")
+    assert [r.ok for r in ingest_release(spark, src, "v1", out, ["evidence"]).collect()] == [True]
+    for root in (src, f"{out}/v1"):
+        rows = jobs.read_raw(spark, root, "evidence").orderBy("id").collect()
+        assert [(r.literature, r.extra, r.sourceId) for r in rows] == [
+            (["11", "12"], 0.5, "eva"), (["13"], None, "chembl"), (None, None, "chembl")]
+
+
+def test_mart_diff_matches_a_comparison_row_by_row(spark):
+    found = {(r.target_id, r.disease_id): r for r in jobs.mart_diff(spark, data_dir(SF)).collect()}
+    left_out = {"processed_at", "avg_evidence_score"}
+    sides = []
+    for version in ("previous", "current"):
+        pairs = {}
+        for row in spark.table(f"marts.target_disease_associations_{version}").collect():
+            pairs.setdefault((row.target_id, row.disease_id), []).append(
+                {name: repr(value) for name, value in row.asDict().items() if name not in left_out})
+        sides.append(pairs)
+    expected = {}
+    for pair in sides[0].keys() | sides[1].keys():
+        before, after = (sorted(side.get(pair, []), key=str) for side in sides)
+        if before != after:
+            status = "added" if not before else "removed" if not after else "changed"
+            changed = sorted(c for c in before[0] if {r[c] for r in before} != {r[c] for r in after}) \
+                if status == "changed" else None
+            counts = [int(rows[0]["evidence_count"]) if rows else None for rows in (before, after)]
+            expected[pair] = (status, len(before), len(after), *counts, changed)
+    assert {pair: tuple(r)[2:] for pair, r in found.items()} == expected
+    assert {r.status for r in found.values()} == {"added", "removed", "changed"}
