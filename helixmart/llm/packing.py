@@ -10,7 +10,6 @@ it.  Then each piece finds its place by its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -25,7 +24,7 @@ from helixmart.session import cut_lineage
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 PLACES = "length long, from_rank long, to_rank long, each long, from_sequence long, offset long"
 
 
@@ -34,6 +33,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
     """Tokenize ``docs`` (doc_id, text) and cut each into pieces of at most ``capacity`` tokens.
 
     Every document ends with ``end_id``; a null or empty text is that id alone.
+    ``ids`` holds a piece's tokens, each as four bytes, the lowest first.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
@@ -45,10 +45,12 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
                 tokens = len(ids) // 4
                 for start in range(0, tokens, capacity):
                     piece = ids[4 * start:4 * (start + capacity)]
-                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), tokens))
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+                    rows.append((doc_id, start, len(piece) // 4, piece, tokens))
+            names = ["doc_id", "start", "length", "ids", "doc_tokens"]
             columns = list(zip(*rows, strict=True)) or [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.binary() if name == "ids" else pa.int64())
+                 for name, c in zip(names, columns, strict=True)], names=names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
@@ -118,14 +120,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
     """Pack all ``docs`` (doc_id, text; other columns are ignored): one row for each piece.
 
     ``start`` and ``length`` give the piece within its document's ``doc_tokens``
-    ids, ``ids_crc32`` checks its ids, ``sequence_id`` and ``offset`` say where it
-    lies.  Repeated rows are packed as often as they come; a null or empty text
+    ids, ``ids`` holds the piece's own (four bytes each, the lowest first),
+    ``sequence_id`` and ``offset`` say where it lies.  Repeated rows are packed as often as they come; a null or empty text
     is its end id alone; an empty table gives no rows.
     """
     return pack_pieces(cut_lineage(cut_documents(docs, tokenizer_path, end_id, capacity)), capacity)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
+    """All documents packed into sequences of 2048 tokens, with a checksum in place of each piece's ids."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.select(*(F.crc32("ids").alias("ids_crc32") if c == "ids" else c for c in packed.columns))

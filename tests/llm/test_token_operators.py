@@ -41,9 +41,9 @@ def test_packed_pieces_cover_every_document(spark, docs):
     expected = Counter()
     for doc_id, text, _ in ROWS:
         ids = ids_bytes(tokenizer, text, packing.END_ID)
-        expected.update((doc_id, s, zlib.crc32(ids[4 * s:4 * (s + 64)]), len(ids) // 4)
+        expected.update((doc_id, s, ids[4 * s:4 * (s + 64)], len(ids) // 4)
                         for s in range(0, len(ids) // 4, 64))
-    assert Counter((p.doc_id, p.start, p.ids_crc32, p.doc_tokens) for p in pieces) == expected
+    assert Counter((p.doc_id, p.start, bytes(p.ids), p.doc_tokens) for p in pieces) == expected
     sequences = defaultdict(list)
     for p in pieces:
         sequences[p.sequence_id].append((p.offset, p.length))
