@@ -3,7 +3,9 @@
 A page is cut into text blocks at its block-level tags.  Each block is described
 by its words, its share of linked words, the same of the blocks before and
 after it, and whether it stands inside an article or inside page furniture.  A
-small decision tree, trained on the labelled blocks below, decides which to keep.
+form or a name such as ``has-sidebar`` may as well wrap the whole page: it counts
+for the text next to it only, and as a hint that long text outweighs.  A small
+decision tree, trained on the labelled blocks below, decides which to keep.
 """
 
 from __future__ import annotations
@@ -20,59 +22,102 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEATURES = ("words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after",
-            "in_article", "in_furniture")
+            "in_article", "in_furniture", "in_wrapper")
 
 # Blocks labelled by hand (1: main text), with the features above in order.
 LABELLED_BLOCKS = """
-6 1.00 0 0.00 5 1.00 0 1 0
-5 1.00 6 1.00 40 0.00 0 1 0
-12 0.00 5 1.00 9 0.00 0 1 0
-60 0.00 8 0.00 70 0.00 0 1 0
-25 0.10 90 0.00 0 0.00 0 1 0
-9 0.00 70 0.00 0 0.00 0 1 0
-3 0.30 40 0.00 2 0.00 1 1 0
-45 0.00 60 0.00 30 0.00 1 1 0
-80 0.02 30 0.00 50 0.00 1 1 0
-7 0.00 12 0.00 60 0.00 1 0 1
-1 0.00 80 0.00 90 0.00 1 0 1
-2 0.00 3 0.00 1 0.00 1 0 1
-14 0.00 2 0.00 0 0.00 1 0 1
-5 1.00 60 0.00 60 0.00 1 0 1
-20 0.60 9 0.00 12 0.00 1 0 1
-75 0.00 7 0.00 110 0.05 1 0 1
-120 0.10 75 0.00 8 1.00 1 0 1
-3 0.00 5 1.00 6 1.00 1 0 1
-6 0.00 0 0.00 3 0.00 1 0 1
-4 0.00 0 0.00 60 0.00 1 0 1
-2 0.00 0 0.00 0 0.00 1 0 1
-9 1.00 0 0.00 4 1.00 1 0 1
-3 1.00 9 1.00 5 1.00 1 0 1
-8 0.00 6 1.00 4 0.00 1 0 1
-5 0.00 4 0.00 7 0.00 1 0 1
-2 1.00 5 1.00 90 0.00 1 0 1
-12 0.50 3 1.00 2 1.00 1 0 1
-90 0.00 11 0.00 60 0.00 0 0 1
-60 0.05 90 0.00 40 0.10 0 0 1
-35 0.00 4 1.00 50 0.00 0 0 1
-30 0.15 60 0.00 5 1.00 0 0 1
-22 0.00 3 0.00 2 1.00 0 0 1
-8 0.00 2 1.00 70 0.00 0 0 1
-3 0.00 1 1.00 60 0.00 0 0 1
-5 0.00 4 1.00 45 0.00 0 0 1
-5 0.00 60 0.00 80 0.00 0 0 1
-11 0.00 45 0.00 55 0.00 0 0 1
-4 1.00 3 1.00 5 1.00 0 0 0
-2 1.00 4 1.00 3 1.00 0 0 0
-25 0.90 4 1.00 6 1.00 0 0 0
-40 0.70 8 1.00 3 0.00 0 0 0
-3 0.00 4 1.00 5 1.00 0 0 0
-6 0.00 3 1.00 2 0.00 0 0 0
-7 0.00 5 0.00 0 0.00 0 0 0
-4 0.50 6 0.00 3 0.00 0 0 0
-9 0.80 80 0.00 4 1.00 0 0 0
-4 1.00 5 1.00 60 0.00 0 0 0
-2 1.00 0 0.00 40 0.00 0 0 0
-12 0.90 4 1.00 90 0.00 0 0 0
+6 1.00 0 0.00 5 1.00 0 1 0 0
+5 1.00 6 1.00 40 0.00 0 1 0 0
+12 0.00 5 1.00 9 0.00 0 1 0 0
+60 0.00 8 0.00 70 0.00 0 1 0 0
+25 0.10 90 0.00 0 0.00 0 1 0 0
+9 0.00 70 0.00 0 0.00 0 1 0 0
+60 0.00 60 0.00 60 0.00 0 1 0 0
+90 0.00 4 0.00 60 0.00 0 1 0 0
+30 0.00 60 0.00 90 0.00 0 1 0 0
+60 0.00 60 0.00 3 0.00 0 1 0 0
+45 0.00 3 0.00 50 0.00 0 1 0 0
+5 0.00 40 0.00 60 0.00 0 1 0 0
+3 0.30 40 0.00 2 0.00 1 1 0 0
+45 0.00 60 0.00 30 0.00 1 1 0 0
+80 0.02 30 0.00 50 0.00 1 1 0 0
+7 0.00 12 0.00 60 0.00 1 0 0 1
+1 0.00 80 0.00 90 0.00 1 0 0 1
+2 0.00 3 0.00 1 0.00 1 0 0 1
+14 0.00 2 0.00 0 0.00 1 0 0 1
+5 1.00 60 0.00 60 0.00 1 0 0 1
+20 0.60 9 0.00 12 0.00 1 0 0 1
+75 0.00 7 0.00 110 0.05 1 0 0 1
+120 0.10 75 0.00 8 1.00 1 0 0 1
+3 0.00 5 1.00 6 1.00 1 0 0 1
+6 0.00 0 0.00 3 0.00 1 0 0 1
+4 0.00 0 0.00 60 0.00 1 0 0 1
+2 0.00 0 0.00 0 0.00 1 0 0 1
+9 1.00 0 0.00 4 1.00 1 0 0 1
+3 1.00 9 1.00 5 1.00 1 0 0 1
+8 0.00 6 1.00 4 0.00 1 0 0 1
+5 0.00 4 0.00 7 0.00 1 0 0 1
+2 1.00 5 1.00 90 0.00 1 0 0 1
+12 0.50 3 1.00 2 1.00 1 0 0 1
+90 0.00 11 0.00 60 0.00 0 0 0 1
+60 0.05 90 0.00 40 0.10 0 0 0 1
+35 0.00 4 1.00 50 0.00 0 0 0 1
+30 0.15 60 0.00 5 1.00 0 0 0 1
+22 0.00 3 0.00 2 1.00 0 0 0 1
+8 0.00 2 1.00 70 0.00 0 0 0 1
+3 0.00 1 1.00 60 0.00 0 0 0 1
+5 0.00 4 1.00 45 0.00 0 0 0 1
+5 0.00 60 0.00 80 0.00 0 0 0 1
+11 0.00 45 0.00 55 0.00 0 0 0 1
+4 1.00 3 1.00 5 1.00 0 0 0 0
+2 1.00 4 1.00 3 1.00 0 0 0 0
+25 0.90 4 1.00 6 1.00 0 0 0 0
+40 0.70 8 1.00 3 0.00 0 0 0 0
+3 0.00 4 1.00 5 1.00 0 0 0 0
+6 0.00 3 1.00 2 0.00 0 0 0 0
+7 0.00 5 0.00 0 0.00 0 0 0 0
+4 0.50 6 0.00 3 0.00 0 0 0 0
+9 0.80 80 0.00 4 1.00 0 0 0 0
+4 1.00 5 1.00 60 0.00 0 0 0 0
+2 1.00 0 0.00 40 0.00 0 0 0 0
+12 0.90 4 1.00 90 0.00 0 0 0 0
+2 0.00 15 0.00 3 0.00 1 0 0 1
+3 0.00 2 0.00 1 0.00 1 0 0 1
+1 0.00 3 0.00 2 0.00 1 0 0 1
+12 0.00 40 0.00 2 0.00 1 0 0 1
+40 0.00 2 0.00 1 0.00 1 0 0 1
+2 0.00 70 0.00 3 0.00 1 0 0 1
+6 0.50 30 0.00 2 0.00 1 0 0 1
+60 0.00 8 0.00 70 0.00 0 0 1 1
+90 0.05 60 0.00 3 0.00 0 0 1 1
+30 0.00 3 0.00 5 1.00 0 0 1 1
+45 0.00 2 1.00 50 0.00 0 0 1 1
+6 0.00 2 1.00 60 0.00 0 0 1 1
+3 0.00 4 1.00 45 0.00 0 0 1 1
+8 0.00 60 0.00 50 0.00 0 0 1 1
+70 0.00 5 0.00 60 0.00 1 0 1 1
+35 0.10 60 0.00 4 0.00 1 0 1 1
+5 0.00 60 0.00 70 0.00 1 0 1 1
+4 0.00 2 1.00 60 0.00 1 0 1 1
+60 0.05 60 0.00 70 0.00 0 0 0 1
+40 0.20 5 0.00 90 0.05 0 0 0 1
+80 0.10 50 0.05 60 0.02 0 0 1 1
+25 0.15 3 0.00 60 0.02 0 0 1 1
+18 0.00 3 0.00 2 0.00 0 0 1 0
+3 0.00 8 0.00 9 0.00 0 0 0 0
+10 0.00 5 0.00 12 0.00 0 0 0 0
+8 0.00 12 0.00 15 0.00 0 0 0 0
+12 0.00 9 0.00 8 0.00 0 0 1 0
+6 0.00 4 0.00 16 0.00 0 0 1 0
+4 0.00 16 0.00 11 0.00 0 0 1 0
+15 0.00 2 1.00 2 0.00 0 0 1 0
+3 0.00 4 0.00 2 0.00 0 0 1 0
+4 0.00 60 0.00 2 0.00 0 0 1 0
+5 1.00 60 0.00 60 0.00 0 0 1 0
+30 0.90 4 1.00 50 0.00 0 0 1 0
+2 0.00 9 0.00 2 0.00 1 0 1 0
+2 0.00 60 0.00 3 0.00 1 0 1 0
+6 1.00 5 1.00 4 1.00 1 0 1 0
 """
 
 # Elements whose content is never text of the page.
@@ -80,10 +125,10 @@ SILENT = "script|style|title|noscript|template|textarea|select|iframe|object|svg
 # Elements inside a line of text.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt
     ruby s samp small span strike strong sub sup time tt u var wbr""".split())
-# Elements that hold page furniture, and words that say so in a class or an id.
-FURNITURE = frozenset("nav footer aside form button dialog menu".split())
+# Elements that hold page furniture, and words that say so in a class or an id, alone or as part of a name.
+FURNITURE = frozenset("nav footer aside button dialog menu".split())
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|login|masthead|menu|"
+    r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|login|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
 # Elements that are often left open, and those that never close.
@@ -104,26 +149,38 @@ class Block:
     link_density: float
     in_article: bool
     in_furniture: bool
+    in_wrapper: bool
 
     @property
     def words(self) -> int:
         return self.text.count(" ") + 1
 
 
+def furniture_names(attributes: str) -> tuple[bool, bool]:
+    """Whether a class, id or role is a word for furniture, and whether one has such a word in it."""
+    names = " ".join("".join(found) for found in NAMED.findall(attributes)) if "=" in attributes else ""
+    parts = [match for name in names.split() for match in FURNITURE_NAMES.finditer(name)]
+    return any(match[1] == match.string for match in parts), bool(parts)
+
+
 def text_blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space collapsed."""
     page = page or ""
     blocks: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    opened: list[tuple[str, bool, bool]] = []  # element, inside an article, inside furniture
-    in_link = own_furniture = False
+    # Element, inside an article, inside furniture, named as furniture, a form or a name with furniture in it.
+    outside = ("", False, False, False, False)
+    opened: list[tuple[str, bool, bool, bool, bool]] = []
+    in_link = False
+    own: tuple[bool, bool] | None = None  # the last two for a block's own element, where that is often left open
 
     def close_block() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
             links = len(html.unescape(" ".join(linked)).split())
-            _, article, furniture = opened[-1] if opened else ("", False, False)
-            blocks.append(Block(text, links / (text.count(" ") + 1), article, furniture or own_furniture))
+            _, article, furniture, named, wrapper = opened[-1] if opened else outside
+            named, own_wrapper = own or (named, wrapper)
+            blocks.append(Block(text, links / (text.count(" ") + 1), article, furniture or named, wrapper or own_wrapper))
         parts.clear()
         linked.clear()
 
@@ -143,20 +200,20 @@ def text_blocks(page: str | None) -> list[Block]:
                 parts.append(" ")
             continue
         close_block()
-        own_furniture = False
+        own = None
         if closing:
             if any(name == element for element, *_ in opened):
                 while opened.pop()[0] != name:
                     pass
             continue
-        _, article, furniture = opened[-1] if opened else ("", False, False)
+        _, article, furniture, *_ = opened[-1] if opened else outside
         article = article or name in ("article", "main")
-        named = "=" in mark[4] and any(FURNITURE_NAMES.search(" ".join(filter(None, x))) for x in NAMED.findall(mark[4]))
-        here = named or name in FURNITURE or (name == "header" and not article)
+        named, wrapper = furniture_names(mark[4])
         if name in LEFT_OPEN:
-            own_furniture = here and name != "body"
+            own = (named, wrapper) if name not in ("html", "body") else None
         elif name not in VOID:
-            opened.append((name, article, furniture or here))
+            furniture = furniture or name in FURNITURE or (name == "header" and not article)
+            opened.append((name, article, furniture, named, wrapper or name == "form"))
     parts.append(page[end:])
     close_block()
     return blocks
@@ -194,7 +251,8 @@ def main_text(page: str | None, tree: Split | bool) -> str:
     kept = []
     sizes = [(0, 0.0), *((b.words, b.link_density) for b in blocks), (0, 0.0)]
     for i, block in enumerate(blocks):
-        features = (*sizes[i + 1], *sizes[i], *sizes[i + 2], block.in_article, block.in_furniture)
+        features = (*sizes[i + 1], *sizes[i], *sizes[i + 2], block.in_article, block.in_furniture,
+                    block.in_wrapper)
         node = tree
         while isinstance(node, Split):
             node = node.low if features[node.feature] <= node.threshold else node.high

@@ -36,6 +36,19 @@ def test_pages_without_marked_articles(tree):
     assert main_text(page, tree) == f"A headline here\n{long.strip()}\n{long.strip()}"
 
 
+@pytest.mark.parametrize("wrapper", ["form id=page", 'div class="layout has-sidebar"', "div class=no-sidebar",
+                                     "div class=text-widget"])
+@pytest.mark.parametrize("inner", ["", "div", "main"])
+def test_wrapped_pages_keep_their_article(tree, wrapper, inner):
+    long = ("word " * 60).strip()
+    linked = long.replace("word", "<a href=4>word</a>", 5)
+    body = f"<h1>A headline here</h1><p>{linked}</p><p>Short one.</p><p>{linked}</p><p>{long}</p>"
+    body = f"<{inner}>{body}</{inner}>" if inner else body
+    page = (f"<body><{wrapper}><nav><a href=1>One</a></nav>{body}<aside><p>{long}</p></aside>"
+            f"<div class=ad>{long}</div><footer><p>About us</p></footer></{wrapper.split()[0]}>")
+    assert main_text(page, tree) == f"A headline here\n{long}\nShort one.\n{long}\n{long}"
+
+
 def test_held_out_blocks_are_classified(tree):
     draw = random.Random(9)
     right = total = 0
