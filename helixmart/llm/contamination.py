@@ -1,10 +1,14 @@
 """Find benchmark items inside training documents by fingerprints of item-sized windows.
 
-A window of a document is compared with the items of its length.  Both have a
-SimHash of 256 bits: each word votes on every bit.  Fingerprints are cut into 32
-bytes, each with an index; two fingerprints at most 31 bits apart agree in one
-byte at least, so the lookups miss none of them.  Pairs within that radius are
-verified by the exact similarity of their weighted five-word shingles.
+A window of a document is compared with the items of its length, and a document
+shorter than an item as a whole.  Both have a SimHash of 256 bits: each word votes
+on every bit.  Fingerprints are cut into 32 bytes, each with an index; two
+fingerprints at most 63 bits apart have a byte where they differ in one bit at
+most, so lookups of each byte and its neighbours miss none of them.  Pairs within
+that radius are verified by the exact similarity of their weighted five-word shingles.
+
+At a similarity of 0.8 up to a ninth of the words can differ, all at one end.  Such
+fingerprints are 39 bits apart on average, with a standard deviation of 6.
 """
 
 from __future__ import annotations
@@ -23,8 +27,12 @@ from helixmart.operators.joins import maybe_broadcast
 from helixmart.session import cut_lineage
 
 MIN_SIMILARITY = 0.8
-#: Bytes of a fingerprint; the search radius is one bit less than there are bytes.
+#: Bytes of a fingerprint; the search radius is one bit less than twice as many.
 FINGERPRINT_BYTES = 32
+#: What turns a byte into itself and into those one bit away.
+NEIGHBOURS = np.array([0, *(1 << bit for bit in range(8))], np.uint8)
+#: Pairs of fingerprints compared at once, about.
+PAIRS_AT_ONCE = 1 << 20
 #: Items searched for in one pass over the documents; their index goes to every worker.
 ITEMS_A_PASS = 50_000
 
@@ -61,17 +69,23 @@ class ItemsOfLength:
         self.starts = np.stack([np.searchsorted(ordered[:, k], values) for k in range(FINGERPRINT_BYTES)])
 
     def within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (window, item) pairs of fingerprints fewer bits apart than there are bytes."""
-        byte = np.arange(FINGERPRINT_BYTES)
-        start = self.starts[byte, prints].ravel()
-        size = self.starts[byte, prints.astype(int) + 1].ravel() - start
-        lookup = np.repeat(np.arange(len(size)), size)  # one for each window and byte
+        """All (window, item) pairs of fingerprints fewer bits apart than twice their bytes."""
+        step = max(1, PAIRS_AT_ONCE // (FINGERPRINT_BYTES * len(NEIGHBOURS) + len(self.ids)))
+        found = [self._near(prints[at:at + step], at) for at in range(0, len(prints), step)]
+        return np.concatenate([window for window, _ in found]), np.concatenate([item for _, item in found])
+
+    def _near(self, prints: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+        byte = np.arange(FINGERPRINT_BYTES)[:, None]
+        values = (prints[:, :, None] ^ NEIGHBOURS).astype(int)
+        start = self.starts[byte, values].ravel()
+        size = self.starts[byte, values + 1].ravel() - start
+        lookup = np.repeat(np.arange(len(size)), size)  # one for each window, byte and neighbour
         nth = np.arange(len(lookup)) - np.repeat(np.cumsum(size) - size, size)
-        window, byte = np.divmod(lookup, FINGERPRINT_BYTES)
+        window, byte = np.divmod(lookup // len(NEIGHBOURS), FINGERPRINT_BYTES)
         pairs = window * len(self.ids) + self.order[start[lookup] + nth, byte]
         window, item = np.divmod(np.unique(pairs), len(self.ids))
-        near = np.bitwise_count(prints[window] ^ self.prints[item]).sum(axis=1) < FINGERPRINT_BYTES
-        return window[near], item[near]
+        near = np.bitwise_count(prints[window] ^ self.prints[item]).sum(axis=1) < 2 * FINGERPRINT_BYTES
+        return first + window[near], item[near]
 
 
 class BenchmarkIndex:
@@ -114,20 +128,21 @@ class BenchmarkIndex:
         votes = None
         best: dict[int, tuple[int, int, int, float]] = {}
         for count, items in self.by_length.items():
-            n = count - SHINGLE_WORDS + 1
-            starts = np.flatnonzero(known[n:] - known[:-n] >= self.min_similarity * n)
+            size = min(count, len(words))  # a shorter text is its own window
+            n = size - SHINGLE_WORDS + 1
+            starts = np.flatnonzero(known[n:] - known[:-n] >= self.min_similarity * (count - SHINGLE_WORDS + 1))
             if not len(starts):
                 continue
             if votes is None:
                 votes = np.concatenate([np.zeros((1, FINGERPRINT_BYTES * 8), np.int32),
                                         np.cumsum(word_votes(words), axis=0, dtype=np.int32)])
-            prints = np.packbits(votes[starts + count] - votes[starts] > 0, axis=1)
+            prints = np.packbits(votes[starts + size] - votes[starts] > 0, axis=1)
             for window, item in zip(*items.within_radius(prints), strict=True):
                 start = int(starts[window])
                 similarity = weighted_similarity(shingles[start:start + n], items.shingles[item])
                 key = (count, int(item))
                 if similarity >= self.min_similarity and (key not in best or similarity > best[key][3]):
-                    best[key] = (items.ids[item], start, count, similarity)
+                    best[key] = (items.ids[item], start, size, similarity)
         return list(best.values())
 
 
@@ -136,7 +151,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
     """Where ``docs`` (doc_id, text) hold items of ``benchmark`` (item_id, text); other columns are ignored.
 
     Returns a row for each document and item found in it: doc_id, item_id,
-    first_word and n_words of the most similar window, and its similarity.  Null
+    first_word and n_words of the most similar window, and its similarity.  A text
+    shorter than an item is found if it is similar enough as a whole.  Null
     and empty texts hold nothing; a repeated row is found as often as it comes.
     A benchmark of over ``items_a_pass`` items is searched for in several passes.
     """

@@ -16,7 +16,7 @@ def brute_force(text, item):
     def runs(w):
         return Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4))
     best, target = 0.0, runs(wanted)
-    for start in range(len(words) - len(wanted) + 1) if len(wanted) >= 5 else ():
+    for start in range(max(1, len(words) - len(wanted) + 1)) if len(wanted) >= 5 else ():
         window = runs(words[start:start + len(wanted)])
         best = max(best, (window & target).total() / (window | target).total())
     return best
@@ -44,6 +44,23 @@ def test_finds_what_brute_force_finds(spark):
     assert len(expected) > 80
 
 
+def test_finds_passages_changed_at_an_end_or_cut_short(spark):
+    draw = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(400)]
+    items = [draw.choices(vocabulary, k=50) for _ in range(200)]
+    docs = []
+    for i, item in enumerate(items):  # passages made up here
+        before, after = draw.choices(vocabulary, k=30), draw.choices(vocabulary, k=30)
+        docs.append((3 * i, " ".join(before + item[5:] + after), 1))
+        docs.append((3 * i + 1, " ".join(before + item[:45] + after[:5]), 1))
+        docs.append((3 * i + 2, " ".join(item[:draw.randint(42, 49)]), 1))
+    found = find_items(spark.createDataFrame(docs, DOCS), spark.createDataFrame(
+        [(i, " ".join(item)) for i, item in enumerate(items)], "item_id int, text string")).collect()
+    expected = {(d, d // 3, round(s, 6)) for d, t, _ in docs if (s := brute_force(t, " ".join(items[d // 3]))) >= 0.8}
+    assert {(r.doc_id, r.item_id, round(r.similarity, 6)) for r in found} == expected
+    assert len(expected) == len(docs)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one two three four five six", 2)], DOCS)
     items = spark.createDataFrame([(1, "one two three four five six")], "item_id int, text string")
