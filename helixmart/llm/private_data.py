@@ -1,9 +1,11 @@
 """Find and hide personal data, and words that give it away.
 
-Four kinds of values are found by their form.  A word next to such a value gives
-it away if the two keep meeting: by how much a document that holds the word
-tells about holding the value, as a share of all there is to tell (pointwise
-mutual information over the value's own information).  Words above a threshold
+Four kinds of values are found by their form.  A word anywhere in a document gives
+such a value away if the two keep meeting: by how much a document that holds the
+word tells about holding the value, as a share of all there is to tell (pointwise
+mutual information over the value's own information).  Values of one owner count
+together: addresses with the same name part, numbers with the same digits.  Equal
+texts count once.  Words above a threshold
 are hidden as well, in the documents that hold the value.  All of it runs as
 DataFrame expressions over whole texts.
 """
@@ -28,13 +30,13 @@ FORMS = {
 TERM = "term"
 _TO_255 = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
-#: Characters on each side of a value in which words count as next to it.
-CONTEXT_CHARS = 48
 #: Share of a value's information that a word may give away.
 MAX_DISCLOSURE = 0.5
-#: A word and a value must meet in so many different contexts, and these be so large a share of
-#: the documents where they meet; else they are one text that was copied.
-MIN_CONTEXTS, MIN_CONTEXT_SHARE = 3, 0.7
+#: A word and an owner must meet in so many texts that aren't edited copies of each other, and these
+#: be so large a share of the texts where they meet.
+MIN_TEXTS, MIN_TEXT_SHARE = 3, 0.7
+#: Words in a row by which edited copies of a text are known.
+COPY_WORDS = 5
 
 SPAN = "struct<kind: string, start: int, end: int>"
 
@@ -74,47 +76,62 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: F.length(word) >= 3)
 
 
-def _context(found: Column) -> Column:
-    """The whole words near a value."""
-    before = F.regexp_replace(F.right(found["before"], F.lit(CONTEXT_CHARS)), r"^\p{L}+", "")
-    after = F.regexp_replace(F.left(found["after"], F.lit(CONTEXT_CHARS)), r"\p{L}+$", "")
-    return _words(F.concat(before, F.lit(" "), after))
+def _owner(kind: str, value: Column) -> Column:
+    """What all values of one owner have in common."""
+    return {
+        "email": F.regexp_replace(F.lower(value), r"(?<=[^+])\+[^@]*+@.*|@.*", ""),
+        "ip": value,
+        "card": F.regexp_replace(value, "[^0-9]", ""),
+        "phone": F.regexp_replace(value, "[^0-9]", ""),
+    }[kind]
+
+
+def _origin(words: Column) -> Column:
+    """The least hash of some words in a row: mostly the same for edited copies of a text, else different."""
+    return F.array_min(F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, F.lit(COPY_WORDS)))))
 
 
 def mark_values(docs: DataFrame) -> DataFrame:
-    """Add ``values`` to ``docs``: an array of kind, value, start, end and context, by kind and start."""
+    """Add ``values`` to ``docs``: an array of kind, owner, start and end, by kind and start."""
     text = F.coalesce("text", F.lit(""))
 
     def of_kind(kind: str, form: str) -> Column:
         found = F.filter(places(text, F.lit(form)), lambda x: _valid(kind, x["value"]))
         return F.transform(found, lambda x: F.struct(
-            F.lit(kind).alias("kind"), F.lower(x["value"]).alias("value"), x["start"].alias("start"),
-            x["end"].alias("end"), _context(x).alias("context")))
+            F.lit(kind).alias("kind"), F.concat(F.lit(f"{kind}:"), _owner(kind, x["value"])).alias("owner"),
+            x["start"].alias("start"), x["end"].alias("end")))
 
     return docs.withColumn("values", F.concat(*(of_kind(*item) for item in FORMS.items())))
 
 
 def disclosing_terms(marked: DataFrame, docs: DataFrame) -> DataFrame:
-    """value and term: the words that give away a value, from all ``docs`` and those ``marked`` with values.
+    """owner and term: the words that give away an owner's values, from all ``docs`` and those ``marked`` with values.
 
-    ``marked`` must be materialized.
+    ``marked`` must be materialized and have a text wherever it has values.
     """
-    met = (marked.select(F.monotonically_increasing_id().alias("row"), F.explode("values").alias("v"))
-           .select("row", F.col("v.value").alias("value"), F.xxhash64("v.context").alias("context"),
-                   F.explode(F.array_distinct("v.context")).alias("term")))
-    together = (met.groupBy("value", "term").agg(F.count_distinct("row").alias("n_both"),
-                                                 F.count_distinct("context").alias("contexts"))
-                .where((F.col("contexts") >= MIN_CONTEXTS) & (F.col("contexts") >= MIN_CONTEXT_SHARE * F.col("n_both"))))
+    free = F.regexp_replace("text", FORMS["email"], " ")
+    held = marked.select(F.array_distinct("values.owner").alias("owners"), F.xxhash64("text").alias("same"),
+                         _words(free).alias("words"))
+    held = held.select("owners", "same", _origin(F.col("words")).alias("origin"), F.array_distinct("words").alias("words"))
+    of_owner = cut_lineage(held.select(F.explode("owners").alias("owner"), "same", "origin").groupBy("owner")
+                           .agg(F.count_distinct("same").alias("n_owner"), F.count_distinct("origin").alias("origins"))
+                           .where(F.col("origins") >= MIN_TEXTS).drop("origins"))
+    together = (held.select(F.explode("owners").alias("owner"), "same", "origin", "words")
+                .join(maybe_broadcast(of_owner.select("owner")), "owner", "left_semi")
+                .select("owner", "same", "origin", F.explode("words").alias("term")).groupBy("owner", "term")
+                .agg(F.count_distinct("same").alias("n_both"), F.count_distinct("origin").alias("origins"))
+                .where((F.col("origins") >= MIN_TEXTS) & (F.col("origins") >= MIN_TEXT_SHARE * F.col("n_both"))))
     together = cut_lineage(together)
-    of_value = (marked.select(F.explode(F.array_distinct("values.value")).alias("value"))
-                .groupBy("value").agg(F.count("*").alias("n_value")))
     terms = maybe_broadcast(together.select("term").distinct())
-    of_term = (docs.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
-               .join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term")))
-    n = F.lit(float(max(docs.count(), 2)))
-    told = F.log(n * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
-    return (together.join(of_value, "value").join(of_term, "term")
-            .where(told > MAX_DISCLOSURE * F.log(n / F.col("n_value"))).select("value", "term"))
+    of_term = (docs.select(F.xxhash64("text").alias("same"), F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+               .join(terms, "term", "left_semi").groupBy("term").agg(F.count_distinct("same").alias("n_term")))
+    n = F.lit(float(max(docs.select(F.xxhash64("text")).distinct().count(), 2)))
+    by_chance = F.col("n_owner") * F.col("n_term") / n
+    told = F.log(F.col("n_both") / by_chance)
+    # Chernoff's bound: as many meetings by chance are rarer than one in n * n.
+    sure = F.col("n_both") * (told - 1) + by_chance > 2 * F.log(n)
+    return (together.join(of_owner, "owner").join(of_term, "term")
+            .where(sure & (told > MAX_DISCLOSURE * F.log(n / F.col("n_owner")))).select("owner", "term"))
 
 
 def find_spans(marked: DataFrame, terms: DataFrame) -> DataFrame:
@@ -123,8 +140,8 @@ def find_spans(marked: DataFrame, terms: DataFrame) -> DataFrame:
     ``marked`` must be materialized and have a text wherever it has values.
     """
     marked = marked.withColumn("row_number", F.monotonically_increasing_id())
-    of_row = (marked.select("row_number", F.explode(F.array_distinct("values.value")).alias("value"))
-              .join(maybe_broadcast(terms), "value").groupBy("row_number").agg(F.collect_set("term").alias("terms")))
+    of_row = (marked.select("row_number", F.explode(F.array_distinct("values.owner")).alias("owner"))
+              .join(maybe_broadcast(terms), "owner").groupBy("row_number").agg(F.collect_set("term").alias("terms")))
     form = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     free = F.filter(places(F.col("text"), form), lambda x: ~F.exists(
         "values", lambda v: (v["start"] < x["end"]) & (x["start"] < v["end"])))

@@ -68,6 +68,24 @@ def test_words_that_give_a_value_away_are_hidden(spark):
     assert all(hidden[i].text == texts[i] for i in range(12, len(texts)))
 
 
+def test_words_far_from_rare_addresses_are_hidden(spark):
+    draw = random.Random(5)
+    def filler(n=40):
+        return " ".join("".join(draw.choices("abcdefgh", k=3)) for _ in range(n))
+    # Made-up people: each address comes once, in a long text that names its owner at the top.
+    texts = [f"Dear Quillfeather, {filler()} q.feather@mail{i}.example {filler()}" for i in range(4)]
+    story = filler(200).split()
+    for i in range(12):  # edited copies of one text
+        story[draw.randrange(200)] = f"edited{'abcdefghijkl'[i]}"
+        texts.append(f"Onlyhere {' '.join(story)} once@mail.example")
+    texts += [f"Dear reader, {filler()}" for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    hidden = {r.doc_id: r.text for r in sanitize_documents(docs).collect()}
+    for i, text in enumerate(texts):
+        wanted = re.sub(r"\S+@\S+", "[EMAIL]", text)
+        assert hidden[i] == (wanted.replace("Quillfeather", "[TERM]") if i < 4 else wanted)
+
+
 def test_overlapping_spans_become_one(spark):
     table = spark.sql("select 'abcdefgh' as text, from_json("
                       "'[{\"kind\":\"ip\",\"start\":3,\"end\":5},{\"kind\":\"phone\",\"start\":1,\"end\":4}]', "
