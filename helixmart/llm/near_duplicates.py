@@ -1,10 +1,10 @@
 """Group documents whose texts are equal or nearly so, by ProbMinHash and verification.
 
-A text is the set of its five-word shingles; those that it repeats weigh more in
-its signature.  Every shingle sends arrivals of a Poisson process, at a rate of its
-weight, to random places of a signature, and a place keeps the shingle that came
-first; a text is done once no later arrival can matter.  Two signatures agree in
-a place with the texts' probability Jaccard similarity.  Texts that agree in a
+A text is the set of its five-word shingles; all weigh the same, also those that it
+repeats, in its signature as in the verification.  Every shingle sends arrivals of a
+Poisson process to random places of a signature, and a place keeps the shingle that
+came first; a text is done once no later arrival can matter.  Two signatures agree in
+a place with the texts' Jaccard similarity.  Texts that agree in a
 whole band are compared exactly, and a Jaccard similarity of 0.8 or more links them.
 
 Equal texts are one node from the start.  In a band each node is first compared
@@ -37,18 +37,18 @@ PAIRED_NODES, BLOCK_NODES = 8, 256
 BLOCK_COLUMNS = 4096
 
 
-def weigh(shingles: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different shingles of each text: text, shingle, weight; in order of text and shingle."""
+def different(shingles: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The different shingles of each text: text, shingle; in order of both."""
     text = np.repeat(np.arange(len(shingles.counts)), shingles.counts)
     order = np.lexsort((shingles.hashes, text))
     text, hashes = text[order], shingles.hashes[order]
     first = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])])[:len(text)])
-    return text[first], hashes[first], 1 + np.log(np.diff(first, append=len(text)))
+    return text[first], hashes[first]
 
 
 def signatures(shingles: Words, places: int = BANDS * ROWS_A_BAND) -> np.ndarray:
     """The ProbMinHash signature of each text, one row of shingles for each; zeros where it has none."""
-    text, shingle, weight = weigh(shingles)
+    text, shingle = different(shingles)
     texts = len(shingles.counts)
     earliest = np.full(texts * places, np.inf)
     signature = np.zeros(texts * places, np.uint64)
@@ -57,13 +57,13 @@ def signatures(shingles: Words, places: int = BANDS * ROWS_A_BAND) -> np.ndarray
     while len(text):  # each turn is the next arrival of every shingle that can still matter
         turn += 1
         draw = mix(shingle + np.uint64(turn * 0x632BE59BD9B4E019 & (2 ** 64 - 1)))
-        arrival = arrival - np.log((draw >> np.uint64(11)).astype(float) * 2.0 ** -53 + 2.0 ** -54) / weight
+        arrival = arrival - np.log((draw >> np.uint64(11)).astype(float) * 2.0 ** -53 + 2.0 ** -54)
         place = text * places + (mix(draw) % np.uint64(places)).astype(np.int64)
         np.minimum.at(earliest, place, arrival)
         first = earliest[place] == arrival
         signature[place[first]] = shingle[first]
         live = arrival < earliest.reshape(texts, places).max(axis=1)[text]
-        text, shingle, weight, arrival = text[live], shingle[live], weight[live], arrival[live]
+        text, shingle, arrival = text[live], shingle[live], arrival[live]
     return signature.reshape(texts, places)
 
 
@@ -126,7 +126,7 @@ def verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
                 for part in slices(half, "dst_text"):
                     bags = []
                     for side in ("src_text", "dst_text"):
-                        text, shingle, _ = weigh(hash_shingles(hash_words(part[side])))
+                        text, shingle = different(hash_shingles(hash_words(part[side])))
                         ends = np.searchsorted(text, np.arange(part.num_rows + 1))
                         bags.append([shingle[a:b] for a, b in zip(ends, ends[1:], strict=False)])
                     near = [jaccard(a, b) >= min_similarity for a, b in zip(*bags, strict=True)]
@@ -139,7 +139,7 @@ def verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
 
 def link_block(label: np.ndarray, texts: pa.Array, min_similarity: float) -> np.ndarray:
     """The smallest ``label`` that a chain of links inside a block of texts joins each label to."""
-    text, shingle, _ = weigh(hash_shingles(hash_words(texts)))
+    text, shingle = different(hash_shingles(hash_words(texts)))
     known, column, often = np.unique(shingle, return_inverse=True, return_counts=True)
     size = np.bincount(text, minlength=len(label))
     common = np.zeros((len(label), len(label)), np.float32)

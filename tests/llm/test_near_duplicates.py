@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import random
 from collections import Counter
 
@@ -23,12 +22,6 @@ def jaccard(a, b):
     return len(a.keys() & b.keys()) / max(1, len(a.keys() | b.keys()))
 
 
-def probability_jaccard(a, b):
-    """What the signatures estimate, by definition: a sum over shared shingles, each over all others."""
-    shared = a.keys() & b.keys()
-    return sum(1 / sum(max(a.get(e, 0) / a[d], b.get(e, 0) / b[d]) for e in a.keys() | b.keys()) for d in shared)
-
-
 def made_up_texts(count=260):
     draw = random.Random(8)
     texts = []
@@ -67,14 +60,27 @@ def test_signatures_estimate_the_similarity():
     texts = made_up_texts(80)
     shingles = hash_shingles(hash_words(pa.array(texts)))
     signs = nd.signatures(shingles, 2000)
-    bags = [{k: 1 + math.log(n) for k, n in bag(t).items()} for t in texts]
+    bags = [bag(t) for t in texts]
     for i in range(0, 80, 3):
         for j in range(i):
             if texts[i] and texts[j]:
-                exact = probability_jaccard(bags[i], bags[j])
+                exact = jaccard(bags[i], bags[j])
                 assert abs(np.mean(signs[i] == signs[j]) - exact) < 0.06
 
 
+def test_similar_texts_share_a_band_whatever_they_repeat():
+    draw = random.Random(2)
+    texts = []
+    for _ in range(300):  # one of each two texts repeats a line that the other lacks
+        common = [f"w{draw.randrange(5000)}" for _ in range(104)]
+        line = [f"w{draw.randrange(5000)}" for _ in range(16)]
+        texts += [" ".join(common), " ".join(common + line * 40)]
+    bags = [bag(t) for t in texts]
+    assert all(jaccard(a, b) >= 0.8 for a, b in zip(bags[::2], bags[1::2], strict=True))
+    signs = nd.signatures(hash_shingles(hash_words(pa.array(texts)))).reshape(-1, nd.BANDS, nd.ROWS_A_BAND)
+    assert (signs[::2] == signs[1::2]).all(axis=2).any(axis=1).all()
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert nd.group_near_duplicates(docs).count() == 0
