@@ -116,6 +116,10 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, f"doc_id long, secrets {SPANS}")
 
 
+def _of_kind(*kinds: str) -> Column:
+    return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+
 def _listed(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -123,9 +127,7 @@ def _listed(spans: Column) -> Column:
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the secrets of each general kind in all documents and list all spans."""
-    found = find_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    general = F.filter("secrets", lambda s: s["kind"].isin([rule.kind for rule in GENERAL]))
-    counts = [F.size(F.filter("secrets", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long")
-              .alias(f"n_{rule.kind}") for rule in GENERAL]
-    return found.select("doc_id", *counts, F.sha2(_listed(general), 256).alias("base_sha256"),
-                        _listed(F.col("secrets")).alias("spans"))
+    kinds = [rule.kind for rule in GENERAL]
+    return find_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet")).select(
+        "doc_id", *[F.size(_of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(_listed(_of_kind(*kinds)), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -70,3 +71,13 @@ def test_documents(spark):
     kinds = [rule.kind for rule in secret_scan.RULES]
     assert found == sorted((i is None, i or 0, [(kinds[k], a, b) for a, k, b in plain(t)]) for i, t, _ in rows)
     assert secret_scan.find_secrets(docs.limit(0)).count() == 0
+
+
+def test_report_of_all_documents(spark, tmp_path):
+    rows = [(1, "secret: abcdef é token=123456 " + "0f" * 12), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    first, second = sorted(secret_scan.document_secrets(spark, str(tmp_path)).collect())
+    assert first.spans == "assign:0:14,assign:17:29,hex:30:54"
+    assert (first.n_assign, first.n_access, first.n_hex) == (2, 0, 1)
+    assert first.base_sha256 == hashlib.sha256(first.spans.encode()).hexdigest()
+    assert (second.n_assign, second.spans, second.base_sha256) == (0, "", hashlib.sha256(b"").hexdigest())
