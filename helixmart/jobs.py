@@ -17,9 +17,9 @@ from helixmart.operators.checks import key_violations
 from helixmart.operators.joins import maybe_broadcast
 from helixmart.operators.ranking import filter_ilike, filter_threshold, sort_desc, top_k
 from helixmart.operators.summary import evidence_summary as summarize_evidence
-from helixmart.plans import approximate, lookup, marts, network, ontology, profiles, quality, rankings, releases, staging
+from helixmart.plans import (approximate, enrichment, freshness, genome, lookup, marts, network, ontology, prediction,
+                             profiles, quality, rankings, releases, scoring, staging)
 from helixmart.plans import evidence as evidence_ops
-from helixmart.plans import freshness
 from helixmart.sources import loaders
 from helixmart.sources import release as release_ops
 from helixmart.streaming import jobs as streams
@@ -392,6 +392,25 @@ def association_score_model(spark: SparkSession, root: str) -> DataFrame:
     return approximate.association_score_model(*_raw(spark, root, "associations", "evidence"))
 
 
+def predict_new_associations(spark: SparkSession, root: str) -> DataFrame:
+    """Learn likely new genes per disease from the previous release and mark those that the current one added."""
+    return prediction.predict_new_associations(*_raw(spark, root, "associations_prev", "associations"))
+
+
+# ----------------------------------------------------------------------------- scores, variants and functions
+
+def score_associations(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.score_associations(*_raw(spark, root, "evidence", "diseases"))
+
+
+def variant_nearest_genes(spark: SparkSession, root: str) -> DataFrame:
+    return genome.variant_nearest_genes(*_raw(spark, root, "evidence", "targets"))
+
+
+def disease_function_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    return enrichment.disease_function_enrichment(*_raw(spark, root, "associations", "targets"))
+
+
 # ----------------------------------------------------------------------------- evidence maintenance
 
 def evidence_dedup(spark: SparkSession, root: str) -> DataFrame:
