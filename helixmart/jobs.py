@@ -9,6 +9,7 @@ folder (see ``helixmart.session.shared_root``).
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,12 @@ from helixmart.operators.summary import evidence_summary as summarize_evidence
 from helixmart.plans import (approximate, enrichment, freshness, genome, lookup, marts, network, ontology, prediction,
                              profiles, quality, rankings, releases, scoring, staging)
 from helixmart.plans import evidence as evidence_ops
-from helixmart.sources import loaders
+from helixmart.sources import loaders, raw_landing, versions
 from helixmart.sources import release as release_ops
 from helixmart.streaming import jobs as streams
 from helixmart.session import DEFAULT_CONF, apply_job_settings, cut_lineage, new_run_folder
 from helixmart.sources import catalog
-from helixmart.sources.tables import MODELLED_DATASETS, path_exists, dataset_path, scan_flat, scan_partitioned
+from helixmart.sources.tables import DATASETS, MODELLED_DATASETS, path_exists, dataset_path, scan_flat, scan_partitioned
 
 
 # ----------------------------------------------------------------------------- inputs
@@ -515,30 +516,94 @@ def evidence_by_source_folder(spark: SparkSession, root: str, sources=("chembl",
 
 
 def register_release_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Make a landed release readable by name: its tables, and the staging and intermediate views over them.
+
+    Returns the registered objects with their row counts.  The views show the release registered last.
+    """
     out = new_run_folder(spark, "register")
-    return release_ops.register_release_tables(spark, root, out)
+    version = out.rsplit("-", 1)[-1]
+    paths = {name: path for name in DATASETS if path_exists(spark, path := dataset_path(spark, root, name))}
+    database = versions.register_version(spark, version, paths, out)
+    versions.show_version(spark, version, out)
+    objects = [("raw", name, "table", f"{database}.{name}") for name in paths]
+    objects += [(layer, name, "view", f"{layer}.{name}") for layer, name in versions.NAMES if layer != "marts"]
+    counts = [spark.table(full).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(*[F.lit(value).alias(column) for value, column in zip((layer, name, kind, full), ("layer", "name", "kind", "object"))],
+                      "row_count") for layer, name, kind, full in objects]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def switch_release(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the previous and the current release, switch all names to the current one and back again.
+
+    Returns what readers see through each name in each phase.
+    """
+    out = new_run_folder(spark, "switch")
+    run, seen = out.rsplit("-", 1)[-1], []
+    for version, associations in (("previous", "associations_prev"), ("current", "associations")):
+        paths = {name: dataset_path(spark, root, associations if name == "associations" else name) for name in versions.MODELS}
+        versions.build_version(spark, f"{version}_{run}", paths, out)
+    for phase, version in (("published", "previous"), ("switched", "current"), ("rolled_back", "previous")):
+        versions.show_version(spark, f"{version}_{run}", out)
+        seen.append(cut_lineage(versions.named_rows(spark).select(F.lit(phase).alias("phase"), "layer", "name", "row_count", "avg_score")))
+    return reduce(DataFrame.unionByName, seen)
+
+
+def _landing(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A new landing table of this run (``raw.<name>_<run>``) and its folder."""
+    out = new_run_folder(spark, name.replace("_", "-"))
+    catalog.ensure_layer(spark, "raw", out)
+    return f"raw.{name}_{out.rsplit('-', 1)[-1]}", f"{out}/{name}"
 
 
 def load_typed_delivery(spark: SparkSession, root: str) -> DataFrame:
-    """Load the delivery into a new typed landing table of this run (``raw.evidence_delivery_typed_<run>``)."""
-    out = new_run_folder(spark, "load-typed")
-    catalog.ensure_layer(spark, "raw", out)
-    table = "raw.evidence_delivery_typed_" + out.rsplit("-", 1)[-1]
-    return loaders.load_typed(spark, read_raw(spark, root, "evidence_delivery"), table,
-                              f"{out}/raw/evidence_delivery_typed")
+    """Load the delivery into a typed landing table."""
+    return loaders.load_typed(spark, read_raw(spark, root, "evidence_delivery"), *_landing(spark, "delivery_typed"))
 
 
 def load_raw_delivery(spark: SparkSession, root: str) -> DataFrame:
-    out = new_run_folder(spark, "load-raw")
-    return loaders.load_raw(spark, read_raw(spark, root, "evidence_delivery"), f"{out}/raw/evidence_delivery_raw")
+    """Land the delivery as raw values in a landing table."""
+    return loaders.load_raw(spark, read_raw(spark, root, "evidence_delivery"), *_landing(spark, "delivery_raw"))
+
+
+def _files(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """The folder of a dataset's files and the pattern that they match there."""
+    source = dataset_path(spark, root, name)
+    if source.endswith(".parquet"):
+        folder, file = source.rsplit("/", 1)
+        return folder, f"{re.escape(file)}(/.*)?"
+    return source, r".*\.parquet"
 
 
 def load_tolerant_delivery(spark: SparkSession, root: str) -> DataFrame:
-    out = new_run_folder(spark, "load-tolerant")
-    source = dataset_path(spark, root, "evidence_delivery")
-    folder, pattern = (source.rsplit("/", 1)[0], re.escape(source.rsplit("/", 1)[1])) \
-        if source.endswith(".parquet") else (source, r".*\.parquet")
-    return loaders.load_tolerant(spark, folder, f"{out}/raw/evidence_delivery_typed", f"{out}/checks", pattern)
+    """Load what can be loaded of the delivery and report the outcome of its rows."""
+    folder, pattern = _files(spark, root, "evidence_delivery")
+    table, location = _landing(spark, "delivery_tolerant")
+    return loaders.load_tolerant(spark, folder, table, location, f"{location}_report", pattern)
+
+
+def load_into_named_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Load the delivery into an evidence table, twice: the second run finds nothing new.
+
+    ``table`` names an existing table.  By default one is made of this run's evidence first.
+    """
+    name, location = _landing(spark, "evidence")
+    if table is None:
+        table = name
+        spark.catalog.createTable(table, path=location, source="parquet", schema=read_raw(spark, root, "evidence").schema)
+        read_raw(spark, root, "evidence").write.insertInto(table)
+    for _ in range(2):
+        loaded = loaders.load_into_table(spark, _files(spark, root, "evidence_delivery")[0], table, f"{location}_work",
+                                         _files(spark, root, "evidence_delivery")[1])
+    return loaded
+
+
+def stage_raw_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land evidence and its delivery in one raw table and type the evidence fields from there."""
+    landing = _landing(spark, "evidence_raw")
+    for name in ("evidence", "evidence_delivery"):
+        landed = loaders.load_raw(spark, read_raw(spark, root, name), *landing)
+    return raw_landing.type_evidence(landed)
 
 
 # ----------------------------------------------------------------------------- streaming

@@ -68,10 +68,3 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, layer: str, roo
     else:
         point_table(spark, full_name, location, df.schema)
     return full_name
-
-
-def publish_view(spark: SparkSession, df: DataFrame, name: str, layer: str) -> str:
-    """Expose ``df`` as a session view ``<layer>_<name>``, recomputed on every read."""
-    view = f"{layer}_{name}"
-    df.createOrReplaceTempView(view)
-    return view

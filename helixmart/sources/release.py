@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helixmart.sources import catalog
 from helixmart.sources.tables import DATASETS, dataset_path, path_exists, scan_flat, scan_partitioned
 
 EVIDENCE_FOLDER = "sourceId"
@@ -89,44 +88,3 @@ def evidence_by_source_folder(spark: SparkSession, release_root: str, sources) -
     chosen = raw.where(F.col(EVIDENCE_FOLDER).isin(list(sources)))
     return chosen.select(F.col(EVIDENCE_FOLDER).cast("string").alias("source_folder"),
                          *[extract_field(chosen, src, dtype).alias(name) for name, src, dtype in EVIDENCE_FIELDS])
-
-
-def register_release_tables(spark: SparkSession, release_root: str, out_root: str) -> DataFrame:
-    """Register each landed dataset by name and expose the staging and intermediate views.
-
-    Tables ``raw.<dataset>`` point at the dataset locations (an existing name
-    keeps its location); views ``staging_stg_<dataset>`` and
-    ``intermediate_int_target_disease`` are defined over them and recomputed on
-    every read.  Returns the registered objects with their row counts.
-    """
-    from helixmart.plans import marts, staging
-
-    catalog.ensure_layer(spark, "raw", out_root)
-    registered = []
-    for name in DATASETS:
-        path = dataset_path(spark, release_root, name)
-        if not path_exists(spark, path):
-            continue
-        table = catalog.external_table(spark, f"raw.{name}", path,
-                                       partitioned=(name == "evidence" and not path.endswith(".parquet")))
-        registered.append(("raw", name, "table", table))
-    stagers = {"targets": staging.stage_targets, "diseases": staging.stage_diseases,
-               "evidence": staging.stage_evidence, "associations": staging.stage_associations}
-    views = {}
-    for name, stage in stagers.items():
-        if spark.catalog.tableExists(f"raw.{name}"):
-            views[name] = stage(spark.table(f"raw.{name}"))
-            registered.append(("staging", f"stg_{name}", "view",
-                               catalog.publish_view(spark, views[name], f"stg_{name}", "staging")))
-    if {"targets", "diseases", "associations"} <= views.keys():
-        pairs = marts.enrich_associations(views["associations"], views["targets"], views["diseases"])
-        registered.append(("intermediate", "int_target_disease", "view",
-                           catalog.publish_view(spark, pairs, "int_target_disease", "intermediate")))
-    parts = [spark.table(obj).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(layer).alias("layer"), F.lit(name).alias("name"), F.lit(kind).alias("kind"),
-                     F.lit(obj).alias("object"), "row_count")
-             for layer, name, kind, obj in registered]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

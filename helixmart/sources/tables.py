@@ -10,11 +10,12 @@ pruning and filter pushdown to the Parquet scan.
 from __future__ import annotations
 
 import re
+from functools import reduce
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql import types as T
 
 DATASETS = ("targets", "diseases", "evidence", "associations", "interactions")
 # The datasets that the staging models read; a release lacking one cannot be built.
@@ -56,9 +57,9 @@ def scan_partitioned(spark: SparkSession, root: str, name: str = "evidence",
     """Read a dataset split into ``<partition_column>=<value>`` folders as one table.
 
     The folder value stays text.  When the folders' files disagree on a column
-    type, each folder is read on its own and the parts are unioned by name,
-    with text as the common type of the conflicting columns, or lists of text if
-    one of them holds lists.
+    type, each folder is read on its own and the parts are unioned by name.
+    Nested fields are matched by name as well; only values whose types really
+    conflict become text.
     """
     path = dataset_path(spark, root, name)
     reader = _reader(spark, path)
@@ -83,27 +84,43 @@ def _union_folders(spark: SparkSession, path: str, partition_column: str) -> Dat
                       for m in [re.search(rf"{re.escape(partition_column)}=[^/]+", p)] if m})
     parts = [spark.read.option("basePath", path).option("mergeSchema", "true").parquet(f"{path}/{f}")
              for f in folders]
-    types: dict[str, set[str]] = {}
-    for part in parts:
-        for field in part.schema.fields:
-            types.setdefault(field.name, set()).add(field.dataType.simpleString())
-    conflicting = {name: any(t.startswith("array<") for t in seen) for name, seen in types.items() if len(seen) > 1}
-
-    def common(part: DataFrame, name: str) -> Column:
-        value = F.col(f"`{name}`")
-        if name not in conflicting:
-            return value
-        if not conflicting[name]:
-            return value.cast("string").alias(name)
-        if not isinstance(part.schema[name].dataType, ArrayType):  # a bare value is a list of one
-            value = F.when(value.isNotNull(), F.array(value))
-        return value.cast("array<string>").alias(name)
-
-    result = None
-    for part in parts:
-        part = part.select([common(part, c) for c in part.columns])
-        result = part if result is None else result.unionByName(part, allowMissingColumns=True)
-    return result
+    shared = reduce(common_type, [part.schema for part in parts])
+    return reduce(DataFrame.unionByName, [
+        part.select([fitted(F.col(f"`{f.name}`"), part.schema[f.name].dataType, f.dataType).alias(f.name) if f.name in part.columns
+                     else F.lit(None).cast(f.dataType).alias(f.name) for f in shared.fields]) for part in parts])
+
+
+def common_type(a: T.DataType, b: T.DataType) -> T.DataType:
+    """The type that holds values of both: fields of structs are matched by name, and only what really conflicts becomes text."""
+    if a.simpleString() == b.simpleString():
+        return a
+    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+        others = {f.name: f.dataType for f in b.fields}
+        fields = [(f.name, common_type(f.dataType, others.pop(f.name, f.dataType))) for f in a.fields]
+        return T.StructType([T.StructField(name, dtype) for name, dtype in [*fields, *others.items()]])
+    if isinstance(a, T.ArrayType) or isinstance(b, T.ArrayType):  # a bare value is a list of one
+        return T.ArrayType(common_type(*(t.elementType if isinstance(t, T.ArrayType) else t for t in (a, b))))
+    if isinstance(a, T.IntegralType) and isinstance(b, T.IntegralType):
+        return T.LongType()
+    if isinstance(a, T.FractionalType) and isinstance(b, T.FractionalType):
+        return T.DoubleType()
+    return T.StringType()
+
+
+def fitted(value: Column, found: T.DataType, wanted: T.DataType) -> Column:
+    """``value`` of type ``found`` as the common type ``wanted``."""
+    if found.simpleString() == wanted.simpleString():
+        return value
+    if isinstance(wanted, T.StructType):
+        types = {f.name: f.dataType for f in found.fields}
+        fields = [fitted(value[f.name], types[f.name], f.dataType) if f.name in types else F.lit(None).cast(f.dataType)
+                  for f in wanted.fields]
+        return F.when(value.isNotNull(), F.struct(*[c.alias(f.name) for c, f in zip(fields, wanted.fields, strict=True)]))
+    if isinstance(wanted, T.ArrayType):
+        if isinstance(found, T.ArrayType):
+            return F.transform(value, lambda element: fitted(element, found.elementType, wanted.elementType))
+        return F.when(value.isNotNull(), F.array(fitted(value, found, wanted.elementType)))
+    return F.to_json(value) if isinstance(found, (T.StructType, T.MapType)) else value.cast(wanted)
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = r".*\.parquet") -> list[str]:

@@ -62,6 +62,12 @@ def test_pattern_ignores_stray_files(spark):
     assert sorted((r.id, r.sourceId) for r in df.collect()) == [("E1", "eva"), ("E2", "chembl")]
 
 
+def landing(spark, name):
+    """A table name in the raw layer and a new folder for it."""
+    catalog.ensure_layer(spark, "raw", fresh())
+    return f"raw.{name}_{os.path.basename(out := fresh()).replace('-', '_').lower()}", f"{out}/table"
+
+
 def test_typed_load_creates_once_and_appends(spark):
     # Made-up delivery with drifted name case and an extra column.
     rows = [("E1", "0.5", "2020-01-01", "note"), ("E2", "n/a", "2020", None), ("E1", "0.5", "2020-01-01", "note")]
@@ -77,7 +83,9 @@ def test_typed_load_creates_once_and_appends(spark):
 
 def test_raw_load_keeps_every_field(spark):
     df = spark.read.parquet(f"{data_dir(SF)}/evidence_delivery.parquet")
-    out = loaders.load_raw(spark, df, f"{fresh()}/raw")
+    out, folder = landing(spark, "test_raw")
+    loaders.load_raw(spark, df.limit(0), out, folder)
+    out = loaders.load_raw(spark, df, out, folder)
     assert out.count() == df.count()
     keys = out.select(F.expr("variant_get(raw_data, '$.ID', 'string')").alias("id")).where("id IS NULL").count()
     assert keys == 0
@@ -95,7 +103,8 @@ def test_tolerant_load_skips_corrupt_file_and_counts_rejects(spark):
         fh.write("this is not parquet\n")
     open(f"{src}/good/empty.parquet", "w").close()
     out = fresh()
-    report = loaders.load_tolerant(spark, src, f"{out}/typed", f"{out}/checks")
+    table, folder = landing(spark, "test_tolerant")
+    report = loaders.load_tolerant(spark, src, table, folder, f"{out}/checks")
     counts = {(r.status, r.failed_column): r.rows for r in report.collect()}
     assert sum(counts.values()) == df.count()
     typed = loaders.convert_delivery(df)
@@ -103,23 +112,23 @@ def test_tolerant_load_skips_corrupt_file_and_counts_rejects(spark):
     assert counts.get(("rejected", "score"), 0) == typed.where("failed_column = 'score'").count()
     bad = sorted(r.path.rsplit("/", 1)[-1] for r in spark.read.parquet(f"{out}/checks/unreadable_files").collect())
     assert bad == ["bad.parquet", "empty.parquet"]
-    assert loaders.read_loaded(spark, f"{out}/typed", loaders.DELIVERY_COLUMNS).count() == counts[("loaded", None)]
+    assert spark.table(table).count() == counts[("loaded", None)]
 
 
 def test_new_files_load_once_and_survive_a_stopped_run(spark):
     df = spark.read.parquet(f"{data_dir(SF)}/evidence_delivery.parquet")
-    src, out = fresh(), fresh()
+    src = fresh()
     months = [r.m for r in df.select(F.date_format("updatedAt", "yyyy-MM").alias("m")).distinct().collect()]
     for m in months[:2]:
         df.where(F.date_format("updatedAt", "yyyy-MM") == m).write.parquet(f"{src}/{m}")
-    loc = f"{out}/landing"
-    loaders.load_new_files(spark, src, loc)
-    # A run stopped after writing rows but before committing them: rows exist, no commit record.
-    df.limit(5).write.parquet(f"{loc}/data/load_id=stopped")
-    loaders.load_new_files(spark, src, loc)
+    loc = landing(spark, "test_new_files")
+    loaders.load_new_files(spark, src, *loc)
+    # A run stopped after writing rows but before committing them: rows exist, but are no part of the table.
+    df.limit(5).write.parquet(f"{loc[1]}/load_id=stopped")
+    loaders.load_new_files(spark, src, *loc)
     for m in months[2:]:
         df.where(F.date_format("updatedAt", "yyyy-MM") == m).write.parquet(f"{src}/{m}")
-    final = loaders.load_new_files(spark, src, loc)
+    final = loaders.load_new_files(spark, src, *loc)
     expected = loaders.typed_rows(df).count()
     assert final.count() == expected
     assert final.groupBy("source_file").count().count() == final.select("source_file").distinct().count()
@@ -187,7 +196,13 @@ def test_register_release_tables(spark):
     out = jobs.register_release_tables(spark, data_dir(SF))
     rows = {(r.layer, r.name): r.row_count for r in out.collect()}
     assert rows[("raw", "evidence")] == spark.read.parquet(f"{data_dir(SF)}/evidence.parquet").count()
-    assert rows[("intermediate", "int_target_disease")] >= rows[("raw", "associations")]
+    assert rows[("intermediate", "enriched_associations")] >= rows[("raw", "associations")]
+
+
+def test_names_show_the_release_registered_last(spark):
+    for folder in (SF, "odd"):
+        jobs.register_release_tables(spark, data_dir(folder))
+        assert spark.table("staging.evidence").count() == spark.read.parquet(f"{data_dir(folder)}/evidence.parquet").count()
 
 
 def test_typed_load_appends_to_an_existing_tables_location(spark):
@@ -207,11 +222,11 @@ def test_tolerant_load_reads_files_with_conflicting_types(spark):
     spark.createDataFrame([("E1", "0.5"), ("E2", "n/a")], "ID string, Score string").coalesce(1) \
         .write.parquet(f"{src}/a")
     spark.createDataFrame([("E3", 0.25)], "ID string, Score double").coalesce(1).write.parquet(f"{src}/b")
-    out = fresh()
+    table, folder = landing(spark, "test_conflicting")
     report = {(r.status, r.failed_column): r.rows
-              for r in loaders.load_tolerant(spark, src, f"{out}/typed", f"{out}/checks").collect()}
+              for r in loaders.load_tolerant(spark, src, table, folder, f"{fresh()}/checks").collect()}
     assert report == {("loaded", None): 2, ("rejected", "score"): 1}
-    loaded = loaders.read_loaded(spark, f"{out}/typed", loaders.DELIVERY_COLUMNS)
+    loaded = spark.table(table)
     assert sorted((r.id, r.score) for r in loaded.collect()) == [("E1", 0.5), ("E3", 0.25)]
 
 
@@ -225,12 +240,12 @@ def test_tolerant_load_leaves_out_a_file_with_damaged_pages(spark):
     with open(path, "r+b") as file:
         file.seek(4)
         file.write(b"\xff" * 3000)
-    report = [tuple(r) for r in loaders.load_tolerant(spark, src, f"{out}/typed", f"{out}/checks").collect()]
+    table, folder = landing(spark, "test_damaged")
+    report = [tuple(r) for r in loaders.load_tolerant(spark, src, table, folder, f"{out}/checks").collect()]
     assert report == [("loaded", None, 2000)]
     bad = [r.path for r in spark.read.parquet(f"{out}/checks/unreadable_files").collect()]
     assert [p.rsplit("/", 1)[1] for p in bad] == [os.path.basename(path)]
-    loaded = loaders.read_loaded(spark, f"{out}/typed", loaders.DELIVERY_COLUMNS)
-    assert {r.id[0] for r in loaded.select("id").collect()} == {"a"}
+    assert {r.id[0] for r in spark.table(table).select("id").collect()} == {"a"}
 
 
 def test_typed_table_shows_no_stopped_load(spark):
@@ -239,8 +254,8 @@ def test_typed_table_shows_no_stopped_load(spark):
     out = fresh()
     catalog.ensure_layer(spark, "raw", out)
     loaders.load_typed(spark, df, "raw.test_stopped_typed", f"{out}/typed")
-    # A run stopped between its rows and its commit record.
-    loaders.typed_rows(df).write.parquet(f"{out}/typed/data/load_id=stopped")
+    # A run stopped between its rows and its commit.
+    loaders.typed_rows(df).write.parquet(f"{out}/typed/load_id=stopped")
     loaders.load_typed(spark, df, "raw.test_stopped_typed", f"{out}/typed")
     assert spark.table("raw.test_stopped_typed").count() == 2
 
@@ -280,3 +295,20 @@ def test_mart_diff_matches_a_comparison_row_by_row(spark):
             expected[pair] = (status, len(before), len(after), *counts, changed)
     assert {pair: tuple(r)[2:] for pair, r in found.items()} == expected
     assert {r.status for r in found.values()} == {"added", "removed", "changed"}
+
+
+def test_nested_fields_survive_drift(spark):
+    # Made-up evidence: one folder's sentences lack a field, another's have it as text; the score conflicts, too.
+    src, out = fresh(), fresh()
+    spark.createDataFrame([("E1", [("c, d", 2, 9)], 1, "0.5")],
+                          "id string, sentences array<struct<text:string,tStart:int,dEnd:int>>, n int, score string") \
+        .write.parquet(f"{src}/evidence/sourceId=eva")
+    spark.createDataFrame([("E2", [("e", 3)], 2 ** 40, 0.25), ("E3", None, None, None)],
+                          "id string, sentences array<struct<text:string,tStart:int>>, n long, score double") \
+        .write.parquet(f"{src}/evidence/sourceId=chembl")
+    assert [r.ok for r in ingest_release(spark, src, "v1", out, ["evidence"]).collect()] == [True]
+    for root in (src, f"{out}/v1"):
+        rows = jobs.read_raw(spark, root, "evidence").orderBy("id").collect()
+        assert [r.sentences and [s.asDict() for s in r.sentences] for r in rows] == [
+            [{"text": "c, d", "tStart": 2, "dEnd": 9}], [{"text": "e", "tStart": 3, "dEnd": None}], None]
+        assert [(r.n, r.score) for r in rows] == [(1, "0.5"), (2 ** 40, "0.25"), (None, None)]
