@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from helixmart.operators.checks import key_violations
 from helixmart.operators.joins import maybe_broadcast
 from helixmart.operators.ranking import filter_ilike, filter_threshold, sort_desc, top_k
+from helixmart.operators.summary import PAIR
 from helixmart.operators.summary import evidence_summary as summarize_evidence
 from helixmart.plans import (approximate, enrichment, freshness, genome, lookup, marts, network, ontology, prediction,
                              profiles, quality, rankings, releases, scoring, staging)
@@ -426,23 +427,38 @@ def delivery_latest_version(spark: SparkSession, root: str) -> DataFrame:
     return evidence_ops.delivery_latest_version(read_raw(spark, root, "evidence_delivery"))
 
 
-def merge_delivery(spark: SparkSession, table_name: str, delivery: DataFrame, out_root: str,
-                   version: str | None = None) -> str:
-    """Merge a delivery into the published merged-evidence table (a new version, then re-point)."""
-    current = spark.table(table_name)
-    merged = evidence_ops.evidence_upsert(current, delivery)
-    layer, name = table_name.split(".")
-    return catalog.publish_table(spark, merged, name, layer, out_root, version)
+def merge_delivery(spark: SparkSession, table: str, delivery: DataFrame, out_root: str) -> DataFrame:
+    """Merge a delivery into the merged-evidence table; only parts with a changed id are written.
+
+    Returns the versions that were taken.  Merging the same delivery again takes none.
+    """
+    current = spark.table(table)
+    changes = cut_lineage(evidence_ops.changed_versions(current, delivery))
+    parts = [r[0] for r in changes.select(catalog.part_of("id")).distinct().collect()]
+    if parts:
+        merged = evidence_ops.evidence_upsert(current.where(F.col(catalog.PART).isin(parts)), changes)
+        catalog.replace_parts(spark, merged.select("*", catalog.part_of("id")), table, out_root)
+    return changes
 
 
 def evidence_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Publish the merged-evidence table, merge the delivery into it, return the result."""
     out = new_run_folder(spark, "evidence-upsert")
     evidence, delivery = _raw(spark, root, "evidence", "evidence_delivery")
-    table = catalog.publish_table(spark, evidence_ops.evidence_table(evidence), "evidence_merged",
-                                  "intermediate", out, "v0")
-    merge_delivery(spark, table, delivery, out, "v1")
-    return spark.table(table)
+    table = catalog.publish_parts(spark, evidence_ops.evidence_table(evidence), "evidence_merged", "intermediate", out, ["id"])
+    merge_delivery(spark, table, delivery, out)
+    return spark.table(table).drop(catalog.PART)
+
+
+def refresh_mart(spark: SparkSession, table: str, pairs: DataFrame, evidence: DataFrame, touched: DataFrame,
+                 out_root: str) -> None:
+    """Recompute the mart rows of ``touched`` pairs; only the parts of the mart that hold them are written."""
+    touched = cut_lineage(touched.dropna())
+    parts = [r[0] for r in touched.select(catalog.part_of(*PAIR)).distinct().collect()]
+    if parts:
+        current = spark.table(table).where(F.col(catalog.PART).isin(parts)).drop(catalog.PART)
+        refreshed = marts.refresh_pairs(current, pairs, evidence, touched)
+        catalog.replace_parts(spark, refreshed.select("*", catalog.part_of(*PAIR)), table, out_root)
 
 
 def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -450,19 +466,13 @@ def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_folder(spark, "incremental-mart")
     s = staged(spark, root)
     evidence, delivery = _raw(spark, root, "evidence", "evidence_delivery")
-    table = catalog.publish_table(spark, evidence_ops.evidence_table(evidence), "evidence_merged",
-                                  "intermediate", out, "v0")
+    merged = catalog.publish_parts(spark, evidence_ops.evidence_table(evidence), "evidence_merged", "intermediate", out, ["id"])
     pairs = marts.enrich_associations(s["associations"], s["targets"], s["diseases"])
-    mart_name = catalog.publish_table(spark, marts.association_mart(pairs, spark.table(table)),
-                                      "target_disease_associations", "marts", out, "v0")
-    before = spark.table(table)
-    touched = catalog.publish_table(spark, evidence_ops.touched_pairs(before, delivery),
-                                    "touched_pairs", "intermediate", out, "v1")
-    merge_delivery(spark, table, delivery, out, "v1")
-    mart_name = catalog.publish_table(
-        spark, marts.refresh_pairs(spark.table(mart_name), pairs, spark.table(table), spark.table(touched)),
-        "target_disease_associations", "marts", out, "v1")
-    return spark.table(mart_name)
+    mart = catalog.publish_parts(spark, marts.association_mart(pairs, spark.table(merged)), "refreshed_associations",
+                                 "marts", out, list(PAIR))
+    changes = merge_delivery(spark, merged, delivery, out)
+    refresh_mart(spark, mart, pairs, spark.table(merged), evidence_ops.touched_pairs(changes), out)
+    return spark.table(mart).drop(catalog.PART)
 
 
 def mart_diff(spark: SparkSession, root: str) -> DataFrame:

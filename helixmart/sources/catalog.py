@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LAYERS = ("raw", "staging", "intermediate", "marts", "checks")
 
@@ -68,3 +69,34 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, layer: str, roo
     else:
         point_table(spark, full_name, location, df.schema)
     return full_name
+
+
+#: Tables that are merged into are split by a hash of their key into so many parts.
+PARTS = 64
+PART = "part"
+
+
+def part_of(*key: str, parts: int = PARTS) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int").alias(PART)
+
+
+def publish_parts(spark: SparkSession, df: DataFrame, name: str, layer: str, root: str, key: list[str]) -> str:
+    """Publish ``df`` as a table split by a hash of ``key``, so that ``replace_parts`` can renew parts of it."""
+    parted = df.select("*", part_of(*key)).hint("rebalance", PART)
+    return publish_table(spark, parted, name, layer, root, partition_by=[PART])
+
+
+def replace_parts(spark: SparkSession, df: DataFrame, table: str, root: str) -> list[int]:
+    """Replace those parts of ``table`` that ``df`` has rows of (with their ``part``); returns their numbers.
+
+    The new rows go to a folder of their own and each part is then pointed there.
+    All other parts keep their files, and the replaced files stay for older readers.
+    """
+    location = f"{root}/{table.replace('.', '/')}/version={uuid.uuid4().hex[:12]}"
+    df.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(location)
+    parts = sorted(r[0] for r in spark.read.schema(df.schema).parquet(location).select(PART).distinct().collect())
+    for part in parts:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({PART} = {part})")
+        spark.sql(f"ALTER TABLE {table} PARTITION ({PART} = {part}) SET LOCATION '{location}/{PART}={part}'")
+    spark.catalog.refreshTable(table)
+    return parts

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helixmart import jobs
 from helixmart.plans import evidence as evidence_ops
 from helixmart.plans import marts
-from helixmart.sources import loaders
+from helixmart.sources import catalog, loaders
 
 from conftest import assert_same_rows, data_dir, spark_rows
 
@@ -54,18 +54,22 @@ def test_conversion_rules(spark):
     assert got["g"] == (0.3, "2020-05-06", None)
 
 
+def merge(table, delivery):
+    return evidence_ops.evidence_upsert(table, evidence_ops.changed_versions(table, delivery))
+
+
 def test_upsert_rules_and_rerun(spark, folder):
     evidence = spark.read.parquet(f"{folder}/evidence.parquet")
     delivery = spark.read.parquet(f"{folder}/evidence_delivery.parquet")
     base = evidence_ops.evidence_table(evidence)
-    once = evidence_ops.evidence_upsert(base, delivery).cache()
+    once = merge(base, delivery).cache()
     ids = evidence.select("id").union(loaders.typed_rows(delivery).select("id")).distinct().count()
     assert once.count() == ids == once.select("id").distinct().count()
     accepted = evidence_ops.accepted_delivery(delivery)
     delivered = once.join(accepted.select("id"), "id", "left_semi")
     assert delivered.where(F.col("origin") == "evidence").count() == 0
     assert once.join(accepted.select("id"), "id", "left_anti").where(F.col("origin") != "evidence").count() == 0
-    twice = evidence_ops.evidence_upsert(once, delivery)
+    twice = merge(once, delivery)
     a, cols = spark_rows(once)
     b, _ = spark_rows(twice.select(*cols))
     assert_same_rows(b, a)
@@ -75,7 +79,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, folder):
     refreshed = jobs.incremental_mart_refresh(spark, folder).drop("processed_at")
     evidence = spark.read.parquet(f"{folder}/evidence.parquet")
     delivery = spark.read.parquet(f"{folder}/evidence_delivery.parquet")
-    merged = evidence_ops.evidence_upsert(evidence_ops.evidence_table(evidence), delivery)
+    merged = merge(evidence_ops.evidence_table(evidence), delivery)
     s = jobs.staged(spark, folder)
     pairs = marts.enrich_associations(s["associations"], s["targets"], s["diseases"])
     full = marts.association_mart(pairs, merged).drop("processed_at")
@@ -84,11 +88,47 @@ def test_incremental_refresh_equals_full_rebuild(spark, folder):
     assert_same_rows(a, b)
 
 
+def part_files(spark, table):
+    """The files of each part of a table."""
+    files = {}
+    for row in spark.table(table).select("part", F.col("_metadata.file_path").alias("file")).distinct().collect():
+        files.setdefault(row.part, set()).add(row.file)
+    return files
+
+
+def test_merges_leave_untouched_parts_alone(spark, folder, tmp_path):
+    evidence = spark.read.parquet(f"{folder}/evidence.parquet").where("targetId IS NOT NULL AND diseaseId IS NOT NULL")
+    s = jobs.staged(spark, folder)
+    pairs = marts.enrich_associations(s["associations"], s["targets"], s["diseases"])
+    table = catalog.publish_parts(spark, evidence_ops.evidence_table(evidence), "parted_evidence", "intermediate", str(tmp_path), ["id"])
+    mart = catalog.publish_parts(spark, marts.association_mart(pairs, spark.table(table)), "parted_mart", "marts", str(tmp_path),
+                                 ["target_id", "disease_id"])
+    known = pairs.dropna(subset=["target_id", "disease_id"]).first()
+    # Made-up corrections: one known item moves to a known pair, one item is new.
+    item = evidence.first()
+    rows = [(item.id, known.target_id, known.disease_id, "0.9"), ("new", known.target_id, known.disease_id, "0.8")]
+    delivery = spark.createDataFrame(rows, "ID string, TARGETID string, DISEASEID string, SCORE string").withColumn(
+        "updatedAt", F.timestamp_seconds(F.lit(0)))
+    before = part_files(spark, table), part_files(spark, mart)
+    changes = jobs.merge_delivery(spark, table, delivery, str(tmp_path))
+    jobs.refresh_mart(spark, mart, pairs, spark.table(table), evidence_ops.touched_pairs(changes), str(tmp_path))
+    after = part_files(spark, table), part_files(spark, mart)
+    assert [{part for part in new if new[part] != old.get(part)} for old, new in zip(before, after, strict=True)] == [
+        {r[0] for r in keys.select(catalog.part_of(*names)).collect()} for keys, names in (
+            (delivery.select(F.col("ID").alias("id")), ["id"]),
+            (evidence_ops.touched_pairs(changes), ["target_id", "disease_id"]))]
+    full = marts.association_mart(pairs, spark.table(table)).drop("processed_at")
+    refreshed = spark.table(mart).select(full.columns)
+    assert_same_rows(spark_rows(refreshed)[0], spark_rows(full)[0])
+    assert jobs.merge_delivery(spark, table, delivery, str(tmp_path)).isEmpty()
+    assert part_files(spark, table) == after[0]
+
+
 def test_touched_pairs_cover_every_changed_pair(spark, folder):
     evidence = spark.read.parquet(f"{folder}/evidence.parquet")
     delivery = spark.read.parquet(f"{folder}/evidence_delivery.parquet")
     before = evidence_ops.evidence_table(evidence)
-    after = evidence_ops.evidence_upsert(before, delivery)
+    after = merge(before, delivery)
     cols = ["target_id", "disease_id", "datasource", "score", "date"]
     b = before.select("id", *[F.col(c).alias(f"b_{c}") for c in cols])
     a = after.select("id", *[F.col(c).alias(f"a_{c}") for c in cols])
@@ -99,7 +139,7 @@ def test_touched_pairs_cover_every_changed_pair(spark, folder):
     diff = j.where(~same)
     changed = diff.select(F.col("b_target_id").alias("target_id"), F.col("b_disease_id").alias("disease_id")) \
         .unionByName(diff.select(F.col("a_target_id").alias("target_id"), F.col("a_disease_id").alias("disease_id")))
-    touched = evidence_ops.touched_pairs(before, delivery)
+    touched = evidence_ops.touched_pairs(evidence_ops.changed_versions(before, delivery))
     assert changed.join(touched, ["target_id", "disease_id"], "left_anti") \
         .where(F.col("target_id").isNotNull() & F.col("disease_id").isNotNull()).count() == 0
 
