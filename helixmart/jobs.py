@@ -19,10 +19,10 @@ from helixmart.operators.joins import maybe_broadcast
 from helixmart.operators.ranking import filter_ilike, filter_threshold, sort_desc, top_k
 from helixmart.operators.summary import PAIR
 from helixmart.operators.summary import evidence_summary as summarize_evidence
-from helixmart.plans import (approximate, enrichment, freshness, genome, lookup, marts, network, ontology, prediction,
-                             profiles, quality, rankings, releases, scoring, staging)
+from helixmart.plans import (approximate, drugs, enrichment, freshness, genome, lookup, mapping, marts, network, ontology,
+                             prediction, profiles, quality, rankings, releases, scoring, staging)
 from helixmart.plans import evidence as evidence_ops
-from helixmart.sources import loaders, raw_landing, versions
+from helixmart.sources import file_sync, loaders, raw_landing, versions
 from helixmart.sources import release as release_ops
 from helixmart.streaming import jobs as streams
 from helixmart.session import DEFAULT_CONF, apply_job_settings, cut_lineage, new_run_folder
@@ -405,6 +405,22 @@ def score_associations(spark: SparkSession, root: str) -> DataFrame:
     return scoring.score_associations(*_raw(spark, root, "evidence", "diseases"))
 
 
+def association_score_history(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.association_score_history(read_raw(spark, root, "evidence"))
+
+
+def drug_repurposing_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return drugs.drug_repurposing_candidates(*_raw(spark, root, "evidence", "associations"))
+
+
+def genetic_support_by_phase(spark: SparkSession, root: str) -> DataFrame:
+    return drugs.genetic_support_by_phase(*_raw(spark, root, "evidence", "diseases"))
+
+
+def map_source_diseases(spark: SparkSession, root: str) -> DataFrame:
+    return mapping.map_source_diseases(*_raw(spark, root, "evidence_unmapped", "diseases"))
+
+
 def variant_nearest_genes(spark: SparkSession, root: str) -> DataFrame:
     return genome.variant_nearest_genes(*_raw(spark, root, "evidence", "targets"))
 
@@ -450,6 +466,25 @@ def evidence_upsert(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(table).drop(catalog.PART)
 
 
+def evidence_history(spark: SparkSession, root: str) -> DataFrame:
+    """Publish all versions of the evidence with the time in which each was valid."""
+    every = evidence_ops.evidence_versions(*_raw(spark, root, "evidence", "evidence_delivery"))
+    return spark.table(catalog.publish_table(spark, evidence_ops.evidence_history(every), "evidence_history",
+                                             "intermediate", new_run_folder(spark, "evidence-history")))
+
+
+def sync_delivery_files(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the rows held after all rounds of delivered files, and the files that were incomplete.
+
+    The table is replaced as a whole, so no reader and no stopped run sees a file half replaced.
+    """
+    out = new_run_folder(spark, "sync-files")
+    files, manifest = _raw(spark, root, "delivery_files", "delivery_manifest")
+    announced = cut_lineage(file_sync.announced_files(files, manifest))
+    catalog.publish_table(spark, announced.where("NOT complete"), "incomplete_files", "checks", out)
+    return spark.table(catalog.publish_table(spark, file_sync.held_rows(files, announced), "delivered_evidence", "intermediate", out))
+
+
 def refresh_mart(spark: SparkSession, table: str, pairs: DataFrame, evidence: DataFrame, touched: DataFrame,
                  out_root: str) -> None:
     """Recompute the mart rows of ``touched`` pairs; only the parts of the mart that hold them are written."""

@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from helixmart.operators.summary import PAIR
+
 #: The sum of 1/k^2 over all k: the bound of the weighted sum for scores up to 1.
 WHOLE = math.pi ** 2 / 6
 #: Sums of 1/k^2 for few terms; from there on the series below is exact to the last digit.
@@ -41,6 +43,20 @@ def rank_weighted(scores: DataFrame, keys: list[str]) -> DataFrame:
                 sum_of_weights(F.col("before") + F.col("n")) - sum_of_weights(F.col("before")))) / WHOLE).alias("h")))
 
 
+def over_sources(by_source: DataFrame, keys: list[str]) -> DataFrame:
+    """The weighted sum ``score`` over the ``h`` of each group's sources, and the number of ``sources``."""
+    ranked = F.sort_array(F.collect_list("h"), asc=False)  # as many as there are sources
+    total = F.aggregate(F.transform(ranked, lambda h, at: h / ((at + 1) * (at + 1))), F.lit(0.0), lambda a, b: a + b) / WHOLE
+    return by_source.groupBy(*keys).agg(total.alias("score"), F.count(F.lit(1)).alias("sources"))
+
+
+def scored_items(evidence: DataFrame) -> DataFrame:
+    """Each evidence id once, with gene, disease, source, score and date, where the first two and the score are known."""
+    return (evidence.where(F.col("targetId").isNotNull() & F.col("diseaseId").isNotNull() & F.col("score").isNotNull())
+            .select("id", F.col("targetId").alias("target_id"), F.col("diseaseId").alias("disease_id"),
+                    F.col("sourceId").alias("source"), "score", "date").dropDuplicates(["id"]))
+
+
 def reached_diseases(diseases: DataFrame) -> DataFrame:
     """Per disease id, the ids that its evidence counts for: the carried ancestors of all its rows."""
     return (diseases.where(F.col("id").isNotNull()).select(F.col("id").alias("disease_id"), F.explode("ancestors").alias("above"))
@@ -54,9 +70,7 @@ def score_associations(evidence: DataFrame, diseases: DataFrame) -> DataFrame:
     ``direct_score`` rests on the evidence that names the disease (null without
     any), ``indirect_score`` also on that of its descendants.  Both combine the scores of each source first, then the sources.
     """
-    items = (evidence.where(F.col("targetId").isNotNull() & F.col("diseaseId").isNotNull() & F.col("score").isNotNull())
-             .select("id", F.col("targetId").alias("target_id"), F.col("diseaseId").alias("disease_id"),
-                     F.col("sourceId").alias("source"), "score").dropDuplicates(["id"]))
+    items = scored_items(evidence)
     counted = items.groupBy("target_id", "disease_id", "source", "score").agg(F.count(F.lit(1)).alias("n"))
     # The disease itself is reached twice: by its own evidence alone, and by all.
     own = [F.struct(F.col("disease_id").alias("id"), F.lit(direct).alias("direct")) for direct in (True, False)]
@@ -66,15 +80,28 @@ def score_associations(evidence: DataFrame, diseases: DataFrame) -> DataFrame:
                .withColumn("reached", F.explode(F.concat(F.array(*own), above)))
                .groupBy("target_id", F.col("reached.id").alias("disease_id"), F.col("reached.direct").alias("direct"), "source", "score")
                .agg(F.sum("n").alias("n")))
-    pair = ["target_id", "disease_id", "direct"]
-    by_source = rank_weighted(reached, [*pair, "source"])
-    # A pair has as many entries here as there are sources.
-    ranked = F.sort_array(F.collect_list("h"), asc=False)
-    total = F.aggregate(F.transform(ranked, lambda h, at: h / ((at + 1) * (at + 1))), F.lit(0.0), lambda a, b: a + b) / WHOLE
-    scored = by_source.groupBy(*pair).agg(total.alias("score"), F.count(F.lit(1)).alias("sources"))
+    scored = over_sources(rank_weighted(reached, [*PAIR, "direct", "source"]), [*PAIR, "direct"])
     direct, indirect = F.max(F.when(F.col("direct"), F.col("score"))), F.max(F.when(~F.col("direct"), F.col("score")))
     return (scored.groupBy("target_id", "disease_id")
             .agg(direct.alias("direct_score"), F.least(indirect, F.lit(1.0)).alias("indirect_score"),
                  F.max(F.when(~F.col("direct"), F.col("sources"))).alias("sources"))
             # Sums of the same scores may differ in the last digit.
             .withColumn("direct_score", F.when(F.col("direct_score").isNotNull(), F.least("direct_score", "indirect_score"))))
+
+
+def association_score_history(evidence: DataFrame) -> DataFrame:
+    """For each pair and year with new evidence: its score, evidence items and sources up to then.
+
+    Undated evidence is left out.  Scores are counted by year before each count is carried on to the pair's later years.
+    """
+    counted = (scored_items(evidence).where(F.col("date").isNotNull())
+               .groupBy(*PAIR, "source", F.year("date").alias("since"), "score").agg(F.count(F.lit(1)).alias("n")))
+    years = counted.groupBy(*PAIR).agg(F.collect_set("since").alias("years"))
+    so_far = (counted.join(years, list(PAIR)).withColumn("year", F.explode("years")).where(F.col("year") >= F.col("since"))
+              .groupBy(*PAIR, "year", "source", "score").agg(F.sum("n").alias("n")))
+    keys = [*PAIR, "year"]
+    items = so_far.groupBy(*keys).agg(F.sum("n").alias("evidence_items"))
+    # More evidence never lowers a score; a sum in another order might, in its last digit.
+    past = Window.partitionBy(*PAIR).orderBy("year")
+    return (over_sources(rank_weighted(so_far, [*keys, "source"]), keys).join(items, keys)
+            .select(*keys, F.least(F.max("score").over(past), F.lit(1.0)).alias("score"), "evidence_items", "sources"))
