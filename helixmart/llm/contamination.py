@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixmart.llm.shingles import SHINGLE_WORDS, Words, hash_shingles, hash_words, mix, slices
+from helixmart.llm.workers import task
 from helixmart.operators.joins import maybe_broadcast
 from helixmart.session import cut_lineage
 
@@ -89,16 +90,20 @@ class ItemsOfLength:
 
 
 class BenchmarkIndex:
-    """The items to look for, by length.  Items under five words are too short to tell and left out."""
+    """The items to look for, by length.  Items of fewer words than a shingle are found where they stand word for word."""
 
     def __init__(self, ids: list[int], texts: list[str | None], min_similarity: float):
         self.min_similarity = min_similarity
         words = hash_words(pa.array(texts, pa.string()))
         shingles = hash_shingles(words)
         by_length: dict[int, list[int]] = {}
+        self.short: dict[int, dict[int, list[int]]] = {}
         for i, count in enumerate(words.counts.tolist()):
             if count >= SHINGLE_WORDS:
                 by_length.setdefault(count, []).append(i)
+            elif count:
+                run = int(shingles.hashes[shingles.first[i]])
+                self.short.setdefault(count, {}).setdefault(run, []).append(ids[i])
         self.by_length = {
             count: ItemsOfLength(
                 [ids[i] for i in of], [shingles.hashes[shingles.first[i]:shingles.first[i + 1]] for i in of],
@@ -112,6 +117,7 @@ class BenchmarkIndex:
 
     def search(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
         """(text, item, first word, words, similarity) of the best window of each text and item."""
+        yield from self._search_short(words)
         shingles = hash_shingles(words)
         known = np.flatnonzero(self.maybe[shingles.hashes >> np.uint64(42)])
         known = known[np.isin(shingles.hashes[known], self.shingles)]
@@ -123,6 +129,18 @@ class BenchmarkIndex:
             best = self._search_text(words.hashes[words.first[text]:words.first[text + 1]], own)
             yield from ((text, *found) for found in best)
 
+    def _search_short(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
+        for count, items in self.short.items():
+            runs = hash_shingles(words, count)
+            found = np.flatnonzero(np.isin(runs.hashes, np.array(list(items), np.uint64)))
+            texts = np.searchsorted(runs.first, found, "right") - 1
+            seen = set()
+            for at, text in zip(found.tolist(), texts.tolist(), strict=True):
+                for item in items[int(runs.hashes[at])]:
+                    if (text, item) not in seen:
+                        seen.add((text, item))
+                        yield text, item, at - int(runs.first[text]), count, 1.0
+
     def _search_text(self, words: np.ndarray, shingles: np.ndarray) -> list[tuple[int, int, int, float]]:
         known = np.concatenate([[0], np.cumsum(np.isin(shingles, self.shingles))])
         votes = None
@@ -165,6 +183,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
         sent = docs.sparkSession.sparkContext.broadcast((ids, texts))
         held: list[BenchmarkIndex] = []
 
+        @task
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if not held:
@@ -190,6 +209,9 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold an item of ``benchmark``; rows without an id are kept."""
-    found = find_items(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(maybe_broadcast(cut_lineage(found)), F.col("doc_id") == F.col("found_id"), "left_anti")
+    """``docs`` without those that hold an item of ``benchmark``.
+
+    Rows without an id, and null or empty texts, are kept.
+    """
+    found = maybe_broadcast(cut_lineage(find_items(docs, benchmark).select("doc_id").distinct()))
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixmart.llm.shingles import Words, hash_shingles, hash_words, mix, slices
+from helixmart.llm.workers import task
 from helixmart.operators.graph import connected_components, undirected_edges
 from helixmart.operators.joins import maybe_broadcast
 from helixmart.session import cut_lineage
@@ -88,6 +89,7 @@ def text_nodes(words: Words) -> np.ndarray:
 
 def describe_texts(docs: DataFrame) -> DataFrame:
     """doc_id, node (null without words) and the hashed bands of each text."""
+    @task
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -107,6 +109,7 @@ def describe_texts(docs: DataFrame) -> DataFrame:
 
 def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """node and text of each of ``nodes`` (node, doc_id): the text, of those with that id, which has that name."""
+    @task
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -120,6 +123,7 @@ def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """Those of ``pairs`` (src, dst: nodes) whose texts are similar enough."""
+    @task
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for half in slices(batch, "src_text"):
@@ -247,9 +251,8 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     Rows that repeat both id and text are kept once; rows without an id are all kept.
     """
     groups = cut_lineage(group_near_duplicates(docs))
-    gone = groups.where("doc_id != class_id").select(F.col("doc_id").alias("gone_id")).distinct()
-    twice = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("twice_id")).count().where("count > 1")
-    kept = docs.join(maybe_broadcast(gone), F.col("doc_id") == F.col("gone_id"), "left_anti")
-    twice = maybe_broadcast(twice.select("twice_id"))
-    repeated = kept.join(twice, F.col("doc_id") == F.col("twice_id"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(twice, F.col("doc_id") == F.col("twice_id"), "left_anti").unionByName(repeated)
+    gone = groups.where("doc_id != class_id").select("doc_id").distinct()
+    twice = maybe_broadcast(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    kept = docs.join(maybe_broadcast(gone), "doc_id", "left_anti")
+    repeated = kept.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(twice, "doc_id", "left_anti").unionByName(repeated).select(docs.columns)

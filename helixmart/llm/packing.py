@@ -14,11 +14,12 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixmart.llm.encoding import text_encoder
 from helixmart.llm.positions import number_rows
+from helixmart.llm.workers import task
 from helixmart.session import cut_lineage
 
 SEQUENCE_TOKENS = 2048
@@ -33,19 +34,22 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
     """Tokenize ``docs`` (doc_id, text) and cut each into pieces of at most ``capacity`` tokens.
 
     Every document ends with ``end_id``; a null or empty text is that id alone.
-    ``ids`` holds a piece's tokens, each as four bytes, the lowest first.
+    ``ids`` holds a piece's tokens, the lowest byte first: two bytes for each if the
+    vocabulary fits, else four.
     """
+    @task
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
-        end = end_id.to_bytes(4, "little")
+        size = encoder.id_bytes
+        end = end_id.to_bytes(size, "little")
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 ids = encoder.encode(text) + end
-                tokens = len(ids) // 4
+                tokens = len(ids) // size
                 for start in range(0, tokens, capacity):
-                    piece = ids[4 * start:4 * (start + capacity)]
-                    rows.append((doc_id, start, len(piece) // 4, piece, tokens))
+                    piece = ids[size * start:size * (start + capacity)]
+                    rows.append((doc_id, start, len(piece) // size, piece, tokens))
             names = ["doc_id", "start", "length", "ids", "doc_tokens"]
             columns = list(zip(*rows, strict=True)) or [[]] * len(names)
             yield pa.RecordBatch.from_arrays(
@@ -120,15 +124,20 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
     """Pack all ``docs`` (doc_id, text; other columns are ignored): one row for each piece.
 
     ``start`` and ``length`` give the piece within its document's ``doc_tokens``
-    ids, ``ids`` holds the piece's own (four bytes each, the lowest first),
+    ids, ``ids`` holds the piece's own (see ``cut_documents``),
     ``sequence_id`` and ``offset`` say where it lies.  Repeated rows are packed as often as they come; a null or empty text
     is its end id alone; an empty table gives no rows.
     """
     return pack_pieces(cut_lineage(cut_documents(docs, tokenizer_path, end_id, capacity)), capacity)
 
 
+def four_bytes(ids: str) -> Column:
+    """Two-byte ids as four bytes each."""
+    return F.unhex(F.regexp_replace(F.hex(ids), "(.{4})", "$10000"))
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, with a checksum in place of each piece's ids."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packed.select(*(F.crc32("ids").alias("ids_crc32") if c == "ids" else c for c in packed.columns))
+    return packed.select(*(F.crc32(four_bytes("ids")).alias("ids_crc32") if c == "ids" else c for c in packed.columns))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from helixmart.llm.encoding import text_encoder
 from helixmart.llm.wavelet import WaveletMatrix
+from helixmart.llm.workers import task
 from helixmart.session import new_run_folder
 
 END_ID = 2
@@ -31,10 +32,10 @@ SHARD_TOKENS = 4_000_000
 SHARD = pa.schema([
     ("part", pa.int64()), ("first_token", pa.int64()), ("n_tokens", pa.int64()),
     ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())),
-    ("zeros", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary())),
+    ("zeros", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary())), ("ones", pa.list_(pa.binary())),
 ])
 SHARD_DDL = ("part long, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
-             "zeros array<long>, planes array<binary>")
+             "zeros array<long>, planes array<binary>, ones array<binary>")
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID,
@@ -44,19 +45,21 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     Each document ends with ``end_id``; a null or empty text is that id alone.
     Documents without a ``doc_id`` come first, repeated rows next to each other.
     """
+    @task
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
         width = max(encoder.tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id).bit_length()
-        end, part, first = end_id.to_bytes(4, "little"), TaskContext.get().partitionId(), 0
+        size = encoder.id_bytes
+        end, part, first = end_id.to_bytes(size, "little"), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         encoded: list[bytes] = []
         held = 0
 
         def shard() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(encoded), "<u4").astype(np.uint32 if width > 16 else np.uint16)
+            ids = np.frombuffer(b"".join(encoded), f"<u{size}")
             matrix = WaveletMatrix.build(ids, width)
-            row = [part, first, len(ids), doc_ids, [len(x) // 4 for x in encoded], matrix.zeros,
-                   [p.tobytes() for p in matrix.planes]]
+            row = [part, first, len(ids), doc_ids, [len(x) // size for x in encoded], matrix.zeros,
+                   [p.tobytes() for p in matrix.planes], [o.tobytes() for o in matrix.ones]]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, SHARD, strict=True)],
                                               schema=SHARD)
 
@@ -64,7 +67,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 encoded.append(encoder.encode(text.as_py()) + end)
                 doc_ids.append(doc_id)
-                held += len(encoded[-1]) // 4
+                held += len(encoded[-1]) // size
                 if held >= shard_tokens:
                     yield shard()
                     first, held, doc_ids, encoded = first + held, 0, [], []
@@ -93,11 +96,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_checksums(shards: DataFrame) -> DataFrame:
     """Per document of ``read_token_files``: doc_id, start, n_tokens and ids_crc32, from the decoded ids."""
+    @task
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 row = {name: batch[name][at].as_py() for name in batch.schema.names}
-                ids = WaveletMatrix.load(row["n_tokens"], row["planes"], row["zeros"]).values().astype("<u4")
+                ids = WaveletMatrix.load(row["n_tokens"], row["planes"], row["zeros"], row["ones"]).values().astype("<u4")
                 ends = np.cumsum(row["doc_tokens"])
                 starts = ends - row["doc_tokens"]
                 yield pa.RecordBatch.from_arrays([
@@ -106,7 +110,7 @@ def document_checksums(shards: DataFrame) -> DataFrame:
                     pa.array([zlib.crc32(ids[a:b]) for a, b in zip(starts, ends, strict=True)], pa.int64()),
                 ], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return (shards.select("start", "n_tokens", "doc_ids", "doc_tokens", "zeros", "planes")
+    return (shards.select("start", "n_tokens", "doc_ids", "doc_tokens", "zeros", "planes", "ones")
             .mapInArrow(check, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
@@ -114,11 +118,11 @@ def count_token(shards: DataFrame, token: int) -> DataFrame:
     """How often ``token`` occurs in each shard, read off the bit planes: start, n."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [WaveletMatrix.load(n.as_py(), p.as_py(), z.as_py()).rank(token, n.as_py())
-                     for n, p, z in zip(batch["n_tokens"], batch["planes"], batch["zeros"], strict=True)]
+            found = [WaveletMatrix.load(*(part.as_py() for part in parts)).rank(token, parts[0].as_py())
+                     for parts in zip(*(batch[c] for c in ("n_tokens", "planes", "zeros", "ones")), strict=True)]
             yield pa.RecordBatch.from_arrays([batch["start"], pa.array(found, pa.int64())], names=["start", "n"])
 
-    return shards.select("start", "n_tokens", "zeros", "planes").mapInArrow(count, "start long, n long")
+    return shards.select("start", "n_tokens", "zeros", "planes", "ones").mapInArrow(count, "start long, n long")
 
 
 def token_file_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,23 +31,24 @@ class WaveletMatrix:
         """The matrix of non-negative ``values`` under ``2 ** width``."""
         planes, zeros = [], []
         for bit in range(width - 1, -1, -1):
-            set_here = (values >> bit & 1).astype(bool)
+            set_here = values & values.dtype.type(1 << bit) != 0
             planes.append(np.packbits(set_here, bitorder="little"))
-            low = values[~set_here]
-            zeros.append(len(low))
-            values = np.concatenate([low, values[set_here]])
-        return cls.load(len(values), planes, zeros)
-
-    @classmethod
-    def load(cls, size: int, planes: list[bytes | np.ndarray], zeros: list[int]) -> WaveletMatrix:
-        """The matrix from what was stored of it; the counts of ones are taken anew."""
-        arrays = [np.frombuffer(p, np.uint8) for p in planes]
+            zeros.append(len(values) - int(np.count_nonzero(set_here)))
+            below = np.empty_like(values)
+            np.compress(~set_here, values, out=below[:zeros[-1]])
+            np.compress(set_here, values, out=below[zeros[-1]:])
+            values = below
         ones = []
-        for plane in arrays:
+        for plane in planes:
             blocks = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), BLOCK), dtype=np.int64) \
                 if len(plane) else np.zeros(0, np.int64)
             ones.append(np.concatenate([[0], np.cumsum(blocks)]))
-        return cls(size, arrays, list(zeros), ones)
+        return cls(len(values), planes, zeros, ones)
+
+    @classmethod
+    def load(cls, size: int, planes: list[bytes], zeros: list[int], ones: list[bytes]) -> WaveletMatrix:
+        """The matrix from what was stored of it; nothing is read or counted before it is asked for."""
+        return cls(size, [np.frombuffer(p, np.uint8) for p in planes], list(zeros), [np.frombuffer(o, np.int64) for o in ones])
 
     def values(self) -> np.ndarray:
         """The whole sequence."""

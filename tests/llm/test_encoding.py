@@ -20,5 +20,5 @@ def test_ids_equal_the_library(name):
     draw = random.Random(7)
     texts = ["", *("".join(draw.choices(PARTS, k=draw.randint(1, 14))) for _ in range(20_000))]
     for text, whole in zip(texts, encoder.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
-        assert encoder.encode(text) == np.array(whole.ids, "<u4").tobytes(), repr(text)
+        assert encoder.encode(text) == np.array(whole.ids, f"<u{encoder.id_bytes}").tobytes(), repr(text)
     assert encoder.encode(None) == b""

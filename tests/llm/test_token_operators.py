@@ -43,7 +43,9 @@ def test_packed_pieces_cover_every_document(spark, docs):
         ids = ids_bytes(tokenizer, text, packing.END_ID)
         expected.update((doc_id, s, ids[4 * s:4 * (s + 64)], len(ids) // 4)
                         for s in range(0, len(ids) // 4, 64))
-    assert Counter((p.doc_id, p.start, bytes(p.ids), p.doc_tokens) for p in pieces) == expected
+    widened = packing.pack_documents(docs, path, capacity=64).select("doc_id", "start", packing.four_bytes("ids").alias("ids"), "doc_tokens")
+    assert Counter((p.doc_id, p.start, bytes(p.ids), p.doc_tokens) for p in widened.collect()) == expected
+    assert sum(len(p.ids) for p in pieces) == 2 * sum(p.length for p in pieces)
     sequences = defaultdict(list)
     for p in pieces:
         sequences[p.sequence_id].append((p.offset, p.length))
@@ -75,7 +77,7 @@ def test_wavelet_matrix_answers_like_the_array():
     for size in (0, 1, 7, 511, 512, 513, 5000):
         values = draw.integers(0, 37, size).astype(np.uint16)
         built = WaveletMatrix.build(values, 6)
-        matrix = WaveletMatrix.load(size, [p.tobytes() for p in built.planes], built.zeros)
+        matrix = WaveletMatrix.load(size, [p.tobytes() for p in built.planes], built.zeros, [o.tobytes() for o in built.ones])
         assert (matrix.values() == values).all()
         for position in range(0, size, max(1, size // 50)):
             assert matrix.access(position) == values[position]
