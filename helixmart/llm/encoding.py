@@ -21,7 +21,7 @@ CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 #: What str.split() takes for white space and the tokenizers don't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
-#: Chunks that a worker remembers (some 150 MB); beyond that it forgets all and starts anew.
+#: Chunks that a worker remembers; beyond that it forgets all and starts anew.
 REMEMBERED_CHUNKS = 1_000_000
 
 #: Letters below this lower-case one by one and are in composed form.
@@ -46,7 +46,6 @@ class TextEncoder:
         self.id_bytes = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
         self.code = "H" if self.id_bytes == 2 else "I"
         self.known: dict[str, bytes] = {}
-        self.after_space: dict[str, bytes] = {}
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Plain words need no other step than these before the merges.
         probe = self.tokenizer.normalizer.normalize_str(" A") if self.tokenizer.normalizer else " A"
@@ -66,16 +65,7 @@ class TextEncoder:
         """The ids of ``text``; a null text has none."""
         if not text:
             return b""
-        if self.space and "  " not in text and text[-1] != " ":
-            # Single spaces belong to the words behind them, so the fastest split will do.
-            first, *words = text.split(" ")
-            ids = list(map(self.after_space.get, words))
-            if None in ids:
-                ids = [self._learn_word(word) if found is None else found for word, found in zip(words, ids, strict=True)]
-            return self._join(self.chunks(first)) + b"".join(ids)
-        return self._join(self.chunks(text))
-
-    def _join(self, chunks: list[str]) -> bytes:
+        chunks = self.chunks(text)
         ids = list(map(self.known.get, chunks))
         if None in ids:
             if len(self.known) > REMEMBERED_CHUNKS:
@@ -83,50 +73,23 @@ class TextEncoder:
             ids = [self._learn(chunk) if found is None else found for chunk, found in zip(chunks, ids, strict=True)]
         return b"".join(ids)
 
-    def _learn_word(self, word: str) -> bytes:
-        """The ids of a word behind a space; it may go on after other white space."""
-        if len(self.after_space) > REMEMBERED_CHUNKS:
-            self.after_space.clear()
-        letters = word.rstrip(",.")
-        if letters.isalpha() and max(letters) < PLAIN_LETTERS:
-            known = self.after_space.get(letters)
-            ids = known or self._encode_letters(letters, self.space)
-            if not known:
-                self.after_space[letters] = ids
-            if letters != word:
-                ids += self._learn(word[len(letters):])
-                if known:  # a word that comes again may come with the same mark again
-                    self.after_space[word] = ids
-            return ids
-        chunks = self.chunks(" " + word)
-        if len(chunks) > 1:
-            return self._join(chunks)
-        self.after_space[word] = ids = self._encode_chunk(chunks[0])
-        return ids
-
     def _learn(self, chunk: str) -> bytes:
         """The ids of a new chunk; a word's closing commas and stops are tokens of their own."""
         if found := self.known.get(chunk):
             return found
-        self.known[chunk] = ids = self._encode_chunk(chunk)
-        return ids
-
-    def _encode_chunk(self, chunk: str) -> bytes:
         word = chunk.rstrip(",.")
         if word != chunk and word[-1:].isalpha() and word[-1] < PLAIN_LETTERS:
-            known = self.after_space.get(word[1:]) if word[0] == " " else self.known.get(word)
-            return (known or self._encode_chunk(word)) + self._learn(chunk[len(word):])
-        letters = word.removeprefix(" ")
-        if letters.isalpha() and max(letters) < PLAIN_LETTERS:
-            return self._encode_letters(letters, self.space if word[0] == " " else "")
-        return array(self.code, self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
-
-    def _encode_letters(self, letters: str, start: str) -> bytes:
-        """The ids of plain letters, for which the merges are all there is to do."""
-        letters = letters.lower() if self.lower else letters
-        if not letters.isascii():
-            letters = letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        return array(self.code, [token.id for token in self.tokenizer.model.tokenize(start + letters)]).tobytes()
+            ids = (self.known.get(word) or self._learn(word)) + self._learn(chunk[len(word):])
+        elif (letters := word.removeprefix(" ")).isalpha() and max(letters) < PLAIN_LETTERS:
+            letters = letters.lower() if self.lower else letters
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            start = self.space if word[0] == " " else ""
+            ids = array(self.code, [token.id for token in self.tokenizer.model.tokenize(start + letters)]).tobytes()
+        else:
+            ids = array(self.code, self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+        self.known[chunk] = ids
+        return ids
 
 
 @kept_between_tasks

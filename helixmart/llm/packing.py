@@ -10,11 +10,13 @@ it.  Then each piece finds its place by its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixmart.llm.encoding import text_encoder
@@ -25,7 +27,7 @@ from helixmart.session import cut_lineage
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 
-PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
+PIECES = "doc_id long, start long, length long, ids binary, ids_crc32 long, doc_tokens long"
 PLACES = "length long, from_rank long, to_rank long, each long, from_sequence long, offset long"
 
 
@@ -35,7 +37,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
 
     Every document ends with ``end_id``; a null or empty text is that id alone.
     ``ids`` holds a piece's tokens, the lowest byte first: two bytes for each if the
-    vocabulary fits, else four.
+    vocabulary fits, else four.  ``ids_crc32`` is the checksum of these ids at four bytes each.
     """
     @task
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,10 +49,12 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 ids = encoder.encode(text) + end
                 tokens = len(ids) // size
+                wide = np.frombuffer(ids, f"<u{size}").astype("<u4").tobytes()
                 for start in range(0, tokens, capacity):
                     piece = ids[size * start:size * (start + capacity)]
-                    rows.append((doc_id, start, len(piece) // size, piece, tokens))
-            names = ["doc_id", "start", "length", "ids", "doc_tokens"]
+                    checksum = zlib.crc32(wide[4 * start:4 * (start + capacity)])
+                    rows.append((doc_id, start, len(piece) // size, piece, checksum, tokens))
+            names = ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens"]
             columns = list(zip(*rows, strict=True)) or [[]] * len(names)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.binary() if name == "ids" else pa.int64())
@@ -131,13 +135,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
     return pack_pieces(cut_lineage(cut_documents(docs, tokenizer_path, end_id, capacity)), capacity)
 
 
-def four_bytes(ids: str) -> Column:
-    """Two-byte ids as four bytes each."""
-    return F.unhex(F.regexp_replace(F.hex(ids), "(.{4})", "$10000"))
-
-
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens, with a checksum in place of each piece's ids."""
+    """All documents packed into sequences of 2048 tokens, the ids of each piece in the last column."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packed.select(*(F.crc32(four_bytes("ids")).alias("ids_crc32") if c == "ids" else c for c in packed.columns))
+    return packed.select(*[c for c in packed.columns if c != "ids"], "ids")

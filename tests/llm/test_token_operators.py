@@ -43,8 +43,11 @@ def test_packed_pieces_cover_every_document(spark, docs):
         ids = ids_bytes(tokenizer, text, packing.END_ID)
         expected.update((doc_id, s, ids[4 * s:4 * (s + 64)], len(ids) // 4)
                         for s in range(0, len(ids) // 4, 64))
-    widened = packing.pack_documents(docs, path, capacity=64).select("doc_id", "start", packing.four_bytes("ids").alias("ids"), "doc_tokens")
-    assert Counter((p.doc_id, p.start, bytes(p.ids), p.doc_tokens) for p in widened.collect()) == expected
+    def widened(ids):
+        return np.frombuffer(ids, "<u2").astype("<u4").tobytes()
+
+    assert Counter((p.doc_id, p.start, widened(p.ids), p.doc_tokens) for p in pieces) == expected
+    assert all(p.ids_crc32 == zlib.crc32(widened(p.ids)) for p in pieces)
     assert sum(len(p.ids) for p in pieces) == 2 * sum(p.length for p in pieces)
     sequences = defaultdict(list)
     for p in pieces:
