@@ -50,10 +50,15 @@ def staged(spark: SparkSession, root: str, processed_at=None) -> dict[str, DataF
     }
 
 
+def typed_models(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
+    """The typed columns of some staging models, without the raw rows and load times that marts don't read."""
+    return {name: staging.typed(read_raw(spark, root, name), versions.MODELS[name]) for name in names or versions.MODELS}
+
+
 def mart_of(spark: SparkSession, root: str, associations: str = "associations",
             processed_at=None, staged_models: dict | None = None) -> DataFrame:
     """The association mart of a release as a lazy plan (not published)."""
-    s = staged_models or staged(spark, root, processed_at)
+    s = staged_models or typed_models(spark, root)
     assoc = (s["associations"] if associations == "associations"
              else staging.stage_associations(read_raw(spark, root, associations), processed_at))
     return marts.mart_for_release(assoc, s["targets"], s["diseases"], s["evidence"], processed_at)
@@ -80,7 +85,7 @@ def stage_associations(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------------------- models
 
 def enrich_associations(spark: SparkSession, root: str) -> DataFrame:
-    s = staged(spark, root)
+    s = typed_models(spark, root, "associations", "targets", "diseases")
     return marts.enrich_associations(s["associations"], s["targets"], s["diseases"])
 
 
@@ -111,7 +116,7 @@ def build_mart(spark: SparkSession, root: str, out_root: str, version: str | Non
         missing.append(associations)
     if missing:
         raise FileNotFoundError(f"release at {root} lacks modelled datasets: {missing}")
-    s = staged(spark, root, processed_at)
+    s = typed_models(spark, root)
     checks = key_violations(s["targets"].select("id"), "id", "targets").unionByName(
         key_violations(s["diseases"].select("id"), "id", "diseases"))
     catalog.publish_table(spark, checks, "dimension_key_violations", "checks", out_root, version)
@@ -125,9 +130,8 @@ def build_association_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_invariant_checks(spark: SparkSession, root: str) -> DataFrame:
-    out = new_run_folder(spark, "mart-checks")
-    mart = spark.table(build_mart(spark, root, out))
-    return marts.mart_invariants(mart, read_raw(spark, root, "associations"))
+    """Check a mart built from the release; the published one stays as it is."""
+    return marts.mart_invariants(cut_lineage(mart_of(spark, root)), read_raw(spark, root, "associations"))
 
 
 def export_by_area(spark: SparkSession, mart: DataFrame, out_root: str, version: str | None = None) -> str:
@@ -152,11 +156,15 @@ def mart_by_therapeutic_area(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- end-user queries
 
-def with_evidence(spark: SparkSession, root: str, pairs: DataFrame) -> DataFrame:
-    """The mart rows of some enriched ``pairs``; only their evidence is aggregated."""
+def with_evidence(spark: SparkSession, root: str, pairs: DataFrame, few: bool = False) -> DataFrame:
+    """The mart rows of some enriched ``pairs``; only their evidence is aggregated.
+
+    ``few`` tells that a limit bounds the pairs, so that their size needs no check.
+    """
     pairs = cut_lineage(pairs)
-    wanted = maybe_broadcast(pairs.select("target_id", "disease_id").distinct())
-    evidence = staged(spark, root)["evidence"].join(wanted, ["target_id", "disease_id"], "left_semi")
+    wanted = pairs.select("target_id", "disease_id").distinct()
+    wanted = F.broadcast(wanted) if few else maybe_broadcast(wanted)
+    evidence = staging.typed(read_raw(spark, root, "evidence"), staging.EVIDENCE_FIELDS).join(wanted, ["target_id", "disease_id"], "left_semi")
     return marts.association_mart(pairs, evidence)
 
 
@@ -164,7 +172,7 @@ def top_associations(spark: SparkSession, root: str, min_score: float = 0.7, k:
     """The k strongest associations above ``min_score`` with symbol, disease and evidence count."""
     ties = ("target_id", "disease_id", "target_symbol", "disease_name")
     strong = filter_threshold(enrich_associations(spark, root), "association_score", min_score)
-    best = with_evidence(spark, root, top_k(strong, "association_score", k, *ties))
+    best = with_evidence(spark, root, top_k(strong, "association_score", k, *ties), few=True)
     return top_k(best, "association_score", k, *ties).select("target_symbol", "disease_name", "association_score", "evidence_count")
 
 

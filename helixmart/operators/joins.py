@@ -1,11 +1,10 @@
 """Joins against dimension tables with a checked broadcast.
 
-A dimension side is broadcast only after it is proven small: a distributed
-count of its rows and encoded bytes proves the bound before the hint is given.
-The optimizer's own estimate is not asked: it grows with the files that a small
-aggregate was made from.  Otherwise the join stays a shuffle join
-and adaptive execution splits skewed fact partitions.  The probe scans only
-the (pruned, filtered) dimension side, never the fact side.
+Spark broadcasts a side by itself where it estimates it below its own threshold.
+Estimates grow with the files behind a side, so a larger one may still be
+small: it is broadcast if a distributed count of its rows and encoded bytes
+proves it.  Otherwise the join stays a shuffle join and adaptive execution splits
+skewed fact partitions.  The count scans only the (pruned, filtered) dimension side.
 """
 
 from __future__ import annotations
@@ -28,10 +27,19 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     return probe["n"] <= max_rows and probe["bytes"] <= max_bytes
 
 
+def estimated_small(df: DataFrame) -> bool:
+    """True if Spark's own estimate lets it broadcast ``df`` without a hint."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    try:
+        return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    except ValueError:  # joins multiply estimates, up to more digits than Python reads
+        return False
+
+
 def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                     max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``df`` with a broadcast hint if it passes ``fits_broadcast``, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
+    """``df`` with a broadcast hint if it needs one and passes ``fits_broadcast``, else unchanged."""
+    return F.broadcast(df) if not estimated_small(df) and fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",

@@ -41,19 +41,27 @@ def approx_targets_per_disease(evidence: DataFrame, log_buckets: int = 14) -> Da
             .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("targetId", F.lit(log_buckets))), F.lit(0)).cast("double").alias("approx_targets")))
 
 
+#: Copies of a row that are numbered at once.
+NUMBERED_COPIES = 10_000
+
+
 def evidence_stratified_sample(evidence: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Keep each row of a known source with probability ``fraction``; every source keeps at least one.
 
     Sources that drew no row contribute their row with the smallest draw, found
     with a partial ``min_by`` aggregation, so no source's rows are gathered.
-    A row's draw comes from its id and the seed, so the same seed gives the same
-    sample however the input is read.
+    A row's draw comes from its id, its number among its copies and the seed, so copies
+    are drawn independently and the same seed gives the same sample however the input is read.
     """
-    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    drawn = (evidence.where(F.col("datasourceId").isNotNull())
-             .select("id", F.col("datasourceId").alias("datasource"), F.col("targetId").alias("target_id"),
-                     F.col("diseaseId").alias("disease_id"), "score", draw.alias("u")))
     cols = ["id", "datasource", "target_id", "disease_id", "score"]
+    counted = (evidence.where(F.col("datasourceId").isNotNull())
+               .groupBy("id", F.col("datasourceId").alias("datasource"), F.col("targetId").alias("target_id"),
+                        F.col("diseaseId").alias("disease_id"), "score").agg(F.count(F.lit(1)).alias("n")))
+    # Numbered in runs, so that no list grows with the number of copies.
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(NUMBERED_COPIES).cast("long"))))
+    copies = runs.withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + NUMBERED_COPIES, "n") - 1)))
+    draw = F.pmod(F.xxhash64("id", "copy", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    drawn = copies.select(*cols, draw.alias("u"))
     kept = drawn.where(F.col("u") < fraction).select(*cols)
     fallback = (drawn.groupBy("datasource")
                 .agg(F.min_by(F.struct(*cols), F.col("u")).alias("r"), F.min("u").alias("u"))

@@ -104,3 +104,11 @@ def test_score_model_on_release(spark, folder):
     assert {r.datasource for r in rows} == {e["datasourceId"] for e in evidence(folder) if e["datasourceId"]}
     assert all(r.weight == r.weight for r in rows)
     assert model.where(F.col("pairs") < 0).count() == 0
+
+
+def test_copies_are_drawn_independently(spark):
+    # Made-up evidence: 200 items of 500 copies each, so one draw for each item would keep whole groups.
+    rows = spark.range(100_000).select((F.col("id") % 200).cast("string").alias("id"), F.lit("eva").alias("datasourceId"),
+                                       F.lit("T").alias("targetId"), F.lit("D").alias("diseaseId"), F.lit(0.5).alias("score"))
+    for seed in range(3):
+        assert abs(approximate.evidence_stratified_sample(rows, seed=seed).count() - 1000) <= 4 * 1000 ** 0.5
