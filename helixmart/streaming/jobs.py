@@ -1,7 +1,7 @@
 """Streaming maintenance of evidence tables with Structured Streaming.
 
 Every query reads Parquet deliveries as a file stream (files in arrival
-order, ``maxFilesPerTrigger`` per micro-batch), keeps its progress and state
+order, a number of files or bytes per micro-batch), keeps its progress and state
 in a checkpoint under the shared work folder, and can be stopped and
 restarted at any point: the checkpoint replays an unfinished batch, and sinks
 are idempotent per batch id.  ``run_available`` processes everything present
@@ -13,13 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helixmart.sources.tables import is_file
 from helixmart.streaming.changelog import batch_writer, compact, read_latest
 
 
-def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files under the folder ``path`` (or the one file ``path``) as a stream of rows."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet"):
+#: Files are read together up to this size, so that many small ones do not cost a micro-batch each.
+BATCH_BYTES = 64 * 1024 * 1024
+
+
+def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files under the folder ``path`` (or the one file ``path``) as a stream of rows.
+
+    Without ``files_per_batch``, a micro-batch takes files of about ``BATCH_BYTES``.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
+    if is_file(spark, path):  # a folder may be named like a file
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -43,7 +52,7 @@ def evidence_summary_stream(events: DataFrame) -> DataFrame:
 
 
 def streaming_evidence_summary(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Maintain the per-pair evidence summary from an evidence stream; return the table."""
     events = file_stream(spark, source, schema, files_per_batch)
     agg = evidence_summary_stream(events.select("targetId", "diseaseId", "datasourceId", "score"))
@@ -56,7 +65,7 @@ def streaming_evidence_summary(spark: SparkSession, source: str, schema, out: st
 
 
 def streaming_evidence_dedup(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = None) -> DataFrame:
     """Append each evidence id once to a Parquet table, across batches and restarts."""
     events = file_stream(spark, source, schema, files_per_batch)
     first = events.select("id", F.col("sourceId").alias("source_id"), F.col("targetId").alias("target_id"),
@@ -67,7 +76,7 @@ def streaming_evidence_dedup(spark: SparkSession, source: str, schema, out: str,
 
 
 def streaming_delivery_upsert(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
-                              files_per_batch: int = 1) -> DataFrame:
+                              files_per_batch: int | None = None) -> DataFrame:
     """Keep, per delivered id, the version with the greatest ``updatedAt`` seen so far."""
     events = file_stream(spark, source, schema, files_per_batch)
     newest = (events.groupBy("ID")
@@ -80,7 +89,7 @@ def streaming_delivery_upsert(spark: SparkSession, source: str, schema, out: str
 
 
 def streaming_daily_delivery_counts(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
-                                    files_per_batch: int = 1) -> DataFrame:
+                                    files_per_batch: int | None = None) -> DataFrame:
     """Delivered rows per UTC day of update and source; late rows correct their own day.
 
     No watermark: the state holds one count per (day, source), which grows

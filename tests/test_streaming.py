@@ -136,3 +136,21 @@ def test_compaction_keeps_newest_per_key(spark):
     write(spark.createDataFrame(updates[4], "k string, v long"), 4)  # a replayed batch
     got = {r.k: r.v for r in read_latest(spark, path, ["k"]).collect()}
     assert got == {"a": 5, "b": 3, "c": 1, "d": 1}
+
+
+def named_like_a_file(df):
+    """``df`` as two files in a folder whose name ends like a file's."""
+    folder = f"{tempfile.mkdtemp(prefix='helixmart-stream-')}/delivered.parquet"
+    df.repartition(2).write.parquet(folder)
+    return folder, df.schema, f"{folder}-table", f"{folder}-checkpoint"
+
+
+def made_up_delivery(spark):
+    return spark.sql("""SELECT ID, SOURCEID, Score, 'T1' AS TARGETID, 'D1' AS DiseaseId, CAST(at AS timestamp) AS updatedAt
+                        FROM VALUES ('a', 's', '0.1', '2026-07-01 10:00:00'), ('a', 's', '0.2', '2026-07-02 10:00:00'),
+                                    ('b', 's', '0.3', '2026-07-02 11:00:00') AS t(ID, SOURCEID, Score, at)""")
+
+
+def test_daily_counts_of_a_folder_named_like_a_file(spark):
+    got = streams.streaming_daily_delivery_counts(spark, *named_like_a_file(made_up_delivery(spark)))
+    assert sorted((str(r.day), r.source, r.rows) for r in got.collect()) == [("2026-07-01", "s", 1), ("2026-07-02", "s", 2)]
