@@ -154,3 +154,8 @@ def made_up_delivery(spark):
 def test_daily_counts_of_a_folder_named_like_a_file(spark):
     got = streams.streaming_daily_delivery_counts(spark, *named_like_a_file(made_up_delivery(spark)))
     assert sorted((str(r.day), r.source, r.rows) for r in got.collect()) == [("2026-07-01", "s", 1), ("2026-07-02", "s", 2)]
+
+
+def test_upsert_from_a_folder_named_like_a_file(spark):
+    got = streams.streaming_delivery_upsert(spark, *named_like_a_file(made_up_delivery(spark)))
+    assert sorted((r.ID, r.Score) for r in got.collect()) == [("a", "0.2"), ("b", "0.3")]
