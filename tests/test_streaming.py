@@ -159,3 +159,13 @@ def test_daily_counts_of_a_folder_named_like_a_file(spark):
 def test_upsert_from_a_folder_named_like_a_file(spark):
     got = streams.streaming_delivery_upsert(spark, *named_like_a_file(made_up_delivery(spark)))
     assert sorted((r.ID, r.Score) for r in got.collect()) == [("a", "0.2"), ("b", "0.3")]
+
+
+def made_up_evidence(spark):
+    return spark.sql("""SELECT id, 's' AS sourceId, 's' AS datasourceId, 'T1' AS targetId, 'D1' AS diseaseId, score, DATE'2020-01-01' AS date
+                        FROM VALUES ('a', 0.5D), ('a', 0.5D), ('b', 1D) AS t(id, score)""")
+
+
+def test_dedup_of_a_folder_named_like_a_file(spark):
+    got = streams.streaming_evidence_dedup(spark, *named_like_a_file(made_up_evidence(spark)))
+    assert sorted((r.id, r.score) for r in got.collect()) == [("a", 0.5), ("b", 1.0)]
