@@ -169,3 +169,8 @@ def made_up_evidence(spark):
 def test_dedup_of_a_folder_named_like_a_file(spark):
     got = streams.streaming_evidence_dedup(spark, *named_like_a_file(made_up_evidence(spark)))
     assert sorted((r.id, r.score) for r in got.collect()) == [("a", 0.5), ("b", 1.0)]
+
+
+def test_summary_of_a_folder_named_like_a_file(spark):
+    got = streams.streaming_evidence_summary(spark, *named_like_a_file(made_up_evidence(spark)))
+    assert [(r.target_id, r.evidence_count, r.max_evidence_score) for r in got.collect()] == [("T1", 3, 1.0)]
