@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixmart.operators.summary import PAIR
+from helixmart.session import cut_lineage
 
 #: The sum of 1/k^2 over all k: the bound of the weighted sum for scores up to 1.
 WHOLE = math.pi ** 2 / 6
@@ -21,6 +22,8 @@ WHOLE = math.pi ** 2 / 6
 FEW_TERMS = [math.fsum(1 / k ** 2 for k in range(1, n + 1)) for n in range(32)]
 #: Scores are ranked within bands of this width, so that no task sorts all scores of a frequent pair.
 BANDS = 1000
+#: Rows that one task multiplies and sums up, about.
+TASK_ROWS = 1_000_000
 
 
 def sum_of_weights(n: Column) -> Column:
@@ -43,11 +46,15 @@ def rank_weighted(scores: DataFrame, keys: list[str]) -> DataFrame:
                 sum_of_weights(F.col("before") + F.col("n")) - sum_of_weights(F.col("before")))) / WHOLE).alias("h")))
 
 
+def combined(h: str) -> Column:
+    """The weighted sum over the values ``h`` of a group's sources."""
+    ranked = F.sort_array(F.collect_list(h), asc=False)  # as many as there are sources
+    return F.aggregate(F.transform(ranked, lambda h, at: h / ((at + 1) * (at + 1))), F.lit(0.0), lambda a, b: a + b) / WHOLE
+
+
 def over_sources(by_source: DataFrame, keys: list[str]) -> DataFrame:
     """The weighted sum ``score`` over the ``h`` of each group's sources, and the number of ``sources``."""
-    ranked = F.sort_array(F.collect_list("h"), asc=False)  # as many as there are sources
-    total = F.aggregate(F.transform(ranked, lambda h, at: h / ((at + 1) * (at + 1))), F.lit(0.0), lambda a, b: a + b) / WHOLE
-    return by_source.groupBy(*keys).agg(total.alias("score"), F.count(F.lit(1)).alias("sources"))
+    return by_source.groupBy(*keys).agg(combined("h").alias("score"), F.count(F.lit(1)).alias("sources"))
 
 
 def scored_items(evidence: DataFrame) -> DataFrame:
@@ -64,6 +71,31 @@ def reached_diseases(diseases: DataFrame) -> DataFrame:
             .groupBy("disease_id").agg(F.collect_list("above").alias("above")))
 
 
+def by_reached_disease(counted: DataFrame, diseases: DataFrame) -> DataFrame:
+    """``counted`` (pair, source, score, n) once for each disease it counts for, with ``direct``: n if it names that disease itself, else 0.
+
+    A pair travels once with the list of its diseases and is only multiplied where it is summed up: all rows
+    of a gene and disease have the same ``part`` and lie together.  Genes with many such rows are dealt out by disease.
+    """
+    spark = counted.sparkSession
+    pairs = counted.groupBy(*PAIR).agg(F.collect_list(F.struct("source", "score", "n")).alias("items"))
+    reached = F.concat(F.array("disease_id"), F.coalesce("above", F.array().cast("array<string>")))
+    pairs = cut_lineage(pairs.join(reached_diseases(diseases), "disease_id", "left").select(*PAIR, "items", reached.alias("reached")))
+    by_gene = cut_lineage(pairs.groupBy("target_id").agg(F.sum(F.size("items").cast("long") * F.size("reached")).alias("rows")))
+    total = by_gene.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    # Few by their definition: each has a task's worth of rows or more.
+    large = by_gene.where(F.col("rows") > TASK_ROWS).select("target_id", F.ceil(F.col("rows") / TASK_ROWS).alias("parts"))
+    alone = F.transform("reached", lambda id_: F.array(id_))
+    dealt = (pairs.join(F.broadcast(large), "target_id", "left")
+             .withColumn("reached", F.explode(F.when(F.col("parts").isNull(), F.array("reached")).otherwise(alone)))
+             .withColumn("part", F.when(F.col("parts").isNull(), 0).otherwise(F.pmod(F.xxhash64(F.col("reached")[0]), F.col("parts")))))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_ROWS))
+    return (dealt.repartition(tasks, "target_id", "part")
+            .select("target_id", "part", F.col("disease_id").alias("named"), "items", F.explode("reached").alias("disease_id"))
+            .select("target_id", "part", "named", "disease_id", F.inline("items"))
+            .withColumn("direct", F.when(F.col("named") == F.col("disease_id"), F.col("n")).otherwise(0)).drop("named"))
+
+
 def score_associations(evidence: DataFrame, diseases: DataFrame) -> DataFrame:
     """One row for each gene and disease that scored evidence reaches.
 
@@ -71,22 +103,24 @@ def score_associations(evidence: DataFrame, diseases: DataFrame) -> DataFrame:
     any), ``indirect_score`` also on that of its descendants.  Both combine the scores of each source first, then the sources.
     """
     items = scored_items(evidence)
-    counted = items.groupBy("target_id", "disease_id", "source", "score").agg(F.count(F.lit(1)).alias("n"))
-    # The disease itself is reached twice: by its own evidence alone, and by all.
-    own = [F.struct(F.col("disease_id").alias("id"), F.lit(direct).alias("direct")) for direct in (True, False)]
-    above = F.transform(F.coalesce("above", F.array().cast("array<string>")),
-                        lambda id_: F.struct(id_.alias("id"), F.lit(False).alias("direct")))
-    reached = (counted.join(reached_diseases(diseases), "disease_id", "left")
-               .withColumn("reached", F.explode(F.concat(F.array(*own), above)))
-               .groupBy("target_id", F.col("reached.id").alias("disease_id"), F.col("reached.direct").alias("direct"), "source", "score")
-               .agg(F.sum("n").alias("n")))
-    scored = over_sources(rank_weighted(reached, [*PAIR, "direct", "source"]), [*PAIR, "direct"])
-    direct, indirect = F.max(F.when(F.col("direct"), F.col("score"))), F.max(F.when(~F.col("direct"), F.col("score")))
-    return (scored.groupBy("target_id", "disease_id")
-            .agg(direct.alias("direct_score"), F.least(indirect, F.lit(1.0)).alias("indirect_score"),
-                 F.max(F.when(~F.col("direct"), F.col("sources"))).alias("sources"))
+    counted = items.groupBy(*PAIR, "source", "score").agg(F.count(F.lit(1)).alias("n"))
+    keys = ["target_id", "part", "disease_id"]
+    scores = (by_reached_disease(counted, diseases).groupBy(*keys, "source", "score")
+              .agg(F.sum("n").alias("n"), F.sum("direct").alias("direct")))
+    higher = Window.partitionBy(*keys, "source").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = scores.select("*", *(F.coalesce(F.sum(n).over(higher), F.lit(0)).alias(f"{n}_before") for n in ("n", "direct")))
+
+    def weighted(n: str) -> Column:
+        before = F.col(f"{n}_before")
+        return F.sum(F.col("score") * (sum_of_weights(before + F.col(n)) - sum_of_weights(before))) / WHOLE
+
+    by_source = ranked.groupBy(*keys, "source").agg(
+        weighted("n").alias("h"), F.when(F.sum("direct") > 0, weighted("direct")).alias("direct_h"))
+    indirect = F.least(combined("h"), F.lit(1.0))
+    return (by_source.groupBy(*keys)
             # Sums of the same scores may differ in the last digit.
-            .withColumn("direct_score", F.when(F.col("direct_score").isNotNull(), F.least("direct_score", "indirect_score"))))
+            .agg(F.when(F.count("direct_h") > 0, F.least(combined("direct_h"), indirect)).alias("direct_score"),
+                 indirect.alias("indirect_score"), F.count(F.lit(1)).alias("sources")).drop("part"))
 
 
 def association_score_history(evidence: DataFrame) -> DataFrame:
