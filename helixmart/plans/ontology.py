@@ -44,20 +44,20 @@ def disease_depth(diseases: DataFrame) -> DataFrame:
         "id", F.coalesce("np", F.lit(0)).alias("np"),
         F.when(F.col("np").isNull(), F.lit(0)).alias("min_depth"),
         F.when(F.col("np").isNull(), F.lit(0)).alias("max_depth")))
-    while True:
+    while True:  # broadcasts would pass the state through the driver several times a round
         parent_state = state.select(F.col("id").alias("dst"), F.col("min_depth").alias("pmin"),
                                     F.col("max_depth").alias("pmax"))
-        agg = (edges.join(parent_state, "dst")
+        agg = (edges.join(parent_state.hint("merge"), "dst")
                .groupBy(F.col("src").alias("id"))
                .agg((F.min("pmin") + 1).alias("cmin"), F.count("pmax").alias("known"),
                     (F.max("pmax") + 1).alias("cmax")))
-        new = cut_lineage(state.join(agg, "id", "left").select(
+        new = cut_lineage(state.join(agg.hint("merge"), "id", "left").select(
             "id", "np",
             F.when(F.col("np") == 0, F.lit(0)).otherwise(
                 F.least(F.col("min_depth"), F.col("cmin"))).alias("min_depth"),
             F.when(F.col("np") == 0, F.lit(0))
              .when(F.col("known") == F.col("np"), F.col("cmax")).alias("max_depth")))
-        changed = (new.join(state.select("id", F.col("min_depth").alias("om"), F.col("max_depth").alias("ox")), "id")
+        changed = (new.join(state.select("id", F.col("min_depth").alias("om"), F.col("max_depth").alias("ox")).hint("merge"), "id")
                    .where(~F.col("min_depth").eqNullSafe(F.col("om")) | ~F.col("max_depth").eqNullSafe(F.col("ox")))
                    .limit(1).count())
         state = new

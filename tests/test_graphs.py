@@ -240,3 +240,23 @@ def test_a_long_chain_is_followed_to_its_end(spark):
 
 def test_a_network_without_edges_has_no_ranks(spark):
     assert graph.pagerank(spark.createDataFrame([], "src string, dst string")).count() == 0
+
+
+def round_plans(monkeypatch, module):
+    """The plans that ``module`` materializes from now on, as they ran."""
+    plans, cut = [], module.cut_lineage
+
+    def recorded(df):
+        out = cut(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(module, "cut_lineage", recorded)
+    return plans
+
+
+def test_depths_do_not_pass_through_the_driver(spark, monkeypatch):
+    plans = round_plans(monkeypatch, ontology)
+    diseases = spark.sql("SELECT * FROM VALUES ('a', array('b')), ('b', array('c')), ('c', array()) AS t(id, parents)")
+    assert {r.id: r.max_depth for r in ontology.disease_depth(diseases).collect()} == {"a": 2, "b": 1, "c": 0}
+    assert not any("Broadcast" in plan for plan in plans[2:])  # those of the rounds
