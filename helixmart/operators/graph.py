@@ -30,19 +30,20 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     chains geometrically instead of one hop per round.
     """
     # Edges are shuffled by source once and kept partitioned; each round then
-    # shuffles only the (smaller) label table to meet them.
+    # shuffles only the (smaller) label table to meet them.  Broadcasts would pass
+    # the labels through the driver several times a round.
     edges = cut_lineage(edges.select("src", "dst").repartition("src"))
     labels = cut_lineage(vertices.select("id").distinct().withColumn("label", F.col("id")))
     while True:
-        from_neighbours = (edges.join(labels.withColumnRenamed("id", "src"), "src")
+        from_neighbours = (edges.join(labels.withColumnRenamed("id", "src").hint("merge"), "src")
                            .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nlabel")))
-        step = (labels.join(from_neighbours, "id", "left")
+        step = (labels.join(from_neighbours.hint("merge"), "id", "left")
                 .select("id", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
         parent = step.select(F.col("id").alias("label"), F.col("label").alias("plabel"))
-        jumped = (step.join(parent, "label", "left")
+        jumped = (step.join(parent.hint("merge"), "label", "left")
                   .select("id", F.least("label", F.coalesce("plabel", "label")).alias("label")))
         jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
+        changed = (jumped.join(labels.withColumnRenamed("label", "old").hint("merge"), "id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:

@@ -260,3 +260,10 @@ def test_depths_do_not_pass_through_the_driver(spark, monkeypatch):
     diseases = spark.sql("SELECT * FROM VALUES ('a', array('b')), ('b', array('c')), ('c', array()) AS t(id, parents)")
     assert {r.id: r.max_depth for r in ontology.disease_depth(diseases).collect()} == {"a": 2, "b": 1, "c": 0}
     assert not any("Broadcast" in plan for plan in plans[2:])  # those of the rounds
+
+
+def test_labels_do_not_pass_through_the_driver(spark, monkeypatch):
+    plans = round_plans(monkeypatch, graph)
+    rows = spark.sql("SELECT * FROM VALUES ('a', 'b'), ('b', 'c'), ('d', 'e') AS t(targetA, targetB)")
+    assert {r.target_id: r.component for r in network.interaction_components(rows).collect()} == dict(zip("abcde", "aaadd", strict=True))
+    assert not any("Broadcast" in plan for plan in plans)
