@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixmart.operators.graph import connected_components, pagerank, undirected_edges
+from helixmart.operators.meetings import new_pairs
+from helixmart.session import cut_lineage
 
 
 def interaction_edges(interactions: DataFrame) -> DataFrame:
@@ -46,20 +48,18 @@ def target_network_rank(interactions: DataFrame, damping: float = 0.85) -> DataF
 def interaction_partner_diseases(interactions: DataFrame, associations: DataFrame, min_partners: int = 2) -> DataFrame:
     """Diseases linked to at least ``min_partners`` partners of a gene but not to the gene itself.
 
-    Associations are first reduced to one row per (gene, disease) with the
-    best score, so the partner join fans out over distinct links only.
+    Associations are first reduced to one row per (gene, disease) with the best
+    score.  Only lists of genes and diseases travel, so a gene with many partners
+    and many diseases spreads over all tasks.
     """
-    links = (associations.where(F.col("target.id").isNotNull() & F.col("disease.id").isNotNull()
-                                & F.col("overallScore").isNotNull())
-             .groupBy(F.col("target.id").alias("partner"), F.col("disease.id").alias("disease_id"))
-             .agg(F.max("overallScore").alias("score")))
-    partners = interaction_edges(interactions).select(F.col("src").alias("target_id"), F.col("dst").alias("partner"))
-    supported = (partners.join(links, "partner")
-                 .groupBy("target_id", "disease_id")
-                 .agg(F.count(F.lit(1)).alias("partners"), F.max("score").alias("best_partner_score"))
-                 .where(F.col("partners") >= min_partners))
-    own = associations.select(F.col("target.id").alias("target_id"), F.col("disease.id").alias("disease_id"))
-    return supported.join(own, ["target_id", "disease_id"], "left_anti")
+    pair = [F.col("target.id").alias("target_id"), F.col("disease.id").alias("disease_id")]
+    links = (associations.select(*pair, F.col("overallScore").alias("score")).dropna()
+             .groupBy(F.col("target_id").alias("via"), F.col("disease_id").alias("b")).agg(F.max("score").alias("score")))
+    partners = interaction_edges(interactions).select(F.col("dst").alias("via"), F.col("src").alias("a"))
+    own = associations.select(*pair).dropna().distinct().toDF("a", "b")
+    return (new_pairs(cut_lineage(partners), cut_lineage(links), own, F.count("via").alias("partners"), F.max("score").alias("best_partner_score"))
+            .where(F.col("partners") >= min_partners)
+            .select(F.col("a").alias("target_id"), F.col("b").alias("disease_id"), "partners", "best_partner_score"))
 
 
 # Equivalent SQL (DuckDB dialect, raw tables as views).
