@@ -20,8 +20,6 @@ from helixmart.session import cut_lineage
 WHOLE = math.pi ** 2 / 6
 #: Sums of 1/k^2 for few terms; from there on the series below is exact to the last digit.
 FEW_TERMS = [math.fsum(1 / k ** 2 for k in range(1, n + 1)) for n in range(32)]
-#: Scores are ranked within bands of this width, so that no task sorts all scores of a frequent pair.
-BANDS = 1000
 #: Rows that one task multiplies and sums up, about.
 TASK_ROWS = 1_000_000
 
@@ -34,16 +32,11 @@ def sum_of_weights(n: Column) -> Column:
 
 
 def rank_weighted(scores: DataFrame, keys: list[str]) -> DataFrame:
-    """The weighted sum ``h`` of each group of ``scores`` (keys, score, n: how often it occurs)."""
-    banded = scores.withColumn("band", F.floor(F.col("score") * BANDS))
-    group, band = Window.partitionBy(*keys), Window.partitionBy(*keys, "band")
-    earlier = (Window.unboundedPreceding, -1)
-    higher = banded.groupBy(*keys, "band").agg(F.sum("n").alias("in_band")).select(
-        *keys, "band", F.coalesce(F.sum("in_band").over(group.orderBy(F.desc("band")).rowsBetween(*earlier)), F.lit(0)).alias("higher"))
-    before = F.col("higher") + F.coalesce(F.sum("n").over(band.orderBy(F.desc("score")).rowsBetween(*earlier)), F.lit(0))
-    return (banded.join(higher, [*keys, "band"]).withColumn("before", before)
-            .groupBy(*keys).agg((F.sum(F.col("score") * (
-                sum_of_weights(F.col("before") + F.col("n")) - sum_of_weights(F.col("before")))) / WHOLE).alias("h")))
+    """The weighted sum ``h`` of each group of ``scores`` (keys, score, n: how often it occurs), and its number ``n`` of scores."""
+    higher = Window.partitionBy(*keys).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("before")
+    return (scores.withColumn("before", F.coalesce(F.sum("n").over(higher), F.lit(0))).groupBy(*keys)
+            .agg((F.sum(F.col("score") * (sum_of_weights(before + F.col("n")) - sum_of_weights(before))) / WHOLE).alias("h"), F.sum("n").alias("n")))
 
 
 def combined(h: str) -> Column:
@@ -52,11 +45,6 @@ def combined(h: str) -> Column:
     return F.aggregate(F.transform(ranked, lambda h, at: h / ((at + 1) * (at + 1))), F.lit(0.0), lambda a, b: a + b) / WHOLE
 
 
-def over_sources(by_source: DataFrame, keys: list[str]) -> DataFrame:
-    """The weighted sum ``score`` over the ``h`` of each group's sources, and the number of ``sources``."""
-    return by_source.groupBy(*keys).agg(combined("h").alias("score"), F.count(F.lit(1)).alias("sources"))
-
-
 def scored_items(evidence: DataFrame) -> DataFrame:
     """Each evidence id once, with gene, disease, source, score and date, where the first two and the score are known."""
     return (evidence.where(F.col("targetId").isNotNull() & F.col("diseaseId").isNotNull() & F.col("score").isNotNull())
@@ -71,26 +59,33 @@ def reached_diseases(diseases: DataFrame) -> DataFrame:
             .groupBy("disease_id").agg(F.collect_list("above").alias("above")))
 
 
+def dealt_out(rows: DataFrame, keys: list[str], copies: str, each: Column) -> DataFrame:
+    """``rows`` with a ``part``, and those of the same ``keys`` and part in one task, where each can be copied for all elements of its list ``copies``.
+
+    ``each`` is the number of rows that an element makes.  Keys that make very many are dealt out by element.
+    """
+    by_key = cut_lineage(rows.groupBy(*keys).agg(F.sum(each.cast("long") * F.size(copies)).alias("rows")))
+    total = by_key.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    # Few by their definition: each has a task's worth of rows or more.
+    large = by_key.where(F.col("rows") > TASK_ROWS).select(*keys, F.ceil(F.col("rows") / TASK_ROWS).alias("parts"))
+    alone = F.transform(copies, lambda element: F.array(element))
+    dealt = (rows.join(F.broadcast(large), keys, "left")
+             .withColumn(copies, F.explode(F.when(F.col("parts").isNull(), F.array(copies)).otherwise(alone)))
+             .withColumn("part", F.when(F.col("parts").isNull(), 0).otherwise(F.pmod(F.xxhash64(F.col(copies)[0]), F.col("parts")))))
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_ROWS))
+    return dealt.repartition(tasks, *keys, "part").drop("parts")
+
+
 def by_reached_disease(counted: DataFrame, diseases: DataFrame) -> DataFrame:
-    """``counted`` (pair, source, score, n) once for each disease it counts for, with ``direct``: n if it names that disease itself, else 0.
+    """``counted`` (pair, n and more) once for each disease it counts for, with ``direct``: n if it names that disease itself, else 0.
 
     A pair travels once with the list of its diseases and is only multiplied where it is summed up: all rows
     of a gene and disease have the same ``part`` and lie together.  Genes with many such rows are dealt out by disease.
     """
-    spark = counted.sparkSession
-    pairs = counted.groupBy(*PAIR).agg(F.collect_list(F.struct("source", "score", "n")).alias("items"))
+    pairs = counted.groupBy(*PAIR).agg(F.collect_list(F.struct(*[c for c in counted.columns if c not in PAIR])).alias("items"))
     reached = F.concat(F.array("disease_id"), F.coalesce("above", F.array().cast("array<string>")))
     pairs = cut_lineage(pairs.join(reached_diseases(diseases), "disease_id", "left").select(*PAIR, "items", reached.alias("reached")))
-    by_gene = cut_lineage(pairs.groupBy("target_id").agg(F.sum(F.size("items").cast("long") * F.size("reached")).alias("rows")))
-    total = by_gene.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-    # Few by their definition: each has a task's worth of rows or more.
-    large = by_gene.where(F.col("rows") > TASK_ROWS).select("target_id", F.ceil(F.col("rows") / TASK_ROWS).alias("parts"))
-    alone = F.transform("reached", lambda id_: F.array(id_))
-    dealt = (pairs.join(F.broadcast(large), "target_id", "left")
-             .withColumn("reached", F.explode(F.when(F.col("parts").isNull(), F.array("reached")).otherwise(alone)))
-             .withColumn("part", F.when(F.col("parts").isNull(), 0).otherwise(F.pmod(F.xxhash64(F.col("reached")[0]), F.col("parts")))))
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_ROWS))
-    return (dealt.repartition(tasks, "target_id", "part")
+    return (dealt_out(pairs, ["target_id"], "reached", F.size("items"))
             .select("target_id", "part", F.col("disease_id").alias("named"), "items", F.explode("reached").alias("disease_id"))
             .select("target_id", "part", "named", "disease_id", F.inline("items"))
             .withColumn("direct", F.when(F.col("named") == F.col("disease_id"), F.col("n")).otherwise(0)).drop("named"))
@@ -126,16 +121,19 @@ def score_associations(evidence: DataFrame, diseases: DataFrame) -> DataFrame:
 def association_score_history(evidence: DataFrame) -> DataFrame:
     """For each pair and year with new evidence: its score, evidence items and sources up to then.
 
-    Undated evidence is left out.  Scores are counted by year before each count is carried on to the pair's later years.
+    Undated evidence is left out.  Scores are counted by year, and each count is carried on to
+    the pair's later years only in the task that sums them up.
     """
-    counted = (scored_items(evidence).where(F.col("date").isNotNull())
-               .groupBy(*PAIR, "source", F.year("date").alias("since"), "score").agg(F.count(F.lit(1)).alias("n")))
+    counted = cut_lineage(scored_items(evidence).where(F.col("date").isNotNull())
+                          .groupBy(*PAIR, "source", F.year("date").alias("since"), "score").agg(F.count(F.lit(1)).alias("n")))
     years = counted.groupBy(*PAIR).agg(F.collect_set("since").alias("years"))
-    so_far = (counted.join(years, list(PAIR)).withColumn("year", F.explode("years")).where(F.col("year") >= F.col("since"))
-              .groupBy(*PAIR, "year", "source", "score").agg(F.sum("n").alias("n")))
-    keys = [*PAIR, "year"]
-    items = so_far.groupBy(*keys).agg(F.sum("n").alias("evidence_items"))
+    carried = cut_lineage(counted.join(years, list(PAIR)).select(
+        *PAIR, "source", "score", "n", F.filter("years", lambda year: year >= F.col("since")).alias("years")))
+    keys = [*PAIR, "source", "part", "year"]
+    so_far = (dealt_out(carried, [*PAIR, "source"], "years", F.lit(1)).withColumn("year", F.explode("years"))
+              .groupBy(*keys, "score").agg(F.sum("n").alias("n")))
     # More evidence never lowers a score; a sum in another order might, in its last digit.
     past = Window.partitionBy(*PAIR).orderBy("year")
-    return (over_sources(rank_weighted(so_far, [*keys, "source"]), keys).join(items, keys)
-            .select(*keys, F.least(F.max("score").over(past), F.lit(1.0)).alias("score"), "evidence_items", "sources"))
+    return (rank_weighted(so_far, keys).repartition(*PAIR).groupBy(*PAIR, "year")
+            .agg(combined("h").alias("score"), F.sum("n").alias("evidence_items"), F.count(F.lit(1)).alias("sources"))
+            .select(*PAIR, "year", F.least(F.max("score").over(past), F.lit(1.0)).alias("score"), "evidence_items", "sources"))
