@@ -7,10 +7,14 @@ source or disease never gathers its raw rows in one task.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helixmart.operators.joins import maybe_broadcast
+from helixmart.operators.meetings import blocks_needed, member_lists, together
+from helixmart.session import cut_lineage
 
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -139,31 +143,54 @@ def association_score_model(associations: DataFrame, evidence: DataFrame) -> Dat
     return spark.createDataFrame(rows, "datasource string, weight double, pairs bigint, intercept double, r2 double")
 
 
-def co_cited_gene_pairs(evidence: DataFrame, min_shared: int = 3, chunk: int = 512) -> DataFrame:
+#: Pairs that are counted at once within a task.
+COUNTED_PAIRS = 4_000_000
+
+
+def _counted(lists, min_shared: int):
+    """The pairs of genes that at least ``min_shared`` rows of ``lists`` (lefts, rights) have in common, as an Arrow table."""
+    sides = [lists[name].combine_chunks() for name in ("lefts", "rights")]
+    (n_left, n_right) = (pc.list_value_length(side).to_numpy() for side in sides)
+    genes = pa.chunked_array([side.flatten() for side in sides]).combine_chunks().dictionary_encode()
+    names, order = genes.dictionary, pc.sort_indices(genes.dictionary)
+    place = np.empty(len(names), np.int64)
+    place[order.to_numpy()] = np.arange(len(names))
+    left, right = np.split(place[genes.indices.to_numpy()], [n_left.sum()])
+    from_left, from_right = np.cumsum(n_left) - n_left, np.cumsum(n_right) - n_right
+    pairs = n_left.astype(np.int64) * n_right
+    same_block = lists["row"][0] == lists["column"][0]  # there each pair comes in both orders, and genes meet themselves
+    found = []
+    for at in np.split(np.arange(len(pairs)), np.flatnonzero(np.diff(np.cumsum(pairs) // COUNTED_PAIRS)) + 1):
+        row = np.repeat(at, pairs[at])
+        number = np.arange(len(row)) - np.repeat(np.cumsum(pairs[at]) - pairs[at], pairs[at])
+        of_left, of_right = np.divmod(number, n_right[row])
+        a, b = left[from_left[row] + of_left], right[from_right[row] + of_right]
+        pair = (a * len(names) + b)[a < b] if same_block else np.minimum(a, b) * len(names) + np.maximum(a, b)
+        found.append(np.unique(pair, return_counts=True))
+    pair, of = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
+    shared = np.zeros(len(pair), np.int64)
+    np.add.at(shared, of, np.concatenate([n for _, n in found]))
+    pair, shared = pair[shared >= min_shared], shared[shared >= min_shared]
+    names = names.take(order)
+    return pa.table({"target_a": names.take(pa.array(pair // len(names))), "target_b": names.take(pa.array(pair % len(names))),
+                     "shared_publications": shared})
+
+
+def co_cited_gene_pairs(evidence: DataFrame, min_shared: int = 3, chunk: int = 2048) -> DataFrame:
     """Unordered gene pairs cited together by at least ``min_shared`` publications.
 
-    Every publication counts in full.  A publication citing many genes is
-    split into blocks of about ``chunk`` genes and its pairs are produced block
-    pair by block pair, so a hot publication spreads over many tasks instead of
-    one; pair counts are then combined map-side before the final shuffle.
+    Every publication counts in full.  Genes are dealt into blocks, and one task counts
+    all pairs between two blocks, about ``chunk`` x ``chunk`` meetings.  Only lists of
+    genes travel, and a publication citing many genes spreads over many tasks.
     """
-    cites = (evidence.where(F.col("targetId").isNotNull())
-             .select(F.explode(F.array_distinct("literature")).alias("pub"), F.col("targetId").alias("gene"))
-             .where(F.col("pub").isNotNull()).distinct())
-    sizes = cites.groupBy("pub").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("size") / chunk)).cast("int")
-    placed = (cites.join(sizes, "pub")
-              .select("pub", "gene", blocks.alias("nb"),
-                      F.pmod(F.xxhash64("gene"), blocks).cast("int").alias("blk")))
-    # Block pair (lo, hi), lo <= hi: genes of block lo on the left, of block hi on the right.
-    left = placed.select("pub", F.col("gene").alias("a"), F.col("blk").alias("lo"),
-                         F.explode(F.sequence(F.col("blk"), F.col("nb") - 1)).alias("hi"))
-    right = placed.select("pub", F.col("gene").alias("b"), F.col("blk").alias("hi"),
-                          F.explode(F.sequence(F.lit(0), F.col("blk"))).alias("lo"))
-    joined = left.join(right, ["pub", "lo", "hi"]).where((F.col("lo") < F.col("hi")) | (F.col("a") < F.col("b")))
-    pairs = joined.select(F.least("a", "b").alias("target_a"), F.greatest("a", "b").alias("target_b"))
-    return (pairs.groupBy("target_a", "target_b").agg(F.count(F.lit(1)).alias("shared_publications"))
-            .where(F.col("shared_publications") >= min_shared))
+    cites = cut_lineage(evidence.where(F.col("targetId").isNotNull())
+                        .select(F.explode(F.array_distinct("literature")).alias("via"), F.col("targetId").alias("a"))
+                        .where(F.col("via").isNotNull()).distinct())
+    other = cites.withColumnRenamed("a", "b")
+    blocks = blocks_needed(cites, other, chunk ** 2)
+    lists = member_lists(cites, other, blocks).where(F.col("row") <= F.col("column")).select("row", "column", "lefts", "rights")
+    return together(lists, blocks).groupBy("row", "column").applyInArrow(
+        lambda lists: _counted(lists, min_shared), "target_a string, target_b string, shared_publications long")
 
 
 # Equivalent SQL (DuckDB) for the exact co-citation count: all pairs per publication.

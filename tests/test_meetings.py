@@ -28,3 +28,16 @@ def test_a_hub_gene_is_spread_over_tasks(spark, monkeypatch):
     associations = spark.createDataFrame([((g,), (d,), s) for g, d, s in links], ASSOCIATION)
     result = network.interaction_partner_diseases(spark.createDataFrame(edges, "targetA string, targetB string"), associations)
     assert expected and {(r[0], r[1]): (r[2], r[3]) for r in result.collect()} == expected
+
+
+def test_genes_of_a_publication_are_counted_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(approximate, "COUNTED_PAIRS", 7)
+    draw = random.Random(3)
+    cited = {f"p{n}": draw.sample(range(30), draw.choice([1, 2, 5, 25])) for n in range(40)}
+    expected = Counter(pair for genes in cited.values() for pair in combinations(sorted(f"g{g}" for g in genes), 2))
+    rows = [(f"g{g}", [pub, pub, None]) for pub, genes in cited.items() for g in genes] + [("g1", None), (None, ["p1"])]
+    evidence = spark.createDataFrame(rows, "targetId string, literature array<string>")
+    for chunk in (10, 2048):
+        found = {(r[0], r[1]): r[2] for r in approximate.co_cited_gene_pairs(evidence, 3, chunk).collect()}
+        assert found == {pair: n for pair, n in expected.items() if n >= 3}
+    assert approximate.co_cited_gene_pairs(evidence.limit(0)).collect() == []
