@@ -159,3 +159,10 @@ def test_predictions_come_true_more_often_than_guesses(spark, folder):
     candidates = {(d, t) for d in diseases for t in genes} - before
     guessed = len(found) * len(candidates & after) / len(candidates)
     assert guessed < 10 or sum(r.added for r in found) >= 2 * guessed
+
+
+def test_points_keep_their_columns_and_meet_a_gene_once(spark):
+    genes = [("a", "1", 10, 20), ("a", "1", 15, 30), ("a", "1", 12, 14), ("b", "1", 40, 50)]  # a has places that overlap
+    found = genome.nearest_genes(spark.createDataFrame([("x", "1", 16), ("y", "1", 16), ("z", "1", 35)], "name string, chromosome string, position long"),
+                                 spark.createDataFrame(genes, "target_id string, chromosome string, start long, end long"))
+    assert sorted((r.name, r.target_id, r.distance) for r in found.collect()) == [("x", "a", 0), ("y", "a", 0), ("z", "a", 5), ("z", "b", 5)]
