@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixmart.operators.graph import transitive_closure
-from helixmart.operators.joins import maybe_broadcast
+from helixmart.plans.scoring import by_reached_disease
 from helixmart.session import cut_lineage
 
 
@@ -99,17 +99,7 @@ def ontology_consistency(diseases: DataFrame) -> DataFrame:
 def indirect_evidence_rollup(evidence: DataFrame, diseases: DataFrame) -> DataFrame:
     """Evidence counted for its disease and every carried ancestor of that disease."""
     per_pair = (evidence.where(F.col("targetId").isNotNull() & F.col("diseaseId").isNotNull())
-                .groupBy(F.col("targetId").alias("target_id"), F.col("diseaseId").alias("source_disease"))
+                .groupBy(F.col("targetId").alias("target_id"), F.col("diseaseId").alias("disease_id"))
                 .agg(F.count(F.lit(1)).alias("n"), F.max("score").alias("max_score")))
-    reach = _carried(diseases, "ancestors").select(F.col("id").alias("source_disease"),
-                                                   F.col("other").alias("disease_id"))
-    reached = per_pair.join(maybe_broadcast(reach), "source_disease", "left").select(
-        "target_id", "source_disease", "n", "max_score", "disease_id")
-    own = per_pair.select("target_id", "source_disease", "n", "max_score",
-                          F.col("source_disease").alias("disease_id"))
-    fanned = reached.where(F.col("disease_id").isNotNull() & (F.col("disease_id") != F.col("source_disease"))) \
-        .unionByName(own)
-    return fanned.groupBy("target_id", "disease_id").agg(
-        F.sum(F.when(F.col("source_disease") == F.col("disease_id"), F.col("n")).otherwise(0)).alias("direct_rows"),
-        F.sum("n").alias("indirect_rows"),
-        F.max("max_score").alias("max_score"))
+    return (by_reached_disease(per_pair, diseases).groupBy("target_id", "part", "disease_id")
+            .agg(F.sum("direct").alias("direct_rows"), F.sum("n").alias("indirect_rows"), F.max("max_score").alias("max_score")).drop("part"))

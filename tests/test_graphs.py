@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from helixmart import jobs
 from helixmart.operators import graph
-from helixmart.plans import approximate, network, ontology
+from helixmart.plans import approximate, network, ontology, scoring
 
 from conftest import data_dir
 
@@ -267,3 +267,12 @@ def test_labels_do_not_pass_through_the_driver(spark, monkeypatch):
     rows = spark.sql("SELECT * FROM VALUES ('a', 'b'), ('b', 'c'), ('d', 'e') AS t(targetA, targetB)")
     assert {r.target_id: r.component for r in network.interaction_components(rows).collect()} == dict(zip("abcde", "aaadd", strict=True))
     assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_rollup_spreads_by_what_it_makes_for_ancestors(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "TASK_ROWS", 10)
+    above = [f"a{n}" for n in range(400)]
+    rollup = ontology.indirect_evidence_rollup(spark.createDataFrame([("g", "d", 0.5)] * 3, "targetId string, diseaseId string, score double"),
+                                               spark.createDataFrame([("d", above)], "id string, ancestors array<string>"))
+    assert rollup.rdd.getNumPartitions() >= 40
+    assert {tuple(r) for r in rollup.collect()} == {("g", "d", 3, 3, 0.5)} | {("g", a, 0, 3, 0.5) for a in above}
