@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from helixmart.operators.meetings import new_pairs
 from helixmart.plans.scoring import reached_diseases
+from helixmart.session import cut_lineage
 
 
 def drug_repurposing_candidates(evidence: DataFrame, associations: DataFrame, min_score: float = 0.7) -> DataFrame:
@@ -14,16 +16,15 @@ def drug_repurposing_candidates(evidence: DataFrame, associations: DataFrame, mi
     ``target_ids`` lists these genes, ``best_score`` is their highest score for the disease.
     """
     drugs = evidence.where(F.col("drugId").isNotNull())
-    acts = drugs.select(F.col("drugId").alias("drug_id"), F.col("targetId").alias("target_id")).dropna().distinct()
-    known = drugs.select(F.col("drugId").alias("drug_id"), F.col("diseaseId").alias("disease_id")).dropna().distinct()
-    phases = drugs.groupBy(F.col("drugId").alias("drug_id")).agg(F.max("clinicalPhase").alias("max_phase"))
+    phases = drugs.groupBy("drugId").agg(F.max("clinicalPhase").alias("phase"))
+    drug = F.struct("drugId", "phase").alias("a")
+    acts = drugs.select("drugId", F.col("targetId").alias("via")).dropna().distinct().join(phases, "drugId").select("via", drug)
+    known = drugs.select("drugId", F.col("diseaseId").alias("b")).dropna().distinct().join(phases, "drugId").select(drug, "b")
     strong = (associations.where(F.col("overallScore") > min_score)
-              .groupBy(F.col("target.id").alias("target_id"), F.col("disease.id").alias("disease_id"))
+              .groupBy(F.col("target.id").alias("via"), F.col("disease.id").alias("b"))
               .agg(F.max("overallScore").alias("score")).dropna())
-    return (acts.join(strong, "target_id").join(known, ["drug_id", "disease_id"], "left_anti")
-            .groupBy("drug_id", "disease_id")
-            .agg(F.array_sort(F.collect_set("target_id")).alias("target_ids"), F.max("score").alias("best_score"))
-            .join(phases, "drug_id").select("drug_id", "disease_id", "target_ids", "best_score", "max_phase"))
+    return (new_pairs(cut_lineage(acts), cut_lineage(strong), known, F.array_sort(F.collect_set("via")).alias("target_ids"), F.max("score").alias("best_score"))
+            .select(F.col("a.drugId").alias("drug_id"), F.col("b").alias("disease_id"), "target_ids", "best_score", F.col("a.phase").alias("max_phase")))
 
 
 def genetic_support_by_phase(evidence: DataFrame, diseases: DataFrame) -> DataFrame:

@@ -30,6 +30,18 @@ def test_a_hub_gene_is_spread_over_tasks(spark, monkeypatch):
     assert expected and {(r[0], r[1]): (r[2], r[3]) for r in result.collect()} == expected
 
 
+def test_drugs_of_a_common_gene_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(meetings, "TASK_MEETINGS", 20)
+    evidence = [(f"drug{n}", "hub", f"d{n}", float(n % 4) if n % 3 else None) for n in range(20)] + [("drug0", "g", None, 4.0)]
+    associations = [(("hub",), (f"d{n}",), 0.8) for n in range(20)] + [(("g",), ("d5",), 0.9)]
+    result = drugs.drug_repurposing_candidates(
+        spark.createDataFrame(evidence, "drugId string, targetId string, diseaseId string, clinicalPhase double"),
+        spark.createDataFrame(associations, ASSOCIATION)).collect()
+    expected = {(f"drug{n}", f"d{d}"): (["hub"], 0.8, 4.0 if n == 0 else float(n % 4) if n % 3 else None)
+                for n in range(20) for d in range(20) if n != d} | {("drug0", "d5"): (["g", "hub"], 0.9, 4.0)}
+    assert len(result) == len(expected) and {(r[0], r[1]): tuple(r[2:]) for r in result} == expected
+
+
 def test_genes_of_a_publication_are_counted_block_by_block(spark, monkeypatch):
     monkeypatch.setattr(approximate, "COUNTED_PAIRS", 7)
     draw = random.Random(3)
