@@ -35,13 +35,9 @@ def ingest_release(spark: SparkSession, source_root: str, version: str, out: str
             df = (scan_partitioned(spark, source_root, source, EVIDENCE_FOLDER) if name == "evidence"
                   else scan_flat(spark, source_root, source))
             if name == "evidence" and EVIDENCE_FOLDER in df.columns:
-                # One folder per source.  Range partitioning on (source, id) gives each
-                # task a contiguous slice of one or two sources, so files are few and
-                # evenly sized, and a source holding a third of the rows spreads over
-                # a third of the tasks instead of landing in one.
-                order = [EVIDENCE_FOLDER] + (["id"] if "id" in df.columns else [])
-                (df.repartitionByRange(*order).write.mode("errorifexists")
-                 .partitionBy(EVIDENCE_FOLDER).parquet(target))
+                # One folder per source, without a shuffle: evidence is wide, and every task writes
+                # what it read.  A source with a third of the rows spreads over a third of them or more.
+                df.write.mode("errorifexists").partitionBy(EVIDENCE_FOLDER).parquet(target)
             else:
                 df.write.mode("errorifexists").parquet(target)
             expected = df.count()

@@ -312,3 +312,13 @@ def test_nested_fields_survive_drift(spark):
         assert [r.sentences and [s.asDict() for s in r.sentences] for r in rows] == [
             [{"text": "c, d", "tStart": 2, "dEnd": 9}], [{"text": "e", "tStart": 3, "dEnd": None}], None]
         assert [(r.n, r.score) for r in rows] == [(1, "0.5"), (2 ** 40, "0.25"), (None, None)]
+
+
+def test_evidence_lands_without_a_shuffle(spark, monkeypatch):
+    root = tempfile.mkdtemp()
+    spark.createDataFrame([(f"{n}", f"s{n % 3}") for n in range(30)], "id string, sourceId string").write.parquet(f"{root}/evidence.parquet")
+    kind = type(spark.range(0))
+    for name in ("repartition", "repartitionByRange"):
+        monkeypatch.setattr(kind, name, lambda *_: pytest.fail("evidence is shuffled"))
+    assert [tuple(r) for r in ingest_release(spark, root, "v", f"{root}/out", ["evidence"]).collect()] == [("evidence", 30, True)]
+    assert sorted(f for f in os.listdir(f"{root}/out/v/evidence") if "=" in f) == ["sourceId=s0", "sourceId=s1", "sourceId=s2"]
