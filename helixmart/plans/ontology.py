@@ -40,7 +40,7 @@ def disease_depth(diseases: DataFrame) -> DataFrame:
     ids = diseases.where(F.col("id").isNotNull()).select("id").distinct()
     vertices = ids.unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     n_parents = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("np"))
-    state = cut_lineage(vertices.join(n_parents, "id", "left").select(
+    state = cut_lineage(vertices.join(n_parents.hint("merge"), "id", "left").select(
         "id", F.coalesce("np", F.lit(0)).alias("np"),
         F.when(F.col("np").isNull(), F.lit(0)).alias("min_depth"),
         F.when(F.col("np").isNull(), F.lit(0)).alias("max_depth")))
@@ -63,7 +63,7 @@ def disease_depth(diseases: DataFrame) -> DataFrame:
         state = new
         if changed == 0:
             break
-    return state.join(ids, "id", "left_semi").select(
+    return state.join(ids.hint("merge"), "id", "left_semi").select(
         "id", F.col("min_depth").cast("int"), F.col("max_depth").cast("int"))
 
 

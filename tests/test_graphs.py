@@ -262,6 +262,12 @@ def test_depths_do_not_pass_through_the_driver(spark, monkeypatch):
     assert not any("Broadcast" in plan for plan in plans[2:])  # those of the rounds
 
 
+def test_terms_do_not_pass_through_the_driver_before_or_after_the_rounds(spark, monkeypatch):
+    plans = round_plans(monkeypatch, ontology)
+    depths = ontology.disease_depth(spark.sql("SELECT * FROM VALUES ('a', array('b')), ('b', array()) AS t(id, parents)"))
+    assert not any("Broadcast" in plan for plan in [*plans, depths._jdf.queryExecution().executedPlan().toString()])
+
+
 def test_labels_do_not_pass_through_the_driver(spark, monkeypatch):
     plans = round_plans(monkeypatch, graph)
     rows = spark.sql("SELECT * FROM VALUES ('a', 'b'), ('b', 'c'), ('d', 'e') AS t(targetA, targetB)")
