@@ -14,7 +14,6 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,18 +41,14 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
     @task
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
-        size = encoder.id_bytes
-        end = end_id.to_bytes(size, "little")
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = encoder.encode(text) + end
-                tokens = len(ids) // size
-                wide = np.frombuffer(ids, f"<u{size}").astype("<u4").tobytes()
-                for start in range(0, tokens, capacity):
-                    piece = ids[size * start:size * (start + capacity)]
-                    checksum = zlib.crc32(wide[4 * start:4 * (start + capacity)])
-                    rows.append((doc_id, start, len(piece) // size, piece, checksum, tokens))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_all(batch["text"], end_id), strict=True):
+                wide = ids.astype("<u4")
+                for start in range(0, len(ids), capacity):
+                    piece = ids[start:start + capacity]
+                    checksum = zlib.crc32(wide[start:start + capacity])
+                    rows.append((doc_id, start, len(piece), piece.tobytes(), checksum, len(ids)))
             names = ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens"]
             columns = list(zip(*rows, strict=True)) or [[]] * len(names)
             yield pa.RecordBatch.from_arrays(

@@ -49,25 +49,24 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
         width = max(encoder.tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id).bit_length()
-        size = encoder.id_bytes
-        end, part, first = end_id.to_bytes(size, "little"), TaskContext.get().partitionId(), 0
+        part, first = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
-        encoded: list[bytes] = []
+        encoded: list[np.ndarray] = []
         held = 0
 
         def shard() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(encoded), f"<u{size}")
+            ids = np.concatenate(encoded)
             matrix = WaveletMatrix.build(ids, width)
-            row = [part, first, len(ids), doc_ids, [len(x) // size for x in encoded], matrix.zeros,
+            row = [part, first, len(ids), doc_ids, [len(x) for x in encoded], matrix.zeros,
                    [p.tobytes() for p in matrix.planes], [o.tobytes() for o in matrix.ones]]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, SHARD, strict=True)],
                                               schema=SHARD)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                encoded.append(encoder.encode(text.as_py()) + end)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_all(batch["text"], end_id), strict=True):
+                encoded.append(ids)
                 doc_ids.append(doc_id)
-                held += len(encoded[-1]) // size
+                held += len(ids)
                 if held >= shard_tokens:
                     yield shard()
                     first, held, doc_ids, encoded = first + held, 0, [], []

@@ -35,8 +35,8 @@ class WaveletMatrix:
             planes.append(np.packbits(set_here, bitorder="little"))
             zeros.append(len(values) - int(np.count_nonzero(set_here)))
             below = np.empty_like(values)
-            np.compress(~set_here, values, out=below[:zeros[-1]])
-            np.compress(set_here, values, out=below[zeros[-1]:])
+            np.take(values, np.flatnonzero(~set_here), out=below[:zeros[-1]], mode="clip")
+            np.take(values, np.flatnonzero(set_here), out=below[zeros[-1]:], mode="clip")
             values = below
         ones = []
         for plane in planes:
@@ -54,10 +54,10 @@ class WaveletMatrix:
         """The whole sequence."""
         values = np.zeros(self.size, np.uint32 if len(self.planes) > 16 else np.uint16)
         for level in range(len(self.planes) - 1, -1, -1):
-            set_here = np.unpackbits(self.planes[level], count=self.size, bitorder="little").astype(bool)
+            set_here = np.unpackbits(self.planes[level], count=self.size, bitorder="little").view(bool)
             above = np.empty_like(values)
-            above[~set_here] = values[:self.zeros[level]]
-            above[set_here] = values[self.zeros[level]:] | (1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~set_here)] = values[:self.zeros[level]]
+            above[np.flatnonzero(set_here)] = values[self.zeros[level]:] | (1 << (len(self.planes) - 1 - level))
             values = above
         return values
 
